@@ -145,7 +145,8 @@ def refresh_kpis(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the store's tables after many small commits."""
-    _store(spark, args).compact(*schema.STORE_TABLES)
+    store = _store(spark, args)
+    store.compact(*store.written_tables())
 
 
 def duplicates(spark: SparkSession, args: Namespace) -> None:
@@ -271,8 +272,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--states", nargs="*", default=[], help="states of the yearly table (default: all)")
     option = command("forecast", forecast, "tables", "output")
     option("--level", choices=FORECASTS, default="country")
-    option("--horizon", type=int, default=forecasting.Settings.horizon, help="4 to 104 weeks")
-    option("--flexibility", type=float, default=forecasting.Settings.flexibility, help="0.01 to 0.5")
+    usual = forecasting.Settings()
+    option("--horizon", type=int, default=usual.horizon, help="4 to 104 weeks")
+    option("--flexibility", type=float, default=usual.flexibility, help="0.01 to 0.5")
     command("backtest", backtest, "tables", "output")
     option = command("cluster", cluster, "tables", "output")
     option("--k", type=int, help="number of clusters (default: the one with the best silhouette)")
@@ -283,7 +285,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("stream", stream, "store")
     option("job", choices=STREAMS)
     option("inbox", nargs="+", help="folder to watch; 'kpis' takes notifications, then clinical")
-    option("--every", help="keep running at this interval, e.g. '1 minute' (default: catch up once)")
+    option("--every", help="keep running at an interval like '1 minute' (default: catch up once)")
     option("--files-per-batch", type=int)
     return parser
 

@@ -33,10 +33,10 @@ def _years(unit: Column, quantity: Column) -> Column:
 
 def load_age(code: Column) -> Column:
     """Years as a bulk load reads them: the code is a number, and ages over 120 are unknown."""
-    number = as_integer(code)
-    digits = F.when(number >= 1000, number.cast("string"))
+    digits = as_integer(code).cast("string")
     quantity = digits.substr(2, 9).try_cast("int")
-    return _years(digits.substr(1, 1), F.when(quantity <= MAX_PLAUSIBLE_AGE, quantity))
+    years = _years(digits.substr(1, 1), F.when(quantity <= MAX_PLAUSIBLE_AGE, quantity))
+    return F.when((F.length(digits) >= 4) & ~digits.startswith("-"), years)
 
 
 def insert_age(code: Column) -> Column:

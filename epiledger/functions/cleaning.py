@@ -31,7 +31,7 @@ def is_filled(raw: Column) -> Column:
 
 def null_if_missing(raw: Column) -> Column:
     """The text as it stands, with null in place of every missing token."""
-    return F.when(is_filled(raw), raw)
+    return F.when(~raw.isin(*MISSING_TOKENS), raw)
 
 
 def strip(raw: Column) -> Column:

@@ -1,8 +1,7 @@
 """Putting cases back together from the normalised tables.
 
 The satellite tables join on the unique notification id, so those joins are balanced by
-construction. Nothing forces patient ids to be as even, so the patient join is kept a plain join
-of two shuffles, which adaptive execution splits if it finds it skewed.
+construction. Nothing forces patient ids to be as even, so frequent ones are salted.
 """
 
 from collections.abc import Sequence
@@ -33,14 +32,26 @@ def located_cases(tables: CaseTables) -> DataFrame:
     return clinical_cases(tables).join(tables.geography, "id_notificacao")
 
 
+def with_patients(cases: DataFrame, tables: CaseTables, how: str = "inner") -> DataFrame:
+    """Add the patient's columns, and ``has_patient``, to rows that come from notifications."""
+    return join_lookup(
+        cases,
+        tables.patients.withColumn("has_patient", F.lit(True)),
+        "id_paciente",
+        how,
+        spread_by="id_notificacao",
+        sizes_from=tables.notifications,
+    )
+
+
 def patient_cases(tables: CaseTables) -> DataFrame:
     """Notifications with their clinical row and patient."""
-    return clinical_cases(tables).join(tables.patients, "id_paciente")
+    return with_patients(clinical_cases(tables), tables)
 
 
 def whole_cases(tables: CaseTables) -> DataFrame:
     """Notifications that are present in all four case tables."""
-    return located_cases(tables).join(tables.patients, "id_paciente")
+    return with_patients(located_cases(tables), tables)
 
 
 def case_key() -> Column:
@@ -81,8 +92,7 @@ def count_by_state(
 
 def wide_cases(tables: CaseTables) -> DataFrame:
     """One wide row per whole case, with municipality and state of residence where known."""
-    cases = whole_cases(tables).select(*WIDE_COLUMNS)
-    placed = join_lookup(cases, residences(tables), [RESIDENCE])
-    return join_lookup(placed, tables.states.select("id_uf", "sg_uf"), ["id_uf"]).select(
-        *WIDE_COLUMNS, "nm_municipio", "sg_uf"
-    )
+    cases = whole_cases(tables)
+    for lookup, key in ((residences(tables), RESIDENCE), (tables.states, "id_uf")):
+        cases = join_lookup(cases, lookup, key, spread_by="id_notificacao")
+    return cases.select(*WIDE_COLUMNS, "nm_municipio", "sg_uf")

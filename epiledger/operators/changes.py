@@ -78,8 +78,10 @@ def screen_changes(
         CORRECTED_FIELDS[PLACES_KIND],
         tables.municipalities.select("id_municipio"),
         "unknown_place",
+        spread_by="change_id",
     )
-    matched = join_lookup(placed, _targets(changes, tables, last_applied), [CASE])
+    targets = _targets(changes, tables, last_applied)
+    matched = join_lookup(placed, targets, CASE, spread_by="change_id", sizes_from=changes)
 
     change_id = F.col("change_id")
     has_row = F.coalesce(*(F.when(_is(kind), _stored(kind).isNotNull()) for kind in TARGETS))

@@ -49,8 +49,8 @@ def _with_running_total(counts: DataFrame, group: str) -> DataFrame:
     )
 
 
-def describe(counts: DataFrame, group: str) -> DataFrame:
-    """Count, mean, sample deviation, extremes and quartiles of each group that has values.
+def _with_spread_running_total(counts: DataFrame, group: str) -> DataFrame:
+    """The non-null values with ``upto``, ``total`` and ``mean``, for values from any domain.
 
     ``counts`` is read twice, and may list a value more than once.
     """
@@ -59,7 +59,7 @@ def describe(counts: DataFrame, group: str) -> DataFrame:
     whole = Window.partitionBy(group)
     ranges = (
         counts.groupBy(group, "range")
-        .agg(F.sum(n).alias("n"), F.sum(value.cast("double") * n).alias("mass"))
+        .agg(F.sum(value.cast("double") * n).alias("mass"), F.sum(n).alias("n"))
         .select(
             group,
             "range",
@@ -69,12 +69,17 @@ def describe(counts: DataFrame, group: str) -> DataFrame:
         )
     )
     upto = F.col("before") + F.sum(n).over(Window.partitionBy(group, "range").orderBy(value))
+    return counts.join(ranges, [group, "range"]).withColumn("upto", upto)
+
+
+def describe(counts: DataFrame, group: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles of each group that has values."""
+    value, n = F.col("value"), F.col("n")
     squares = F.sum(n * (value - F.col("mean")) ** 2)
     spread = F.when(F.min(value) < F.max(value), squares).otherwise(0.0)
     quartiles = _interpolated_quartiles(lambda aggregate: aggregate)
     return (
-        counts.join(ranges, [group, "range"])
-        .withColumn("upto", upto)
+        _with_spread_running_total(counts, group)
         .groupBy(group)
         .agg(
             F.sum(n).alias("value_count"),
@@ -111,17 +116,22 @@ def boxplot(counts: DataFrame, group: str) -> DataFrame:
     )
 
 
-def nearest_rank_quartiles(counts: DataFrame, group: str) -> DataFrame:
-    """Per group, the values that occur at the quartile ranks, for values from a small domain."""
+def five_numbers(counts: DataFrame, group: str, *, small_domain: bool) -> DataFrame:
+    """Per group, the extremes and the values that stand at the quartile ranks, uninterpolated."""
+    running = _with_running_total if small_domain else _with_spread_running_total
+    value = F.col("value")
+    quartiles = (
+        F.min(F.when(F.col("upto") >= F.col("total") * share, value)).alias(name)
+        for name, share in QUARTILES.items()
+    )
     return (
-        _with_running_total(counts, group)
+        running(counts, group)
         .groupBy(group)
         .agg(
             F.min("total").alias("value_count"),
-            *(
-                F.min(F.when(F.col("upto") >= F.col("total") * share, F.col("value"))).alias(name)
-                for name, share in QUARTILES.items()
-            ),
+            F.min(value).alias("min_value"),
+            *quartiles,
+            F.max(value).alias("max_value"),
         )
     )
 

@@ -6,10 +6,11 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.functions.cleaning import as_number, is_filled, null_if_missing
+from epiledger.functions.cleaning import as_number, null_if_missing
+from epiledger.functions.evaluation import compiled_apart
 from epiledger.functions.rates import percentage
 from epiledger.operators.joins import join_lookup
-from epiledger.operators.records import READERS, typed
+from epiledger.operators.records import READERS, present, typed, unpacked_fields
 from epiledger.operators.repair import death_before_onset
 from epiledger.schema import CASE_KEY, FORM, FORM_KEY, SUBMISSIONS
 from epiledger.sources.scratch import materialize
@@ -20,12 +21,9 @@ MISSING_MARK = "∅"
 _SKETCH_ENTRIES_LOG2 = 18
 
 
-@cache
 def group_key() -> Column:
     """A raw record's six key texts as they are spelt, with all missing values equal."""
-    return F.struct(*(null_if_missing(F.col(name)).alias(name) for name in FORM_KEY)).alias(
-        "group_key"
-    )
+    return F.struct(*map(present, FORM_KEY)).alias("group_key")
 
 
 def cleaned_key() -> list[Column]:
@@ -43,12 +41,14 @@ def as_case_key() -> Column:
 @cache
 def _preference() -> tuple[Column, ...]:
     """Lowest wins: not flagged by the source, fewest gaps, typed earliest, first in the export."""
-    filled = F.size(F.filter(F.array(*FORM.columns), is_filled))
-    gaps = len(FORM.columns) - filled + death_before_onset().cast("int")
+    missing = [F.when(present(name).isNull(), 1).otherwise(0) for name in FORM.columns]
+    gaps = sum(compiled_apart(sum(missing[at : at + 10])) for at in range(0, len(missing), 10))
+    flagged = F.coalesce(as_number(F.col("nduplic_n")) > 1, F.lit(False))
+    typed_on = F.coalesce(typed("dt_digita"), F.lit("9999-12-31").cast("date"))
     return (
-        F.coalesce(as_number(F.col("nduplic_n")) > 1, F.lit(False)).alias("flagged"),
-        gaps.alias("gaps"),
-        F.coalesce(typed("dt_digita"), F.lit("9999-12-31").cast("date")).alias("typed_on"),
+        compiled_apart(flagged).alias("flagged"),
+        (gaps + compiled_apart(death_before_onset()).cast("int")).alias("gaps"),
+        compiled_apart(typed_on).alias("typed_on"),
         F.col("row_idx"),
     )
 
@@ -76,17 +76,17 @@ def removed_records(repaired: DataFrame, best: DataFrame) -> DataFrame:
     winners = best.where(F.col("group_size") > 1).select(
         "group_key", F.col("row_idx").alias("kept_row_idx")
     )
-    records = repaired.select("row_idx", group_key(), F.array(*FORM.columns).alias("fields"))
+    records = repaired.select("row_idx", group_key(), *FORM.columns)
     spelt = (F.coalesce(F.col("group_key")[name], F.lit(MISSING_MARK)) for name in FORM_KEY)
     return (
-        join_lookup(records, materialize(winners), ["group_key"], "inner")
+        join_lookup(records, materialize(winners), "group_key", "inner", spread_by="row_idx")
         .where(F.col("row_idx") != F.col("kept_row_idx"))
-        .withColumn("fields", F.transform("fields", null_if_missing))
+        .withColumn("fields", F.transform(F.array(*FORM.columns), null_if_missing))
         .select(
             F.concat_ws("|", *spelt).alias("chave_grupo"),
             "row_idx",
             "kept_row_idx",
-            *(F.expr(f"fields[{place}] AS {name}") for place, name in enumerate(FORM.columns)),
+            *unpacked_fields("fields"),
         )
     )
 
@@ -127,7 +127,7 @@ def repeated_members(rows: DataFrame, key: Sequence[str], member: str) -> DataFr
         .agg(F.count("*").alias("qtd_registros"), F.min(member).alias("first_id"))
         .where(F.col("qtd_registros") > 1)
     )
-    return join_lookup(keyed, materialize(groups), ["key"], "inner").select(
+    return join_lookup(keyed, materialize(groups), "key", "inner", spread_by=member).select(
         member, "first_id", "qtd_registros", "key.*"
     )
 
@@ -138,7 +138,7 @@ def estimated_duplicate_rate(raw: DataFrame) -> DataFrame:
     Only sketches are shuffled, and merging them gives the same estimate in any order.
     """
     # Hashing skips nulls, which would hide where in the key a value is missing.
-    parts = (F.coalesce(null_if_missing(F.col(name)), F.lit("")) for name in FORM_KEY)
+    parts = (F.coalesce(present(name), F.lit("")) for name in FORM_KEY)
     sketch = F.theta_sketch_agg("digest", _SKETCH_ENTRIES_LOG2)
     total, estimate = F.col("total_rows"), F.col("distinct_estimate")
     return (

@@ -15,7 +15,7 @@ from epiledger.functions.weeks import STUDY_YEARS
 from epiledger.operators import distributions
 from epiledger.operators.duplicates import best_records
 from epiledger.operators.grids import categories, fill_grid, overall, rank_by
-from epiledger.operators.records import typed, with_state_abbreviation
+from epiledger.operators.records import typed, typed_fields, with_state_abbreviation
 
 OTHER_STATES = "Outros Estados"
 
@@ -26,9 +26,9 @@ TYPICAL_LATENCY = (0, 100)
 CLASSIFICATION_COLUMNS = {0: "descartado", 1: "confirmado", 2: "em_investigacao", 8: "inconclusivo"}
 
 
-def is_analysed() -> Column:
-    """Whether a raw record's symptoms began in the study period or later."""
-    return typed("dt_sin_pri") >= date(STUDY_YEARS[0], 1, 1)
+def is_analysed(onset: Column) -> Column:
+    """Whether symptoms began in the study period or later."""
+    return onset >= date(STUDY_YEARS[0], 1, 1)
 
 
 def analysed_records(raw: DataFrame, *fields: str) -> DataFrame:
@@ -37,7 +37,8 @@ def analysed_records(raw: DataFrame, *fields: str) -> DataFrame:
     The onset date is part of the duplicate key, so filtering ahead of the shuffle drops whole
     groups and changes no choice.
     """
-    return best_records(raw.where(is_analysed()), *map(typed, fields)).select(*fields)
+    recent = raw.where(is_analysed(typed("dt_sin_pri")))
+    return best_records(recent, *typed_fields(*fields)).select(*fields)
 
 
 def _with_state(records: DataFrame) -> DataFrame:
@@ -57,8 +58,9 @@ def epidemic_curve(
 
     The mean runs over the months in which anything was reported; silent months are skipped.
     """
-    by_code = records.groupBy("sg_uf_not", F.trunc("dt_sin_pri", "month").alias("onset_month"))
-    monthly = with_state_abbreviation(by_code.agg(F.count("*").alias("cases")), states)
+    month = F.trunc("dt_sin_pri", "month").alias("onset_month")
+    by_code = records.groupBy("sg_uf_not", month).agg(F.count("*").alias("cases"))
+    monthly = with_state_abbreviation(by_code, states, "onset_month")
 
     state = F.col("uf_sigla")
     rank = F.dense_rank().over(Window.orderBy(state.isNull(), F.desc("state_cases"), state))

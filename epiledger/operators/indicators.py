@@ -8,10 +8,8 @@ from epiledger.functions.ages import age_band, age_band_label
 from epiledger.functions.labels import died_of_disease, in_trimester, is_confirmed, is_female
 from epiledger.functions.rates import rounded_percentage
 from epiledger.functions.weeks import week_label
-from epiledger.operators.cases import clinical_cases, located_cases, patient_cases
-from epiledger.operators.distributions import frequencies, nearest_rank_quartiles
+from epiledger.operators.distributions import five_numbers, frequencies
 from epiledger.operators.exploration import TYPICAL_LATENCY
-from epiledger.sources.tables import CaseTables
 
 
 def lethality() -> Column:
@@ -37,30 +35,25 @@ def headline_figures(notifications: DataFrame, clinical: DataFrame) -> DataFrame
     )
 
 
-def notifications_per_year(tables: CaseTables) -> DataFrame:
+def notifications_per_year(notifications: DataFrame) -> DataFrame:
     """The reported years that occur, with their number of notifications."""
-    dated = tables.notifications.where(F.col("nu_ano").isNotNull())
+    dated = notifications.where(F.col("nu_ano").isNotNull())
     return dated.groupBy("nu_ano").agg(F.count("*").alias("total_notificacoes"))
 
 
-def reported_weeks(tables: CaseTables) -> DataFrame:
+def reported_weeks(cases: DataFrame) -> DataFrame:
     """Notified and confirmed cases per year and symptom week as the forms state them."""
-    return (
-        clinical_cases(tables)
-        .groupBy("nu_ano", "sem_pri")
-        .agg(
-            week_label(F.col("sem_pri")).alias("week_label"),
-            F.count("*").alias("total_casos"),
-            F.count_if(is_confirmed()).alias("casos_confirmados"),
-        )
+    return cases.groupBy("nu_ano", "sem_pri").agg(
+        week_label(F.col("sem_pri")).alias("week_label"),
+        F.count("*").alias("total_casos"),
+        F.count_if(is_confirmed()).alias("casos_confirmados"),
     )
 
 
-def age_pyramid(tables: CaseTables) -> DataFrame:
+def age_pyramid(cases: DataFrame) -> DataFrame:
     """Confirmed cases by sex and age band."""
     return (
-        patient_cases(tables)
-        .where(is_confirmed())
+        cases.where(is_confirmed())
         .withColumn("ordem_faixa", age_band(F.col("idade_anos")))
         .groupBy("cs_sexo", "ordem_faixa")
         .agg(
@@ -83,12 +76,11 @@ def mirror_pyramid(pyramid: DataFrame) -> DataFrame:
     )
 
 
-def pregnancies(tables: CaseTables) -> DataFrame:
+def pregnancies(cases: DataFrame) -> DataFrame:
     """Notified and confirmed pregnant women per year and trimester, the unknown one included."""
     code = F.col("cs_gestant")
     return (
-        patient_cases(tables)
-        .where(is_female() & code.isin(*labels.TRIMESTERS, labels.TRIMESTER_UNKNOWN))
+        cases.where(is_female() & code.isin(*labels.TRIMESTERS, labels.TRIMESTER_UNKNOWN))
         .groupBy("nu_ano", "cs_gestant")
         .agg(
             in_trimester().alias("at_risk"),
@@ -105,13 +97,13 @@ def pregnancies_at_risk(all_pregnancies: DataFrame) -> DataFrame:
     return at_risk.withColumnRenamed("cs_gestant", "trimestre")
 
 
-def latency_quartiles(tables: CaseTables) -> DataFrame:
+def latency_quartiles(cases: DataFrame) -> DataFrame:
     """Quartiles of the typical reporting delay in every reporting municipality.
 
     There are only 101 typical delays, so counting them is smaller than a sketch and has no error.
     """
     latency = F.datediff("dt_notificacao", "dt_sin_pri")
-    typical = located_cases(tables).where(latency.between(*TYPICAL_LATENCY))
+    typical = cases.where(latency.between(*TYPICAL_LATENCY))
     counts = frequencies(typical, latency, "id_municipio_not")
-    quartiles = nearest_rank_quartiles(counts, "id_municipio_not")
-    return quartiles.withColumnRenamed("value_count", "case_count")
+    summary = five_numbers(counts, "id_municipio_not", small_domain=True)
+    return summary.drop("min_value", "max_value").withColumnRenamed("value_count", "case_count")

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from epiledger.operators.audit import INSERT
 from epiledger.operators.cases import whole_cases
 from epiledger.operators.grids import side_by_side
+from epiledger.operators.joins import narrow_to
 from epiledger.schema import (
     AUDIT,
+    AUDITED_TABLES,
     CASE_KEY,
     FOREIGN_KEYS,
+    NOTIFICATIONS,
     PATIENTS,
     TRACEABILITY,
     ForeignKey,
     Table,
 )
-from epiledger.sources.tables import CaseTables
+from epiledger.sources.scratch import materialize
+from epiledger.sources.tables import CaseTables, FrameTables
 
 SAMPLE_COLUMNS = (
     "id_notificacao", "id_paciente", "idade_anos", "dt_notificacao", "classi_fin",
@@ -94,8 +98,19 @@ def health_summary(tables: CaseTables) -> DataFrame:
 
 
 def first_cases(tables: CaseTables, count: int = 5) -> DataFrame:
-    """The whole cases with the lowest ids, as a visible sign that the tables join."""
-    return whole_cases(tables).select(*SAMPLE_COLUMNS).orderBy("id_notificacao").limit(count)
+    """The whole cases with the lowest ids, as a visible sign that the tables join.
+
+    They are nearly always among the first few notifications, which scans alone can complete. The
+    whole store is joined only if those don't suffice.
+    """
+
+    def lowest(source):
+        return whole_cases(source).select(*SAMPLE_COLUMNS).orderBy("id_notificacao").limit(count)
+
+    first = materialize(tables.notifications.orderBy("id_notificacao").limit(100 * count))
+    nearby = {table: narrow_to(tables.read(table), first, table.key[0]) for table in AUDITED_TABLES}
+    found = materialize(lowest(FrameTables(nearby | {NOTIFICATIONS: first})))
+    return found if found.count() == count else lowest(tables)
 
 
 def _rows_per_key(key: str, **frames: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # Code books of up to this size are broadcast even where automatic broadcasts are switched off.
 ALWAYS_SMALL_BYTES = 1 << 20
@@ -14,6 +15,9 @@ ALWAYS_SMALL_BYTES = 1 << 20
 ROWS_PER_SALT = 2_000
 MAX_SALTED_KEYS = 100_000
 
+# Key sizes are estimated from one row in this many. They decide where a row is joined, not whether.
+_ESTIMATE_FROM_ONE_IN = 32
+
 
 def is_small(frame: DataFrame) -> bool:
     """Whether the planner's size of the frame is within the session's broadcast threshold.
@@ -31,55 +35,68 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    spread_by: str,
+    sizes_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Left or inner join of ``rows`` with a ``lookup`` that has one row per key.
+    """Left or inner join of ``rows`` with a ``lookup`` that has one row per ``key``.
 
-    A small lookup is broadcast. A large one is joined by shuffle with the frequent keys salted.
+    A small lookup is broadcast. A large one is joined by shuffle, with each frequent key split in
+    proportion to its size and only that key's lookup row copied. ``spread_by`` is a column that
+    differs among the rows of a key; the salt is its hash, so a retried task routes rows the same
+    way. ``sizes_from`` is a frame with both columns that is cheaper to scan than ``rows``.
     """
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Shuffle join that splits each frequent key of ``rows`` in proportion to its size.
+        return rows.join(F.broadcast(lookup), key, how)
 
-    Only the lookup rows of frequent keys are copied. A row's salt is a hash of its contents, so a
-    retried task sends it to the same place; rows should carry their id, to differ from each other.
-    """
-    digest = F.xxhash64(*keys).alias("_digest")
-    frequent = F.broadcast(
-        rows.groupBy(digest)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_digest")
-        .limit(MAX_SALTED_KEYS)
-    )
-    most_useful = 16 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(most_useful))
+    digest = F.xxhash64(key).alias("_digest")
+    census = rows if sizes_from is None else sizes_from
+    frequent = F.broadcast(_frequent_keys(census, key, spread_by))
+    salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side, salt):
         counted = side.select("*", digest).join(frequent, "_digest", "left")
         return counted.withColumn("_salt", salt).drop("_salts")
 
-    spread = with_salt(rows, F.when(salts > 1, F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0))
+    spread = with_salt(rows, F.pmod(F.xxhash64(spread_by), salts))
     copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, ["_digest", *keys, "_salt"], how).drop("_digest", "_salt")
+    # Leading with the digest lets the join sort numbers instead of texts or structs.
+    on = [key] if isinstance(rows.schema[key].dataType, IntegralType) else ["_digest", key]
+    return spread.join(copies, [*on, "_salt"], how).drop("_digest", "_salt")
 
 
-def mark_unlisted(rows: DataFrame, columns: Sequence[str], codes: DataFrame, name: str) -> DataFrame:
+def _frequent_keys(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The ``_digest`` of each key that is worth splitting, and its number of ``_salts``."""
+    most_useful = 16 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = F.ceil(F.count("*") * _ESTIMATE_FROM_ONE_IN / ROWS_PER_SALT)
+    return (
+        rows.where(F.xxhash64(spread_by) % _ESTIMATE_FROM_ONE_IN == 0)
+        .groupBy(F.xxhash64(key).alias("_digest"))
+        .agg(F.least(wanted, F.lit(most_useful)).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), "_digest")
+        .limit(MAX_SALTED_KEYS)
+    )
+
+
+def mark_unlisted(
+    rows: DataFrame, columns: Sequence[str], codes: DataFrame, name: str, *, spread_by: str
+) -> DataFrame:
     """Add the flag ``name``: one of ``columns`` holds a value that isn't among ``codes``.
 
     ``codes`` has a single column of distinct values. Nulls are never unlisted.
     """
-    rows = rows.withColumn(name, F.lit(False))
+    marked = rows.withColumn(name, F.lit(False))
     for column in columns:
         listed = codes.toDF(column).withColumn("_listed", F.lit(True))
         unlisted = F.col(column).isNotNull() & F.col("_listed").isNull()
-        rows = join_lookup(rows, listed, [column])
-        rows = rows.withColumn(name, F.col(name) | unlisted).drop("_listed")
-    return rows
+        marked = join_lookup(marked, listed, column, spread_by=spread_by, sizes_from=rows)
+        marked = marked.withColumn(name, F.col(name) | unlisted).drop("_listed")
+    return marked
 
 
 def narrow_to(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.ages import load_age
 from epiledger.functions.cleaning import as_date, as_integer, as_number, is_filled, strip
-from epiledger.operators.distributions import QUARTILES, describe
+from epiledger.operators.distributions import describe, five_numbers
 from epiledger.operators.grids import categories
 from epiledger.operators.records import fields_of_type
 from epiledger.schema import FORM
+from epiledger.sources.scratch import materialize
 
 AGE_CODE, AGE = "nu_idade_n", "idade_anos"
 NUMERIC_FIELDS = (*fields_of_type("int"), AGE_CODE)
 
-# Estimated quartiles are off by at most one part in this many of the values' ranks.
-_QUARTILE_ACCURACY = 10_000
-
 
 def spelling_counts(raw: DataFrame, fields: tuple[str, ...] = tuple(FORM.columns)) -> DataFrame:
     """How often (``n``) each ``text`` occurs under each ``column_name``.
@@ -58,16 +56,15 @@ def column_profile(spellings: DataFrame) -> DataFrame:
     )
 
 
-def _as_numbers(texts: DataFrame) -> DataFrame:
-    """Read the numeric fields' ``text`` as an integer ``value``, decoding ages into years."""
+def number_counts(spellings: DataFrame) -> DataFrame:
+    """The frequency table of each integer column and of the age in years, computed once."""
     column, text = F.col("column_name"), F.col("text")
     is_age = column == AGE_CODE
-    return texts.where(column.isin(*NUMERIC_FIELDS)).withColumns(
-        {
-            "value": F.when(is_age, load_age(text)).otherwise(as_integer(text)),
-            "column_name": F.when(is_age, AGE).otherwise(column),
-        }
+    numbers = spellings.where(column.isin(*NUMERIC_FIELDS)).groupBy(
+        F.when(is_age, AGE).otherwise(column).alias("column_name"),
+        F.when(is_age, load_age(text)).otherwise(as_integer(text)).alias("value"),
     )
+    return materialize(numbers.agg(F.sum("n").alias("n")))
 
 
 def _for_every_numeric_column(statistics: DataFrame) -> DataFrame:
@@ -75,20 +72,15 @@ def _for_every_numeric_column(statistics: DataFrame) -> DataFrame:
     return names.join(statistics, "column_name", "left").fillna(0, ["value_count"])
 
 
-def numeric_summary(spellings: DataFrame) -> DataFrame:
-    """Exact count, mean, deviation, extremes and quartiles of each integer column and the age."""
-    return _for_every_numeric_column(describe(_as_numbers(spellings), "column_name"))
+def numeric_summary(numbers: DataFrame) -> DataFrame:
+    """Count, mean, deviation, extremes and interpolated quartiles from ``number_counts``."""
+    return _for_every_numeric_column(describe(numbers, "column_name"))
 
 
-def estimated_quartiles(raw: DataFrame) -> DataFrame:
-    """Exact counts and extremes with estimated quartiles, from one fixed-size sketch per column."""
-    values = _as_numbers(raw.unpivot([], list(NUMERIC_FIELDS), "column_name", "text").dropna())
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), _QUARTILE_ACCURACY)
-    return _for_every_numeric_column(
-        values.groupBy("column_name").agg(
-            F.count("value").alias("value_count"),
-            F.min("value").alias("min_value"),
-            *(quartiles[place].alias(name) for place, name in enumerate(QUARTILES)),
-            F.max("value").alias("max_value"),
-        )
-    )
+def numeric_quartiles(numbers: DataFrame) -> DataFrame:
+    """Count, extremes and the values at the quartile ranks from ``number_counts``.
+
+    Counting spellings is several times faster than feeding every value to a quantile sketch, so
+    even a quick look needs no approximation.
+    """
+    return _for_every_numeric_column(five_numbers(numbers, "column_name", small_domain=False))

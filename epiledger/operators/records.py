@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from epiledger.functions import labels
 from epiledger.functions.ages import insert_age, load_age
-from epiledger.functions.cleaning import as_date, as_integer, as_text
+from epiledger.functions.cleaning import as_date, as_integer, as_text, null_if_missing
+from epiledger.functions.evaluation import compiled_apart
 from epiledger.operators.joins import join_lookup
 from epiledger.schema import FORM
 
@@ -29,18 +30,26 @@ def fields_of_type(kind: str) -> list[str]:
     return [name for name, field_kind in FORM.types.items() if field_kind == kind]
 
 
-def with_types(raw: DataFrame) -> DataFrame:
-    """Read all 37 fields as their types; other columns stay. For a few fields, use ``typed``.
+@cache
+def present(name: str) -> Column:
+    """A field of the raw export as it is spelt, with null for a missing value."""
+    return null_if_missing(F.col(name)).alias(name)
+
+
+def typed_fields(*names: str) -> list[Column]:
+    """``typed`` for a projection of many fields."""
+    return [compiled_apart(typed(name)).alias(name) for name in names]
+
+
+def unpacked_fields(array: str) -> list[Column]:
+    """The 37 fields from an array column that holds them in the form's order."""
+    return [F.expr(f"get({array}, {place}) AS {name}") for place, name in enumerate(FORM.columns)]
+
 
-    Each reader is mapped over an array of its fields. Spelling it out 37 times would generate a
-    method too long for the JVM to compile, which runs several times slower.
-    """
-    arrays, fields = {}, {}
-    for kind, reader in READERS.items():
-        names, array = fields_of_type(kind), f"_{kind}_fields"
-        arrays[array] = F.transform(F.array(*names), reader)
-        fields |= {name: F.expr(f"{array}[{place}]") for place, name in enumerate(names)}
-    return raw.withColumns(arrays).withColumns(fields).drop(*arrays)
+def with_types(raw: DataFrame, *derived: str) -> DataFrame:
+    """Read all 37 fields as their types and add the ``derived`` ones; other columns stay."""
+    names = [*FORM.columns, *derived]
+    return raw.withColumns(dict(zip(names, typed_fields(*names))))
 
 
 def compare_ages(raw: DataFrame) -> DataFrame:
@@ -51,12 +60,12 @@ def compare_ages(raw: DataFrame) -> DataFrame:
     ).withColumn("ages_differ", ~F.col("load_age").eqNullSafe(F.col("insert_age")))
 
 
-def with_state_abbreviation(rows: DataFrame, states: DataFrame) -> DataFrame:
+def with_state_abbreviation(rows: DataFrame, states: DataFrame, spread_by: str) -> DataFrame:
     """Add ``uf_sigla`` for the integer ``sg_uf_not``; an unlisted code stands for itself."""
     names = states.select(F.col("id_uf").alias("state_code"), F.col("sg_uf").alias("uf_sigla"))
     coded = rows.withColumn("state_code", F.col("sg_uf_not").cast("bigint"))
     return (
-        join_lookup(coded, names, ["state_code"])
+        join_lookup(coded, names, "state_code", spread_by=spread_by)
         .withColumn("uf_sigla", F.coalesce("uf_sigla", F.col("state_code").cast("string")))
         .drop("state_code")
     )
@@ -72,8 +81,8 @@ def labelled(raw: DataFrame, states: DataFrame) -> DataFrame:
         "classificacao": ("classi_fin", labels.CLASSIFICATIONS),
     }
     needed = [*(field for field, _ in books.values()), "sg_uf_not", "dt_sin_pri", "latency_days"]
-    records = raw.select("row_idx", *map(typed, needed))
-    return with_state_abbreviation(records, states).select(
+    records = raw.select("row_idx", *typed_fields(*needed))
+    return with_state_abbreviation(records, states, "row_idx").select(
         "row_idx",
         *(labels.label(F.col(field), book).alias(name) for name, (field, book) in books.items()),
         "uf_sigla",

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.cleaning import as_number
+from epiledger.functions.evaluation import compiled_apart
 from epiledger.functions.labels import CURE, DEATHS, UNKNOWN_OUTCOME
 from epiledger.operators.records import typed
 
@@ -33,7 +34,7 @@ def repair(raw: DataFrame) -> DataFrame:
         {
             "death_without_date": F.coalesce(outcome.isin(*DEATHS) & ~dated, F.lit(False)),
             "cure_with_death": F.coalesce(dated & (outcome == CURE), F.lit(False)),
-            "death_before_onset": death_before_onset(),
+            "death_before_onset": compiled_apart(death_before_onset()),
         }
     )
     outcome_unknown = F.col("death_without_date") | F.col("cure_with_death")

@@ -7,12 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiledger.functions.evaluation import compiled_apart, computed_once
 from epiledger.functions.labels import CURE, DEATHS
 from epiledger.operators.records import typed
 from epiledger.operators.repair import repair
 from epiledger.schema import FORM_NAMES, MAX_LENGTHS
 
 BLOCKING, WARNING = "blocking", "warning"
+FINDING_COLUMNS = {BLOCKING: "broken_rules", WARNING: "warnings"}
 
 # The codes that each clinical field may hold, besides null.
 DOMAINS = {
@@ -50,28 +52,33 @@ def load_rules() -> tuple[Rule, ...]:
         Rule(f"{name}_too_long", (F.length(name) > limit) & (F.length(typed(name)) > limit))
         for name, limit in MAX_LENGTHS.items()
     )
-    return (*clinical_rules(lambda name: typed(FORM_NAMES.get(name, name))), *too_long)
+    clinical = clinical_rules(lambda name: compiled_apart(typed(FORM_NAMES.get(name, name))))
+    return (*clinical, *too_long)
 
 
 def broken_rules(rules: Sequence[Rule], severity: str = BLOCKING) -> Column:
     """The sorted, comma-separated names of the broken rules of one severity; null if none."""
-    chosen = sorted((rule for rule in rules if rule.severity == severity), key=lambda r: r.name)
-    names = F.array_compact(F.array(*(F.when(rule.broken, rule.name) for rule in chosen)))
-    return F.nullif(F.array_join(names, ","), F.lit(""))
-
-
-def findings(rows: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
-    """One row per ``key`` and rule that it breaks, with the rule's severity."""
-    found = (
-        F.when(
-            rule.broken,
-            F.struct(F.lit(rule.name).alias("rule_name"), F.lit(rule.severity).alias("severity")),
-        )
-        for rule in rules
+    chosen = {rule.name: rule.broken for rule in rules if rule.severity == severity}
+    names = F.concat_ws(",", *(F.when(chosen[name], name) for name in sorted(chosen)))
+    return F.nullif(compiled_apart(names), F.lit(""))
+
+
+def with_findings(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the blocking ``broken_rules`` and the ``warnings`` of each row."""
+    found = {name: broken_rules(rules, severity) for severity, name in FINDING_COLUMNS.items()}
+    return computed_once(rows.withColumns(found), "broken_rules")
+
+
+def list_findings(checked: DataFrame, key: str) -> DataFrame:
+    """The output of ``with_findings`` as one row per ``key`` and rule, with its severity."""
+    by_severity = checked.select(
+        key, *(F.col(name).alias(severity) for severity, name in FINDING_COLUMNS.items())
+    )
+    return by_severity.unpivot(key, list(FINDING_COLUMNS), "severity", "names").select(
+        key, F.explode(F.split("names", ",")).alias("rule_name"), "severity"
     )
-    return rows.select(key, F.inline(F.array_compact(F.array(*found))))
 
 
 def screen_records(raw: DataFrame) -> DataFrame:
-    """Repair raw records and add ``broken_rules``, which is null for those fit to be stored."""
-    return repair(raw).withColumn("broken_rules", broken_rules(load_rules()))
+    """Repair raw records and add their findings; without ``broken_rules`` they can be stored."""
+    return with_findings(repair(raw), load_rules())

@@ -16,16 +16,17 @@ INSERTED, DUPLICATE, REJECTED = "inserted", "duplicate", "rejected"
 # A submission has no death date, so the clinical rules allow it no fatal outcome.
 SUBMITTABLE_OUTCOMES = tuple(code for code in DOMAINS["evolucao"] if code not in DEATHS)
 
+_PLACES = ("id_municipio_resi", "id_municipio_not")
+
 
 def with_failed_check(submissions: DataFrame, tables: CaseTables) -> DataFrame:
     """Add ``reason``: the first check that a submission fails, or null. Null values pass."""
-    marked = mark_unlisted(submissions, ["id_agravo"], tables.diseases.select("id_cid"), "disease")
-    marked = mark_unlisted(
-        marked,
-        ["id_municipio_resi", "id_municipio_not"],
-        tables.municipalities.select("id_municipio"),
-        "municipality",
-    )
+    marked = submissions
+    for name, columns, codes in (
+        ("disease", ["id_agravo"], tables.diseases.select("id_cid")),
+        ("municipality", _PLACES, tables.municipalities.select("id_municipio")),
+    ):
+        marked = mark_unlisted(marked, columns, codes, name, spread_by="submission_id")
     too_long = (F.length(name) > MAX_LENGTHS[name] for name in ("cs_sexo", "nu_idade_n"))
     checks = {
         "classi_fin": ~F.col("classi_fin").isin(*DOMAINS["classi_fin"]),
@@ -69,7 +70,8 @@ def screen_submissions(
         .when(valid, INSERTED)
         .otherwise(REJECTED)
     )
-    return join_lookup(offered, materialize(contested), ["case_key"]).select(
+    matched = join_lookup(offered, materialize(contested), "case_key", spread_by="submission_id")
+    return matched.select(
         *submissions.columns,
         status.alias("status"),
         F.when(status == REJECTED, F.col("reason")).alias("reason"),

@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.weeks import STUDY_YEARS
 from epiledger.operators import indicators, states
+from epiledger.operators.cases import RESIDENCE, clinical_cases, with_patients
 from epiledger.operators.grids import categories
 from epiledger.plans import views
 from epiledger.sources.outputs import Report, write_report
+from epiledger.sources.scratch import materialize, scratch_scope
 from epiledger.sources.tables import CaseTables
 
 log = logging.getLogger(__name__)
 
+_PANEL_COLUMNS = (
+    "nu_ano", "sem_pri", "classi_fin", RESIDENCE, "has_patient", "cs_sexo", "cs_gestant",
+    "idade_anos",
+)
+
 
 def _overview(years: DataFrame, panels: Report) -> DataFrame:
     """Sum up the written panels by year, so that the two can't disagree."""
@@ -37,21 +44,31 @@ def _overview(years: DataFrame, panels: Report) -> DataFrame:
     return overview.fillna(0)
 
 
+def _write_panels(tables: CaseTables, folder: str) -> Report:
+    """Join the four case tables once, and count every panel from the few columns it needs."""
+    placed = clinical_cases(tables).join(tables.geography, "id_notificacao", "left")
+    cases = materialize(with_patients(placed, tables, "left").select(*_PANEL_COLUMNS))
+    patients = cases.where("has_patient")
+    at_risk = indicators.pregnancies_at_risk(indicators.pregnancies(patients))
+    panels = {
+        "state_by_year": states.count_state_years(cases, tables),
+        "age_pyramid": indicators.mirror_pyramid(indicators.age_pyramid(patients)),
+        "trimesters": at_risk.dropna(subset="nu_ano"),
+        "weekly_series": indicators.reported_weeks(cases).dropna(subset=["nu_ano", "sem_pri"]),
+        "kpi_cards": indicators.headline_figures(tables.notifications, tables.clinical).fillna(0),
+        "years": indicators.notifications_per_year(tables.notifications),
+    }
+    return write_report(panels, folder)
+
+
 def build_dashboard(tables: CaseTables, folder: str) -> Report:
     """Publish the analytic views, and write every panel and an ``overview`` per year.
 
     A store without any reported year gets the years of the study period, with zeros.
     """
-    published = views.publish_views(tables)
-    counted = {
-        "state_by_year": published[views.STATE_YEARS],
-        "age_pyramid": indicators.mirror_pyramid(published[views.PYRAMID]),
-        "trimesters": published[views.PREGNANCIES_AT_RISK].dropna(subset="nu_ano"),
-        "weekly_series": published[views.WEEKLY].dropna(subset=["nu_ano", "sem_pri"]),
-        "kpi_cards": indicators.headline_figures(tables.notifications, tables.clinical).fillna(0),
-        "years": indicators.notifications_per_year(tables),
-    }
-    panels = write_report(counted, folder)
+    views.publish_views(tables)
+    with scratch_scope(tables.spark):
+        panels = _write_panels(tables, folder)
 
     years = panels["years"]
     if years.isEmpty():

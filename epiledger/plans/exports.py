@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from epiledger.operators import dimensions, duplicates
 from epiledger.operators.cases import RESIDENCE
-from epiledger.operators.records import typed
+from epiledger.operators.records import typed_fields
 from epiledger.operators.repair import repair
 from epiledger.operators.rules import screen_records
 from epiledger.operators.states import count_state_years
@@ -34,7 +34,7 @@ def validate(raw: DataFrame, folder: str) -> Report:
 
     Quarantined records name all the blocking rules that they break. Warnings block nothing.
     """
-    screened = screen_records(raw).select(*RAW_EXPORT.columns, "broken_rules")
+    screened = screen_records(raw).select(*RAW_EXPORT.columns, "broken_rules", "warnings")
     return write_split(screened, F.col("broken_rules").isNull(), folder, "accepted", "quarantine")
 
 
@@ -70,5 +70,6 @@ def preview_state_years(raw: DataFrame, lookups: CaseTables) -> DataFrame:
     completed = FrameTables(
         {STATES: lookups.states, MUNICIPALITIES: lookups.municipalities.union(added)}
     )
-    fields = (typed("id_mn_resi").alias(RESIDENCE), typed("nu_ano"), typed("classi_fin"))
-    return count_state_years(loadable_records(raw, *fields).where(~F.col("blocked")), completed)
+    best = loadable_records(raw, *typed_fields("id_mn_resi", "nu_ano", "classi_fin"))
+    cases = best.where(~F.col("blocked")).withColumnRenamed("id_mn_resi", RESIDENCE)
+    return count_state_years(cases, completed)

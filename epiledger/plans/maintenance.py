@@ -14,6 +14,7 @@ from epiledger.operators.submissions import DUPLICATE, INSERTED, screen_submissi
 from epiledger.plans import new_cases
 from epiledger.schema import (
     AUDIT,
+    AUDITED_TABLES,
     CASE_CHANGES,
     CASE_KEY,
     CLINICAL,
@@ -38,27 +39,25 @@ CHANGE_FINDINGS = Table(
     "change_findings", f"{CASE_CHANGES.ddl}, verdict string, reason string, warning string"
 )
 
-# The keys of all whole cases, and the store version that they are known to match.
+# The keys of all whole cases.
 CASE_KEYS = Table(
     "case_keys",
     ", ".join(f"{name} {SUBMISSIONS.types[name]}" for name in CASE_KEY),
     key_size=len(CASE_KEY),
 )
-_KEYS_VERSION = "case_keys_version"
 
 
 def _keys_are_current(store: Store) -> bool:
-    return store.state.get(_KEYS_VERSION) == store.version
+    return store.changed_in(CASE_KEYS) >= max(1, *map(store.changed_in, AUDITED_TABLES))
 
 
 def index_case_keys(store: Store) -> None:
     """Store the keys of all cases, so that frequent small inserts needn't join four tables each.
 
-    Inserts keep the index current. Any other commit outdates it, and it is then not used.
+    Inserts keep the index current. Any other change to the cases outdates it until the next call.
     """
     if not _keys_are_current(store):
-        keys = whole_cases(store).select(*CASE_KEY)
-        store.commit(replace={CASE_KEYS: keys}, state={_KEYS_VERSION: store.version + 1})
+        store.commit(replace={CASE_KEYS: whole_cases(store)})
 
 
 def insert_submissions(
@@ -90,10 +89,10 @@ def insert_submissions(
     first_audit_id = new_cases.next_audit_id(store)
     cases = verdicts.where(inserted).withColumn("tp_notificacao", F.lit(INDIVIDUAL_NOTIFICATION))
     rows = {**new_cases.case_rows(cases, first_id, first_audit_id), SUBMISSION_VERDICTS: verdicts}
-    state = {**new_cases.counters_after(first_id, first_audit_id, count), **(state or {})}
     if indexed:
-        rows[CASE_KEYS], state[_KEYS_VERSION] = cases, store.version + 1
-    store.commit(append=rows, state=state)
+        rows[CASE_KEYS] = cases
+    counters = new_cases.counters_after(first_id, first_audit_id, count)
+    store.commit(append=rows, state={**counters, **(state or {})})
     return verdicts
 
 

@@ -11,7 +11,7 @@ from epiledger.functions.weeks import STUDY_YEARS
 from epiledger.operators import duplicates, exploration, profiling, series, states
 from epiledger.operators.cases import wide_cases
 from epiledger.operators.grids import side_by_side
-from epiledger.operators.records import typed
+from epiledger.operators.records import typed_fields
 from epiledger.session import run_together
 from epiledger.sources.outputs import Report, write_report, write_table
 from epiledger.sources.scratch import materialize, scratch_scope
@@ -40,7 +40,7 @@ def _exploration_headline(best: DataFrame, records: DataFrame) -> DataFrame:
 def explore_export(raw: DataFrame, known_states: DataFrame, folder: str) -> Report:
     """Write every exploratory table of a raw export, and a one-row ``headline``."""
     with scratch_scope(raw.sparkSession):
-        fields = (*map(typed, _EXPLORED_FIELDS), exploration.is_analysed().alias("is_analysed"))
+        fields = typed_fields(*_EXPLORED_FIELDS)
         best, spellings = run_together(
             raw.sparkSession,
             [
@@ -48,10 +48,10 @@ def explore_export(raw: DataFrame, known_states: DataFrame, folder: str) -> Repo
                 lambda: materialize(profiling.spelling_counts(raw)),
             ],
         )
-        records = best.where("is_analysed")
+        records = best.where(exploration.is_analysed(F.col("dt_sin_pri")))
         tables = {
             "headline": _exploration_headline(best, records),
-            "numeric_summary": profiling.numeric_summary(spellings),
+            "numeric_summary": profiling.numeric_summary(profiling.number_counts(spellings)),
             "epidemic_curve": exploration.epidemic_curve(records, known_states),
             "column_profile": profiling.column_profile(spellings),
             "duplicate_flags": exploration.duplicate_flag_counts(records),

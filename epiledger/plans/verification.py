@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from epiledger.operators import audit, integrity
 from epiledger.schema import AUDIT, AUDITED_TABLES
+from epiledger.session import run_together
 from epiledger.sources.outputs import Report, write_report, write_table
+from epiledger.sources.scratch import scratch_scope
 from epiledger.sources.tables import CaseTables, conform
 
 log = logging.getLogger(__name__)
@@ -15,11 +17,17 @@ log = logging.getLogger(__name__)
 
 def check_load(tables: CaseTables, folder: str) -> Report:
     """Write a one-row ``summary`` of a loaded store and a ``sample`` of five joined cases."""
-    checks = {"summary": integrity.health_summary(tables), "sample": integrity.first_cases(tables)}
-    report = write_report(checks, folder)
-    groups = report["summary"].first().duplicate_groups
+    with scratch_scope(tables.spark):
+        summary, sample = run_together(
+            tables.spark,
+            [
+                lambda: write_table(integrity.health_summary(tables), f"{folder}/summary"),
+                lambda: write_table(integrity.first_cases(tables), f"{folder}/sample"),
+            ],
+        )
+    groups = summary.first().duplicate_groups
     log.info("The store is %s: %d duplicate groups", "not clean" if groups else "clean", groups)
-    return report
+    return {"summary": summary, "sample": sample}
 
 
 def check_keys(tables: CaseTables, folder: str) -> Report:

@@ -1,9 +1,11 @@
-"""The tables and analytic views by name, for ``spark.sql``."""
+"""The tables, analytic views and functions by name, for ``spark.sql``."""
 
 from pyspark.sql import DataFrame
 
-from epiledger.operators import indicators, states
+from epiledger.operators import duplicates, indicators, states
+from epiledger.operators.cases import clinical_cases, patient_cases, whole_cases
 from epiledger.plans.kpi import KPI_SNAPSHOT
+from epiledger.schema import CASE_KEY
 from epiledger.sources.store import Store
 from epiledger.sources.tables import CaseTables
 
@@ -13,6 +15,20 @@ PYRAMID = "vw_piramide_etaria"
 PREGNANCIES = "vw_vigilancia_gestantes"
 PREGNANCIES_AT_RISK = "vw_vigilancia_gestantes_risco"
 
+# SQL forms of ``ages.insert_age``, ``states.summary_for`` and the stored duplicate groups.
+_FUNCTIONS = (
+    """fn_decodifica_idade_anos(code STRING) RETURNS INT
+    RETURN CASE WHEN length(code) >= 4 AND left(code, 4) RLIKE r'^[1-4] *[+-]?[0-9]+ *\\z'
+        THEN if(left(code, 1) = '4', try_cast(substr(code, 2, 3) AS INT), 0) END""",
+    """fn_resumo_epidemiologico(uf STRING, ano INT) RETURNS TABLE
+    RETURN SELECT zeroifnull(max(total_notificacoes)) AS total_notificacoes,
+        zeroifnull(max(casos_confirmados)) AS casos_confirmados,
+        zeroifnull(max(casos_descartados)) AS casos_descartados,
+        zeroifnull(max(obitos)) AS obitos, max(taxa_letalidade_pct) AS taxa_letalidade_pct
+    FROM state_year_summaries WHERE sg_uf = uf AND nu_ano = ano""",
+    "fn_detecta_duplicatas() RETURNS TABLE RETURN SELECT * FROM duplicate_groups",
+)
+
 
 def publish_views(tables: CaseTables) -> dict[str, DataFrame]:
     """Define the five analytic views and the KPI view in the session, and return them by name.
@@ -20,15 +36,15 @@ def publish_views(tables: CaseTables) -> dict[str, DataFrame]:
     They show the version of the store that ``tables`` is at, and take parameters as any view does:
     ``spark.sql("SELECT * FROM vw_casos_uf_ano WHERE nu_ano = :year", {"year": 2024})``.
     """
-    pregnancies = indicators.pregnancies(tables)
+    pregnancies = indicators.pregnancies(patient_cases(tables))
     if isinstance(tables, Store):
         figures = tables.read(KPI_SNAPSHOT)
     else:
         figures = indicators.headline_figures(tables.notifications, tables.clinical)
     views = {
-        WEEKLY: indicators.reported_weeks(tables),
+        WEEKLY: indicators.reported_weeks(clinical_cases(tables)),
         STATE_YEARS: states.state_years(tables),
-        PYRAMID: indicators.age_pyramid(tables),
+        PYRAMID: indicators.age_pyramid(patient_cases(tables)),
         PREGNANCIES: pregnancies,
         PREGNANCIES_AT_RISK: indicators.pregnancies_at_risk(pregnancies),
         KPI_SNAPSHOT.name: figures,
@@ -40,12 +56,24 @@ def publish_views(tables: CaseTables) -> dict[str, DataFrame]:
 
 def publish_tables(tables: CaseTables) -> None:
     """Define each table under its name in the store, such as ``tb_notificacao``."""
-    for table in tables.layout:
-        tables.read(table).createOrReplaceTempView(table.name)
+    side_tables = tables.written_tables() if isinstance(tables, Store) else []
+    for name, table in {table.name: table for table in (*side_tables, *tables.layout)}.items():
+        tables.read(table).createOrReplaceTempView(name)
+
+
+def publish_functions(tables: CaseTables) -> None:
+    """Define SQL functions for decoding an age, one state's year and the duplicate groups."""
+    states.summaries(tables).createOrReplaceTempView("state_year_summaries")
+    duplicates.repeated_groups(
+        whole_cases(tables), CASE_KEY, "id_notificacao", "ids_notificacao"
+    ).createOrReplaceTempView("duplicate_groups")
+    for definition in _FUNCTIONS:
+        tables.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
 def run_sql(tables: CaseTables, statement: str, **parameters) -> DataFrame:
-    """Run Spark SQL over the tables and views, binding ``:name`` markers to ``parameters``."""
+    """Run Spark SQL over the tables, views and functions, binding ``:name`` to ``parameters``."""
     publish_tables(tables)
     publish_views(tables)
+    publish_functions(tables)
     return tables.spark.sql(statement, args=parameters)

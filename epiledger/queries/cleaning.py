@@ -52,8 +52,7 @@ def clinical_repair_counts(spark: SparkSession, folder: str) -> DataFrame:
 def load_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Split the export into accepted and quarantined records, and list every broken rule."""
     written = exports.validate(TableFolder(spark, folder).raw_export, work_path(spark, "validated"))
-    repaired = written["accepted"].union(written["quarantine"])
-    return rules.findings(repaired, "row_idx", rules.load_rules())
+    return rules.list_findings(written["accepted"].union(written["quarantine"]), "row_idx")
 
 
 def deduplicate_notifications(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,7 +96,8 @@ SELECT * REPLACE (
     CASE WHEN NOT death_before_onset THEN dt_obito END AS dt_obito)
 FROM (
     SELECT *,
-        ({number("evolucao")} IN (2, 3) AND {day("dt_obito")} IS NULL) IS TRUE AS death_without_date,
+        ({number("evolucao")} IN (2, 3) AND {day("dt_obito")} IS NULL) IS TRUE
+            AS death_without_date,
         ({number("evolucao")} = 1 AND {day("dt_obito")} IS NOT NULL) IS TRUE AS cure_with_death,
         ({day("dt_obito")} < {day("dt_sin_pri")}) IS TRUE AS death_before_onset
     FROM ({PRESENT_VALUES}))
@@ -120,7 +121,7 @@ FROM ({REPAIR_CLINICAL_CONTRADICTIONS})
 
 LOAD_RULE_VIOLATIONS = f"""
 SELECT row_idx, rule_name,
-    CASE rule_name WHEN 'closure_before_investigation' THEN 'warning' ELSE 'blocking' END AS severity
+    if(rule_name = 'closure_before_investigation', 'warning', 'blocking') AS severity
 FROM (
     SELECT row_idx, unnest([
         CASE WHEN classi_fin NOT IN (0, 1, 2, 8) THEN 'classi_fin_domain' END,
@@ -205,7 +206,8 @@ WITH split AS (
                 THEN 'missing_column'
              WHEN line.fields IS NULL OR len(line.fields) > len(header.fields) THEN 'malformed'
              ELSE 'ok' END AS status
-    FROM split line LEFT JOIN split header ON header.file_name = line.file_name AND header.line_no = 1
+    FROM split line
+        LEFT JOIN split header ON header.file_name = line.file_name AND header.line_no = 1
     WHERE line.line_no > 1 AND replace(line.line_text, ' ', '') <> ''
 )
 SELECT file_name, line_no, status,

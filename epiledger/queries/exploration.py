@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiledger.operators import exploration, profiling
 from epiledger.plans import reports
-from epiledger.sources.scratch import materialize, work_path
+from epiledger.sources.scratch import work_path
 from epiledger.sources.tables import TableFolder
 
 
@@ -12,6 +12,11 @@ def _analysed(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
     return exploration.analysed_records(TableFolder(spark, folder).raw_export, *fields)
 
 
+def _numbers(spark: SparkSession, folder: str) -> DataFrame:
+    raw = TableFolder(spark, folder).raw_export
+    return profiling.number_counts(profiling.spelling_counts(raw, profiling.NUMERIC_FIELDS))
+
+
 def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write every exploratory table and return the headline figures."""
     tables = TableFolder(spark, folder)
@@ -27,14 +32,12 @@ def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Exact descriptive statistics of every numeric column."""
-    raw = TableFolder(spark, folder).raw_export
-    spellings = profiling.spelling_counts(raw, profiling.NUMERIC_FIELDS)
-    return profiling.numeric_summary(materialize(spellings))
+    return profiling.numeric_summary(_numbers(spark, folder))
 
 
 def approx_numeric_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated quartiles of every numeric column."""
-    return profiling.estimated_quartiles(TableFolder(spark, folder).raw_export)
+    """A first look at every numeric column: its extremes and the values nearest its quartiles."""
+    return profiling.numeric_quartiles(_numbers(spark, folder))
 
 
 def source_duplicate_flag_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,12 @@ RAW_NUMERIC_SUMMARY = f"""
 SELECT column_name, {DESCRIPTIVE_STATISTICS} FROM ({NUMERIC_VALUES}) GROUP BY column_name
 """
 
+APPROX_NUMERIC_QUARTILES = f"""
+SELECT column_name, count(v) AS value_count, min(v) AS min_value, quantile_disc(v, 0.25) AS q1,
+    quantile_disc(v, 0.5) AS median, quantile_disc(v, 0.75) AS q3, max(v) AS max_value
+FROM ({NUMERIC_VALUES}) GROUP BY column_name
+"""
+
 SOURCE_DUPLICATE_FLAG_COUNTS = f"""
 SELECT nduplic_n, count(*) AS row_count FROM ({ANALYSED_RECORDS})
 WHERE nduplic_n IS NOT NULL GROUP BY nduplic_n

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiledger.operators import backtest, forecast, indicators, series
+from epiledger.operators import backtest, cases, forecast, indicators, series
 from epiledger.plans import forecasting, reports
 from epiledger.sources.scratch import work_path
 from epiledger.sources.tables import TableFolder
@@ -23,7 +23,8 @@ def weekly_series_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def reported_week_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Cases per reported week, dated by that week's Monday."""
-    return series.reported_calendar(indicators.reported_weeks(TableFolder(spark, folder)))
+    reported = indicators.reported_weeks(cases.clinical_cases(TableFolder(spark, folder)))
+    return series.reported_calendar(reported)
 
 
 def weekly_cases_by_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiledger.operators import indicators, states
+from epiledger.operators import cases, indicators, states
 from epiledger.plans import dashboard, reports
 from epiledger.sources.scratch import work_path
 from epiledger.sources.tables import TableFolder
@@ -16,12 +16,12 @@ def surveillance_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_cases_reported(spark: SparkSession, folder: str) -> DataFrame:
     """Notified and confirmed cases per reported year and symptom week."""
-    return indicators.reported_weeks(TableFolder(spark, folder))
+    return indicators.reported_weeks(cases.clinical_cases(TableFolder(spark, folder)))
 
 
 def age_pyramid(spark: SparkSession, folder: str) -> DataFrame:
     """Confirmed cases by sex and age band."""
-    return indicators.age_pyramid(TableFolder(spark, folder))
+    return indicators.age_pyramid(cases.patient_cases(TableFolder(spark, folder)))
 
 
 def mirrored_age_pyramid(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,12 +31,12 @@ def mirrored_age_pyramid(spark: SparkSession, folder: str) -> DataFrame:
 
 def pregnancy_surveillance(spark: SparkSession, folder: str) -> DataFrame:
     """Notified and confirmed pregnant women per year and trimester."""
-    return indicators.pregnancies(TableFolder(spark, folder))
+    return indicators.pregnancies(cases.patient_cases(TableFolder(spark, folder)))
 
 
 def approx_latency_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles of the reporting delay in every reporting municipality."""
-    return indicators.latency_quartiles(TableFolder(spark, folder))
+    return indicators.latency_quartiles(cases.located_cases(TableFolder(spark, folder)))
 
 
 def cases_by_state_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ FROM {CLINICAL_CASES} JOIN patients USING (id_paciente)
 WHERE cs_sexo = 'F' AND cs_gestant BETWEEN 1 AND 4 GROUP BY nu_ano, cs_gestant
 """
 
-LATENCY_QUARTILES = f"""
+APPROX_LATENCY_QUARTILES = f"""
 SELECT id_municipio_not, count(*) AS case_count, quantile_disc(latency, 0.25) AS q1,
     quantile_disc(latency, 0.5) AS median, quantile_disc(latency, 0.75) AS q3
 FROM (SELECT id_municipio_not, (dt_notificacao - dt_sin_pri)::INTEGER AS latency

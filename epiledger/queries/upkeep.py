@@ -32,8 +32,8 @@ def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_clinical_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The code domains and consistency rules that stored clinical rows break."""
-    clinical = TableFolder(spark, folder).clinical
-    return rules.findings(clinical, "id_notificacao", rules.clinical_rules())
+    checked = rules.with_findings(TableFolder(spark, folder).clinical, rules.clinical_rules())
+    return rules.list_findings(checked, "id_notificacao")
 
 
 def stored_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

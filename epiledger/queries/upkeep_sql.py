@@ -82,7 +82,7 @@ PRIMARY_KEY_CHECK = " UNION ALL ".join(
 
 STORED_CLINICAL_VIOLATIONS = """
 SELECT id_notificacao, rule_name,
-    CASE rule_name WHEN 'closure_before_investigation' THEN 'warning' ELSE 'blocking' END AS severity
+    if(rule_name = 'closure_before_investigation', 'warning', 'blocking') AS severity
 FROM (
     SELECT id_notificacao, unnest([
         CASE WHEN classi_fin NOT IN (0, 1, 2, 8) THEN 'classi_fin_domain' END,

@@ -29,6 +29,10 @@ class Table:
     def key(self) -> list[str]:
         return self.columns[: self.key_size]
 
+    @property
+    def values(self) -> list[str]:
+        return self.columns[self.key_size :]
+
 
 # The 37 fields of a notification form in file order, with the type that each is read as.
 FORM = Table(

@@ -1,9 +1,12 @@
 """Small-file operations on any file system that Spark can reach."""
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_naming = Lock()
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
@@ -27,17 +30,23 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Make a file appear whole or not at all; raise if the name is taken."""
+    def create_text(self, path: str, text: str) -> bool:
+        """Make a file appear whole or not at all; false if the name is taken.
+
+        Of two applications that race for a name only one wins where renaming never replaces a
+        file, as on HDFS. Within one application that holds on any file system.
+        """
         draft = self._path(f"{path}.{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
+        with _naming:
+            created = not self.exists(path) and self._fs.rename(draft, self._path(path))
+        if not created:
             self._fs.delete(draft, False)
-            raise FileExistsError(path)
+        return created
 
 
 class OwnFolder:

@@ -7,7 +7,7 @@ which also keeps earlier versions readable.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
@@ -28,10 +28,14 @@ MAX_PENDING_EDITS = 16
 Frames = Mapping[Table, DataFrame]
 
 
+class CommitConflict(RuntimeError):
+    """Another writer committed first. Open the store again and repeat the job."""
+
+
 def apply_edits(rows: DataFrame, edits: DataFrame, table: Table) -> DataFrame:
     """The table after its edits: at most one per key, either the new row or a deletion."""
     untouched = rows.join(edits.select(*table.key), table.key, "left_anti")
-    return untouched.unionByName(edits.where(~F.col(DELETED)).select(*table.columns))
+    return untouched.union(edits.where(~F.col(DELETED).eqNullSafe(True)).select(*table.columns))
 
 
 def _edit_layout(table: Table) -> Table:
@@ -51,20 +55,29 @@ class Store(CaseTables):
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
         self.version = self._latest_version() if version is None else version
-        self._manifest = {"rows": {}, "edits": {}, "state": {}}
+        self._tables: dict[str, dict] = {}
+        # What jobs recorded along with their commits: id counters and progress.
+        self.state: Mapping[str, Any] = {}
         if self.version:
-            self._manifest = json.loads(self._files.read_text(self._commit_path(self.version)))
-
-    @property
-    def state(self) -> Mapping[str, Any]:
-        """What jobs recorded along with their commits: id counters and progress."""
-        return self._manifest["state"]
+            manifest = json.loads(self._files.read_text(self._commit_path(self.version)))
+            self._tables, self.state = manifest["tables"], manifest["state"]
 
     def read(self, table: Table) -> DataFrame:
-        rows = self._scan(table, self._manifest["rows"].get(table.name, []))
-        pending = self._manifest["edits"].get(table.name, [])
+        folders, pending = self._folders(table)
+        rows = self._scan(table, folders)
         return apply_edits(rows, self._latest_edits(table, pending), table) if pending else rows
 
+    def written_tables(self) -> list[Table]:
+        """Every table that a commit has touched, the jobs' side tables included."""
+        return [
+            Table(name, entry["columns"], key_size=entry["key_size"])
+            for name, entry in self._tables.items()
+        ]
+
+    def changed_in(self, table: Table) -> int:
+        """The version that last touched the table, or 0."""
+        return self._tables.get(table.name, {}).get("version", 0)
+
     def commit(
         self,
         *,
@@ -78,26 +91,19 @@ class Store(CaseTables):
         ``append`` adds rows with new keys and ``replace`` swaps a whole table. ``merge`` takes one
         row per key, which is inserted or overwrites the stored one, or deletes it if its optional
         ``is_deleted`` column says so. Only the given rows are written, however large the table.
-        Raises ``FileExistsError`` if another writer has committed since this version.
         """
         append, merge, replace = append or {}, merge or {}, replace or {}
-        edits = {
-            _edit_layout(table): frame
-            if DELETED in frame.columns
-            else frame.withColumn(DELETED, F.lit(False))
-            for table, frame in merge.items()
-        }
-        written = self._write_all([*append.items(), *edits.items(), *replace.items()])
-        rows, pending = dict(self._manifest["rows"]), dict(self._manifest["edits"])
-        for table in append:
-            rows[table.name] = [*rows.get(table.name, []), written[table.name]]
-        for table in merge:
-            pending[table.name] = [*pending.get(table.name, []), written[table.name]]
-        for table in replace:
-            rows[table.name], pending[table.name] = [written[table.name]], []
-        self._publish(rows, pending, {**self.state, **(state or {})})
-
-        overdue = [table for table in merge if len(pending[table.name]) > MAX_PENDING_EDITS]
+        edits = [(_edit_layout(table), frame) for table, frame in merge.items()]
+        written = self._write_all([*append.items(), *edits, *replace.items()])
+
+        tables, overdue = dict(self._tables), []
+        for table in (*append, *merge, *replace):
+            folders, pending = ([], []) if table in replace else self._folders(table)
+            (pending if table in merge else folders).append(written[table.name])
+            tables[table.name] = self._entry(table, folders, pending)
+            if len(pending) > MAX_PENDING_EDITS:
+                overdue.append(table)
+        self._publish(tables, {**self.state, **(state or {})})
         if overdue:
             self.compact(*overdue)
 
@@ -108,15 +114,12 @@ class Store(CaseTables):
     def reset(self, contents: Frames) -> None:
         """Start afresh with only these rows, forgetting all other tables and all state."""
         written = self._write_all(list(contents.items()))
-        self._start_generation({name: [folder] for name, folder in written.items()})
+        self._start_generation({table: written[table.name] for table in contents})
 
     def reset_to(self, paths: Mapping[Table, str]) -> None:
-        """Start afresh from existing Parquet tables, sharing their files and never writing there."""
+        """Start afresh from existing Parquet tables, sharing their files without writing there."""
         self._start_generation(
-            {
-                table.name: [FileSystem(self.spark, path).qualify(path)]
-                for table, path in paths.items()
-            }
+            {table: FileSystem(self.spark, path).qualify(path) for table, path in paths.items()}
         )
 
     def write_folder(self, table: Table, frame: DataFrame) -> str:
@@ -132,14 +135,28 @@ class Store(CaseTables):
         writes = [partial(self.write_folder, table, frame) for table, frame in frames]
         return dict(zip(names, run_together(self.spark, writes)))
 
-    def _start_generation(self, rows: dict) -> None:
-        self._publish(rows, {}, {"generation": self.version + 1})
+    def _folders(self, table: Table) -> tuple[list[str], list[str]]:
+        entry = self._tables.get(table.name, {})
+        return list(entry.get("rows", [])), list(entry.get("edits", []))
+
+    def _entry(self, table: Table, folders: Sequence[str], pending: Sequence[str] = ()) -> dict:
+        return {
+            "columns": " ".join(table.ddl.split()),
+            "key_size": table.key_size,
+            "version": self.version + 1,
+            "rows": folders,
+            "edits": pending,
+        }
+
+    def _start_generation(self, folders: Mapping[Table, str]) -> None:
+        tables = {table.name: self._entry(table, [folder]) for table, folder in folders.items()}
+        self._publish(tables, {"generation": self.version + 1})
 
-    def _publish(self, rows: dict, edits: dict, state: dict) -> None:
-        manifest = {"rows": rows, "edits": edits, "state": state}
-        self._files.create_text(self._commit_path(self.version + 1), json.dumps(manifest, indent=1))
-        self._manifest = manifest
-        self.version += 1
+    def _publish(self, tables: dict, state: dict) -> None:
+        manifest = json.dumps({"tables": tables, "state": state}, indent=1)
+        if not self._files.create_text(self._commit_path(self.version + 1), manifest):
+            raise CommitConflict(f"{self.root} has moved past version {self.version}.")
+        self._tables, self.state, self.version = tables, state, self.version + 1
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -152,14 +169,10 @@ class Store(CaseTables):
         commits = [self._scan(layout, [folder]) for folder in folders]
         if len(commits) == 1:
             return commits[0]
-        ordered = (edits.withColumn("age", F.lit(-number)) for number, edits in enumerate(commits))
-        values = F.struct(*layout.columns[table.key_size :])
-        return (
-            reduce(DataFrame.union, ordered)
-            .groupBy(*table.key)
-            .agg(F.min_by(values, "age").alias("latest"))
-            .select(*table.key, "latest.*")
-        )
+        numbered = (edits.withColumn("turn", F.lit(turn)) for turn, edits in enumerate(commits))
+        latest = (F.expr(f"max_by({name}, turn) AS {name}") for name in layout.values)
+        stacked = reduce(DataFrame.union, numbered)
+        return stacked.groupBy(F.xxhash64(*table.key), *table.key).agg(*latest)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"

@@ -10,8 +10,7 @@ from epiledger.operators.duplicates import best_records, group_key
 from epiledger.operators.joins import broadcast_if_small
 from epiledger.operators.records import typed, with_types
 from epiledger.operators.rules import screen_records
-from epiledger.schema import FORM, FORM_AS_TEXT, Table
-from epiledger.sources.scratch import materialize
+from epiledger.schema import FORM, FORM_AS_TEXT, FORM_KEY, Table
 from epiledger.sources.store import Store
 from epiledger.streaming import sink
 
@@ -21,8 +20,9 @@ QUARANTINED_RECORDS = Table(
 )
 BEST_RECORDS = Table(
     "best_records",
-    f"""group_key string, row_idx bigint, flagged boolean, completeness int, group_size bigint,
-    {FORM_AS_TEXT}""",
+    "".join(f"key_{name} string, " for name in FORM_KEY)
+    + f"row_idx bigint, flagged boolean, completeness int, group_size bigint, {FORM_AS_TEXT}",
+    key_size=len(FORM_KEY),
 )
 WEEKLY_STATE_CASES = Table(
     "weekly_state_cases", "sg_uf string, ds date, reports bigint, total_casos bigint", key_size=2
@@ -34,14 +34,14 @@ def ingest(records: DataFrame, store: Store, every: str | None = None) -> Stream
 
     def write(batch, current, state):
         refused = F.col("broken_rules").isNotNull()
-        screened = screen_records(batch.withColumn("text", F.struct(*FORM.columns))).withColumns(
-            {"text": F.when(refused, F.col("text")), "idade_anos": typed("idade_anos")}
+        accepted = with_types(screen_records(batch).where(~refused), "idade_anos")
+        quarantined = (
+            screen_records(batch.withColumn("text", F.struct(*FORM.columns)))
+            .where(refused)
+            .select("row_idx", "broken_rules", "text.*")
         )
-        screened = materialize(with_types(screened))
-        quarantined = screened.where(refused).select("row_idx", "broken_rules", "text.*")
         current.commit(
-            append={ACCEPTED_RECORDS: screened.where(~refused), QUARANTINED_RECORDS: quarantined},
-            state=state,
+            append={ACCEPTED_RECORDS: accepted, QUARANTINED_RECORDS: quarantined}, state=state
         )
 
     return sink.start(records, store, "ingest", write, "append", every)
@@ -51,8 +51,9 @@ def deduplicate(records: DataFrame, store: Store, every: str | None = None) -> S
     """Keep the best record of each notification; a batch writes only the groups it touched."""
 
     def write(batch, current, state):
-        changed = batch.withColumn("group_key", F.to_json("group_key"))
-        current.commit(merge={BEST_RECORDS: changed}, state=state)
+        # A table's key can't be null. The empty text stands in, being a missing value itself.
+        key = {f"key_{name}": F.coalesce(f"group_key.{name}", F.lit("")) for name in FORM_KEY}
+        current.commit(merge={BEST_RECORDS: batch.withColumns(key)}, state=state)
 
     best = best_records(records, *FORM.columns)
     return sink.start(best, store, "deduplicate", write, "update", every)

@@ -4,6 +4,7 @@ A batch's number is committed together with its rows. When Spark replays a batch
 the store shows that it has it already, and it isn't written again.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
@@ -13,7 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epiledger.schema import Table
 from epiledger.sources.scratch import scratch_scope
-from epiledger.sources.store import Store
+from epiledger.sources.store import CommitConflict, Store
+
+log = logging.getLogger(__name__)
 
 # Receives a batch, the current store, and the state that its one commit must carry.
 BatchWriter = Callable[[DataFrame, Store, Mapping[str, Any]], object]
@@ -23,6 +26,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -64,13 +68,16 @@ def start(
     root, last_batch = store.root, f"stream:{name}"
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        current = Store(batch.sparkSession, root)
-        if batch_id <= current.state.get(last_batch, -1):
-            # Stateful operators only save their state if their output is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(batch.sparkSession):
-            write(batch, current, {last_batch: batch_id})
+        spark = batch.sparkSession
+        while batch_id > (current := Store(spark, root)).state.get(last_batch, -1):
+            try:
+                with scratch_scope(spark):
+                    write(batch, current, {last_batch: batch_id})
+                return
+            except CommitConflict:
+                log.info("Stream %s: another job committed first, redoing batch %d", name, batch_id)
+        # Stateful operators only save their state if their output is consumed.
+        batch.write.format("noop").mode("append").save()
 
     checkpoint = f"{root}/_checkpoints/{store.state.get('generation', 0)}/{name}"
     trigger = {"processingTime": every} if every else {"availableNow": True}
