@@ -25,7 +25,7 @@ from epiledger.plans import (
 )
 from epiledger.session import build_session
 from epiledger.sources import csv_export, seeds
-from epiledger.sources.outputs import write_table
+from epiledger.sources.outputs import Report, write_table
 from epiledger.sources.scratch import materialize, work_path
 from epiledger.sources.store import Store, open_tables
 from epiledger.sources.tables import TableFolder, conform
@@ -63,6 +63,11 @@ def _show(frame: DataFrame) -> None:
     frame.show(SHOWN_ROWS, truncate=False)
 
 
+def _count(report: Report) -> None:
+    for name, rows in report.items():
+        print(f"{name}: {rows.count()}")
+
+
 def _store(spark: SparkSession, args: Namespace) -> Store:
     store = Store(spark, args.store)
     if not store.version:
@@ -146,7 +151,25 @@ def refresh_kpis(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the store's tables after many small commits."""
     store = _store(spark, args)
-    store.compact(*store.written_tables())
+    by_case = [table for table in store.written_tables() if table.key == schema.NOTIFICATIONS.key]
+    store.compact(*(table for table in store.written_tables() if table not in by_case))
+    store.compact(*by_case, buckets=args.buckets)
+
+
+def convert(spark: SparkSession, args: Namespace) -> None:
+    """Turn CSV exports into one all-text Parquet table, setting bad lines aside."""
+    lines = csv_export.read_lines(spark, args.export)
+    _count(exports.convert_csv(lines, args.output, any_case=True))
+
+
+def validate(spark: SparkSession, args: Namespace) -> None:
+    """Repair an export and split it into accepted and quarantined records."""
+    _count(exports.validate(_export(spark, args), args.output))
+
+
+def deduplicate(spark: SparkSession, args: Namespace) -> None:
+    """Write the best record of each notification in an export."""
+    _count({"kept": exports.deduplicate(_export(spark, args), args.output)})
 
 
 def duplicates(spark: SparkSession, args: Namespace) -> None:
@@ -211,7 +234,8 @@ def cluster(spark: SparkSession, args: Namespace) -> None:
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL over the tables and analytic views."""
     parameters = dict(pair.split("=", 1) for pair in args.set)
-    _show(views.run_sql(open_tables(spark, args.tables), args.statement, **parameters))
+    result = views.run_sql(open_tables(spark, args.tables), args.statement, **parameters)
+    _show(write_table(result, args.output) if args.output else result)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -258,7 +282,11 @@ def build_parser() -> argparse.ArgumentParser:
     option("--table", choices=[table.name for table in schema.STORE_TABLES], required=True)
     option("--since", type=int, required=True, help="the version to compare with")
     command("refresh-kpis", refresh_kpis, "store")
-    command("compact", compact, "store")
+    option = command("compact", compact, "store")
+    option("--buckets", type=int, help="bucket the cases, so that reports join them unshuffled")
+    command("convert", convert, "export", "output")
+    command("validate", validate, "export", "output")
+    command("deduplicate", deduplicate, "export", "output")
     command("duplicates", duplicates, "export", "output")
     option = command("explore", explore, "export", "output")
     option("--lookups", help="store or table folder with the states, instead of the built-in ones")
@@ -282,6 +310,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("sql", sql, "tables")
     option("statement")
     option("--set", action="append", default=[], metavar="NAME=VALUE", help="binds :NAME")
+    option("--output", help="a new folder for the whole result")
     option = command("stream", stream, "store")
     option("job", choices=STREAMS)
     option("inbox", nargs="+", help="folder to watch; 'kpis' takes notifications, then clinical")

@@ -51,6 +51,8 @@ def solve(
     bends = slice(2, design.shape[1] - len(season_variance))
     prior = np.full(design.shape[1], np.inf)
     prior[bends], prior[bends.stop :] = 2 * flexibility**2, season_variance
+    if len(target) == 1:
+        prior[1] = 1.0  # One week says nothing about the slope, which leaves it flat.
     residual = target - target.mean()
     for _ in range(_MAX_ITERATIONS):
         noise = max(residual @ residual / len(target), least_noise)
@@ -70,7 +72,7 @@ def fit_and_predict(days: np.ndarray, counts: np.ndarray, flexibility: float) ->
     """
     known = len(counts)
     scale = max(np.abs(counts).max(), 1.0)
-    time = (days - days[0]) / (days[known - 1] - days[0])
+    time = (days - days[0]) / max(days[known - 1] - days[0], 1.0)
     bends = _bend_terms(time, time[:known])
     trend_terms = np.column_stack([np.ones_like(time), time, bends])
     season_terms, season_variance = _season_terms(days)

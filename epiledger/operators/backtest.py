@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiledger.functions.rates import without_noise
-from epiledger.operators.forecast import FLEXIBILITY, MIN_TRAINING_WEEKS, PREDICTION, fit_predict
+from epiledger.operators.forecast import FLEXIBILITY, PREDICTION, fit_predict
 
 SAME_WEEK_LAST_YEAR_DAYS = 364
 
@@ -60,7 +60,7 @@ def model_predictions(
     keys: Sequence[str] = (),
     schedule: Schedule = Schedule(),
     flexibility: float = FLEXIBILITY,
-    min_training_weeks: int = MIN_TRAINING_WEEKS,
+    min_training_weeks: int = 1,
 ) -> DataFrame:
     """The additive model's prediction for every test week, from one fit per series and cutoff."""
     fold = [*keys, "cutoff"]
@@ -74,7 +74,7 @@ def model_predictions(
                 "flexibility": F.lit(float(flexibility)),
             }
         )
-        .where(F.col("train_weeks") >= max(min_training_weeks, MIN_TRAINING_WEEKS))
+        .where(F.col("train_weeks") >= min_training_weeks)
     )
     return (
         fit_predict(weeks, fold)

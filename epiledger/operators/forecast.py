@@ -17,7 +17,7 @@ from epiledger.operators.series import with_enough_weeks
 
 HORIZON_WEEKS = 52
 FLEXIBILITY = 0.05
-MIN_TRAINING_WEEKS = 2
+MIN_HISTORY_WEEKS = 2
 
 PREDICTION = ("yhat", "yhat_lower", "yhat_upper")
 FORECAST_COLUMNS = ("ds", "y", "is_future", *PREDICTION, "trend", "yearly")
@@ -40,7 +40,7 @@ def fit_predict(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fit one model per ``keys`` and ``flexibility``, and add its prediction to each of its rows.
 
     ``rows`` has ``ds``, ``y`` and ``is_future``. The model never sees the future rows, which must
-    come after at least two others.
+    come after at least one other.
     """
     models = [*keys, "flexibility"]
     schema = StructType([*rows.schema, *(StructField(name, DoubleType()) for name in _FITTED)])
@@ -88,7 +88,7 @@ def forecast(
     flexibilities: Sequence[float] = (FLEXIBILITY,),
 ) -> DataFrame:
     """History, fit and ``horizon`` further weeks of each series, once per trend flexibility."""
-    rows = with_future(with_enough_weeks(series, keys, MIN_TRAINING_WEEKS), keys, horizon)
+    rows = with_future(with_enough_weeks(series, keys, MIN_HISTORY_WEEKS), keys, horizon)
     settings = F.explode(F.lit([float(value) for value in flexibilities]))
     return fit_predict(rows.withColumn("flexibility", settings), keys)
 

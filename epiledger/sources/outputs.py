@@ -6,15 +6,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.session import run_together
+from epiledger.session import run_together, settings_by_default
 
 Report = dict[str, DataFrame]
 
+# Keeping a file open for each of two or three partitions saves sorting every row. Each open file
+# buffers a row group, so a task that meets more partitions sorts instead.
+_UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the frame as Parquet and return it as read back from there."""
-    frame.write.parquet(path, partitionBy=list(partition_by) or None)
-    written = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    with settings_by_default(spark, _UNSORTED_PARTITIONS if partition_by else {}):
+        frame.write.parquet(path, partitionBy=list(partition_by) or None)
+    written = spark.read.schema(frame.schema).parquet(path)
     return written.select(*frame.columns) if partition_by else written
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from epiledger.schema import STORE_TABLES, Table
 from epiledger.session import run_together
+from epiledger.sources.buckets import read_bucketed, write_bucketed
 from epiledger.sources.files import FileSystem
 from epiledger.sources.tables import CaseTables, TableFolder, conform, empty_table
 
@@ -64,6 +65,8 @@ class Store(CaseTables):
 
     def read(self, table: Table) -> DataFrame:
         folders, pending = self._folders(table)
+        if buckets := self._tables.get(table.name, {}).get("buckets"):
+            return read_bucketed(self.spark, table, f"{self.root}/{folders[0]}", buckets)
         rows = self._scan(table, folders)
         return apply_edits(rows, self._latest_edits(table, pending), table) if pending else rows
 
@@ -107,9 +110,17 @@ class Store(CaseTables):
         if overdue:
             self.compact(*overdue)
 
-    def compact(self, *tables: Table) -> None:
-        """Rewrite tables that many commits have fragmented; their contents stay the same."""
-        self.commit(replace={table: self.read(table) for table in tables})
+    def compact(self, *tables: Table, buckets: int | None = None) -> None:
+        """Rewrite tables that many commits have fragmented; their contents stay the same.
+
+        With ``buckets``, those that share a key join without a shuffle until they next change.
+        """
+        writes = [partial(self.write_folder, table, self.read(table), buckets) for table in tables]
+        entries = {
+            table.name: self._entry(table, [folder]) | {"buckets": buckets}
+            for table, folder in zip(tables, run_together(self.spark, writes))
+        }
+        self._publish(self._tables | entries, self.state)
 
     def reset(self, contents: Frames) -> None:
         """Start afresh with only these rows, forgetting all other tables and all state."""
@@ -122,10 +133,14 @@ class Store(CaseTables):
             {table: FileSystem(self.spark, path).qualify(path) for table, path in paths.items()}
         )
 
-    def write_folder(self, table: Table, frame: DataFrame) -> str:
+    def write_folder(self, table: Table, frame: DataFrame, buckets: int | None = None) -> str:
         """Write rows to a new folder that no version names yet; return it relative to the root."""
         folder = f"{table.name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
-        conform(frame, table).write.parquet(f"{self.root}/{folder}")
+        rows, path = conform(frame, table), f"{self.root}/{folder}"
+        if buckets:
+            write_bucketed(rows, table, path, buckets)
+        else:
+            rows.write.parquet(path)
         return folder
 
     def _write_all(self, frames: list[tuple[Table, DataFrame]]) -> dict[str, str]:
@@ -152,7 +167,7 @@ class Store(CaseTables):
         tables = {table.name: self._entry(table, [folder]) for table, folder in folders.items()}
         self._publish(tables, {"generation": self.version + 1})
 
-    def _publish(self, tables: dict, state: dict) -> None:
+    def _publish(self, tables: dict, state: Mapping[str, Any]) -> None:
         manifest = json.dumps({"tables": tables, "state": state}, indent=1)
         if not self._files.create_text(self._commit_path(self.version + 1), manifest):
             raise CommitConflict(f"{self.root} has moved past version {self.version}.")

@@ -5,14 +5,14 @@ the store shows that it has it already, and it isn't written again.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from epiledger.schema import Table
+from epiledger.session import settings_by_default
 from epiledger.sources.scratch import scratch_scope
 from epiledger.sources.store import CommitConflict, Store
 
@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 # Receives a batch, the current store, and the state that its one commit must carry.
 BatchWriter = Callable[[DataFrame, Store, Mapping[str, Any]], object]
 
-_STATE_SETTINGS = {
+# Records arrive years late, so no watermark may drop state, and it would outgrow the heap.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -40,22 +41,6 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start a query with RocksDB state, unless the session has made its own choice.
-
-    Records arrive years late, so no watermark may drop state, and it would outgrow the heap.
-    """
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start(
     stream: DataFrame, store: Store, name: str, write: BatchWriter, mode: str, every: str | None
 ) -> StreamingQuery:
@@ -81,7 +66,7 @@ def start(
 
     checkpoint = f"{root}/_checkpoints/{store.state.get('generation', 0)}/{name}"
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(stream.sparkSession):
+    with settings_by_default(stream.sparkSession, _STATE_ON_DISK):
         return (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", checkpoint)

@@ -124,6 +124,12 @@ def test_neither_later_weeks_nor_other_series_affect_a_backtest(spark):
     assert predictions(here=counts) == predictions(here=altered, there=altered * 2) != []
 
 
+def test_a_fold_with_one_training_week_predicts_that_week(spark):
+    history = weekly(spark, sparse=[6] * 186).where("ds = '2018-01-01' OR ds > '2021-07-01'")
+    predicted = backtest.model_predictions(history, ["place"]).toPandas()
+    assert list(predicted.yhat) == pytest.approx([6, 6, 6])
+
+
 def test_a_week_without_cases_leaves_only_the_percentage_error_undefined(spark):
     predictions = spark.sql("VALUES (7, 0, 2.0D), (14, 4, 1.0D) AS t(horizon_days, y, yhat)")
     errors = backtest.errors_by_horizon(predictions).collect()

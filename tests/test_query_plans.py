@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from epiledger.operators import duplicates, records, series, states
+from epiledger.operators import cases, duplicates, records, series, states
 from epiledger.plans.load import loadable_records
+from epiledger.schema import CLINICAL, GEOGRAPHY, NOTIFICATIONS
 
 JVM_COMPILE_LIMIT = 8000
 
@@ -43,3 +45,15 @@ def test_cleaning_stays_in_methods_that_the_jvm_compiles(awkward, settings, expl
         code = explained(clean(awkward.raw_export), "codegen")
     assert "Python" not in code
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JVM_COMPILE_LIMIT
+
+
+def test_bucketed_cases_join_without_a_shuffle(awkward, awkward_store, settings, explained):
+    awkward_store.compact(NOTIFICATIONS, CLINICAL, GEOGRAPHY, buckets=4)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = cases.located_cases(awkward_store)
+        assert "Exchange" not in explained(joined)
+        assert sorted(joined.collect()) == sorted(cases.located_cases(awkward).collect())
+
+    added = awkward.clinical.withColumn("id_notificacao", -F.col("id_notificacao"))
+    awkward_store.commit(append={CLINICAL: added})
+    assert awkward_store.clinical.count() == 2 * awkward.clinical.count()
