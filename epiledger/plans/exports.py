@@ -57,16 +57,12 @@ def complete_dimensions(
 ) -> None:
     """Add the codes that an export uses to the store's dimensions, overwriting nothing."""
     with scratch_scope(store.spark):
-        spellings = materialize(dimensions.code_spellings(raw, tables))
-        store.commit(
-            append={table: dimensions.missing_rows(spellings, store, table) for table in tables}
-        )
+        store.commit(append=dimensions.missing_rows(raw, store, tables))
 
 
 def preview_state_years(raw: DataFrame, lookups: CaseTables) -> DataFrame:
     """The cases by state and year that loading the export would give, without storing anything."""
-    spellings = materialize(dimensions.code_spellings(raw, [MUNICIPALITIES]))
-    added = dimensions.missing_rows(spellings, lookups, MUNICIPALITIES)
+    added = dimensions.missing_rows(raw, lookups, [MUNICIPALITIES])[MUNICIPALITIES]
     completed = FrameTables(
         {STATES: lookups.states, MUNICIPALITIES: lookups.municipalities.union(added)}
     )

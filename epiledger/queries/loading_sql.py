@@ -2,6 +2,7 @@
 
 from epiledger.queries.cleaning_sql import (
     BLOCKED_RECORDS,
+    CSV_EXPORT_READ,
     KEPT_RECORDS,
     PRESENT_VALUES,
     TYPED_NOTIFICATIONS,
@@ -11,7 +12,7 @@ from epiledger.queries.cleaning_sql import (
     text,
 )
 from epiledger.queries.upkeep_sql import HIGHEST_STORED_ID, WHOLE_CASES
-from epiledger.schema import FORM
+from epiledger.schema import CASE_KEY, FORM, FORM_KEY
 
 STORE_RESET_AND_SEED = """
 SELECT 'tb_uf' AS table_name, count(*) AS row_count FROM states
@@ -31,6 +32,11 @@ SELECT row_idx, row_number() OVER (ORDER BY row_idx) AS id_notificacao,
 FROM ({LOADED_RECORDS})
 """
 
+CSV_EXPORT_LOAD = f"""
+WITH raw_notifications AS MATERIALIZED (SELECT * FROM ({CSV_EXPORT_READ}) WHERE status = 'ok')
+{NOTIFICATION_LOAD}
+"""
+
 LOAD_RECONCILIATION = f"""
 SELECT nu_ano, count(*) AS notification_rows, count(*) AS patient_rows, count(*) AS clinical_rows,
     count(*) AS geography_rows, count(*) AS traceability_rows, count(*) AS source_rows,
@@ -40,13 +46,11 @@ FROM ({LOADED_RECORDS}) GROUP BY nu_ano
 
 INCREMENTAL_EXPORT_MERGE = f"""
 WITH kept AS ({KEPT_RECORDS}), matches AS (
-    SELECT row_idx, min(id_notificacao) AS lowest
-    FROM kept k JOIN ({WHOLE_CASES}) s
-        ON {each("k.@ IS NOT DISTINCT FROM s.@ AND ", ["id_agravo", "dt_sin_pri"], "")}
-        {each("k.@ IS NOT DISTINCT FROM s.@ AND ", ["nu_idade_n", "cs_sexo"], "")}
-        id_mn_resi IS NOT DISTINCT FROM id_municipio_resi
-        AND id_municip IS NOT DISTINCT FROM id_municipio_not
-    GROUP BY row_idx
+    SELECT row_idx, lowest
+    FROM (SELECT row_idx, json_array({each("@", FORM_KEY)})::VARCHAR AS case_key FROM kept)
+        JOIN (SELECT json_array({each("@", CASE_KEY)})::VARCHAR AS case_key,
+                  min(id_notificacao) AS lowest
+              FROM ({WHOLE_CASES}) GROUP BY case_key) USING (case_key)
 ), decided AS (
     SELECT row_idx, lowest,
         CASE WHEN kept_row_idx IS NULL THEN 'removed_duplicate'

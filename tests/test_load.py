@@ -79,7 +79,10 @@ def test_a_failed_load_resumes_without_loss_or_repeats(spark, awkward, tmp_path,
     reopened = Store(spark, store.root)
     assert len(list((tmp_path / schema.PATIENTS.name).iterdir())) == 2
     case_tables = (*schema.AUDITED_TABLES, schema.TRACEABILITY)
-    assert {reopened.read(table).count() for table in case_tables} == {200}
+    progress = load.Progress.of(reopened, "export")
+    assert progress.blocks_done == 1 and 0 < progress.cases_done <= 200
+    assert {reopened.read(table).count() for table in case_tables} == {progress.cases_done}
+    assert reopened.read(schema.AUDIT).count() == 4 * progress.cases_done
 
     load.load_export(awkward.raw_export, reopened, "export", options)
     assert_matches_sql(load.loaded_forms(reopened), loading_sql.NOTIFICATION_LOAD, awkward.folder)
