@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epiledger.operators import audit
 from epiledger.operators.joins import join_lookup, mark_unlisted, narrow_to
 from epiledger.operators.numbering import number_rows
-from epiledger.operators.rules import WARNING, broken_rules, clinical_rules
+from epiledger.operators.rules import clinical_rules, with_findings
 from epiledger.schema import CLINICAL, GEOGRAPHY, NOTIFICATIONS, Table
 from epiledger.sources.scratch import materialize
 from epiledger.sources.store import DELETED
@@ -60,6 +60,31 @@ def _targets(changes: DataFrame, tables: CaseTables, last_applied: DataFrame) ->
     return materialize(targets)
 
 
+def _with_verdict(matched: DataFrame) -> DataFrame:
+    """Decide on changes that stand beside their row of ``_targets``."""
+    change_id = F.col("change_id")
+    has_row = F.coalesce(*(F.when(_is(kind), _stored(kind).isNotNull()) for kind in TARGETS))
+    after_deletion = _stored(DELETE_KIND).isNotNull() & (change_id > F.col("first_delete"))
+    latest = F.coalesce(
+        *(F.when(_is(kind), F.col(f"{LAST_APPLIED.name}.{kind}")) for kind in CORRECTED_FIELDS)
+    )
+    reason = F.when(_is(CLINICAL_KIND), F.col("broken_rules")).when(
+        _is(PLACES_KIND) & F.col("unknown_place"), "unknown_municipality"
+    )
+    verdict = (
+        F.when(~has_row.eqNullSafe(True) | after_deletion, IDLE)
+        .when(F.col("reason").isNotNull(), REFUSED)
+        .when(change_id <= latest, SUPERSEDED)
+        .otherwise(APPLIED)
+    )
+    return (
+        with_findings(matched, clinical_rules(_corrected(CLINICAL_KIND).getField))
+        .withColumns({"reason": reason, "warning": F.when(_is(CLINICAL_KIND), F.col("warnings"))})
+        .withColumn("verdict", verdict)
+        .drop("unknown_place", "first_delete", "broken_rules", "warnings")
+    )
+
+
 def screen_changes(
     changes: DataFrame, tables: CaseTables, last_applied: DataFrame | None = None
 ) -> tuple[DataFrame, int]:
@@ -82,32 +107,8 @@ def screen_changes(
     )
     targets = _targets(changes, tables, last_applied)
     matched = join_lookup(placed, targets, CASE, spread_by="change_id", sizes_from=changes)
-
-    change_id = F.col("change_id")
-    has_row = F.coalesce(*(F.when(_is(kind), _stored(kind).isNotNull()) for kind in TARGETS))
-    after_deletion = _stored(DELETE_KIND).isNotNull() & (change_id > F.col("first_delete"))
-    latest = F.coalesce(
-        *(F.when(_is(kind), F.col(f"{LAST_APPLIED.name}.{kind}")) for kind in CORRECTED_FIELDS)
-    )
-    rules = clinical_rules(_corrected(CLINICAL_KIND).getField)
-    reason = F.when(_is(CLINICAL_KIND), broken_rules(rules)).when(
-        _is(PLACES_KIND) & F.col("unknown_place"), "unknown_municipality"
-    )
-    verdict = (
-        F.when(~has_row.eqNullSafe(True) | after_deletion, IDLE)
-        .when(F.col("reason").isNotNull(), REFUSED)
-        .when(change_id <= latest, SUPERSEDED)
-        .otherwise(APPLIED)
-    )
-    decided = (
-        matched.withColumns(
-            {"reason": reason, "warning": F.when(_is(CLINICAL_KIND), broken_rules(rules, WARNING))}
-        )
-        .withColumn("verdict", verdict)
-        .drop("unknown_place", "first_delete")
-    )
     order = [CASE, "change_kind", "change_id"]
-    return number_rows(decided, order, "step", where=F.col("verdict") == APPLIED)
+    return number_rows(_with_verdict(matched), order, "step", where=F.col("verdict") == APPLIED)
 
 
 def _applied(screened: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB, row for row and in any order."""
 
 import math
+import tempfile
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -10,7 +12,8 @@ from pyspark.sql import DataFrame
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over views named like the folder's Parquet tables."""
-    with duckdb.connect() as connection:
+    spill = Path(tempfile.gettempdir(), f"duckdb-{uuid4().hex}")
+    with duckdb.connect(config={"temp_directory": str(spill)}) as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
             connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
