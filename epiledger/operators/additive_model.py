@@ -34,6 +34,13 @@ def _bend_terms(time: np.ndarray, history: np.ndarray) -> np.ndarray:
     return np.maximum(time[:, None] - history[places], 0.0)
 
 
+def _straight_line(time: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Level and slope of the least-squares line."""
+    centred = time - time.mean()
+    slope = centred @ (counts - counts.mean()) / (centred @ centred or 1.0)
+    return np.array([counts.mean() - slope * time.mean(), slope])
+
+
 def solve(
     design: np.ndarray,
     target: np.ndarray,
@@ -78,8 +85,13 @@ def fit_and_predict(days: np.ndarray, counts: np.ndarray, flexibility: float) ->
     season_terms, season_variance = _season_terms(days)
 
     design = np.hstack([trend_terms, season_terms])[:known]
-    counting_noise = 1 / (12 * scale**2)
-    weights = scale * solve(design, counts / scale, season_variance, flexibility, counting_noise)
+    # Counts vary by at least their mean, so a short history can't be taken for a noiseless one.
+    counting_noise = max(counts.mean(), 1 / known) / scale**2
+    # Fitting only what the straight line leaves keeps a constant or straight series exact.
+    line = _straight_line(time[:known], counts)
+    rest = (counts - design[:, :2] @ line) / scale
+    weights = scale * solve(design, rest, season_variance, flexibility, counting_noise)
+    weights[:2] += line
     trend_weights, season_weights = np.split(weights, [trend_terms.shape[1]])
     trend, yearly = trend_terms @ trend_weights, season_terms @ season_weights
 

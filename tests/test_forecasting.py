@@ -98,6 +98,12 @@ def test_more_flexibility_never_fits_noticeably_worse(seed):
     assert usual <= 1.01 * stiff + 1e-9 and flexible <= 1.01 * usual + 1e-9
 
 
+@pytest.mark.parametrize("weeks", [2, 22, 460])
+def test_a_large_constant_series_is_fitted_exactly(weeks):
+    fitted = additive_model.fit_and_predict(7.0 * np.arange(weeks + 9), np.full(weeks, 1e7), 0.5)
+    assert (fitted["trend"] == 1e7).all() and not fitted["yearly"].any()
+
+
 def test_odd_series_get_finite_forecasts_and_a_single_week_gets_none(spark):
     history = weekly(
         spark,
