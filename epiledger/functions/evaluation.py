@@ -14,6 +14,8 @@ def compiled_apart(value: Column) -> Column:
     return F.greatest(value, value)
 
 
-def computed_once(frame: DataFrame, name: str) -> DataFrame:
-    """Keep filters on the column ``name`` from being pushed down as copies of its expression."""
-    return frame.withColumn(name, F.explode(F.array(name)))
+def computed_once(frame: DataFrame, *names: str) -> DataFrame:
+    """Keep filters on these columns from being pushed down as copies of their expressions."""
+    for name in names:
+        frame = frame.withColumn(name, F.explode(F.array(name)))
+    return frame

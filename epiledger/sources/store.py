@@ -23,7 +23,7 @@ from epiledger.sources.tables import CaseTables, TableFolder, conform, empty_tab
 
 DELETED = "is_deleted"
 
-# Every read folds in a table's pending edits, so past this many commits they are written through.
+# Every read applies a table's pending edits, so this many folders of them are combined into one.
 MAX_PENDING_EDITS = 16
 
 Frames = Mapping[Table, DataFrame]
@@ -93,22 +93,24 @@ class Store(CaseTables):
 
         ``append`` adds rows with new keys and ``replace`` swaps a whole table. ``merge`` takes one
         row per key, which is inserted or overwrites the stored one, or deletes it if its optional
-        ``is_deleted`` column says so. Only the given rows are written, however large the table.
+        ``is_deleted`` column says so. It writes only edits, however large the table is.
         """
         append, merge, replace = append or {}, merge or {}, replace or {}
-        edits = [(_edit_layout(table), frame) for table, frame in merge.items()]
+        entries, edits = {}, []
+        for table in (*append, *merge, *replace):
+            entries[table] = ([], []) if table in replace else self._folders(table)
+        for table, frame in merge.items():
+            folders, pending = entries[table]
+            if len(pending) >= MAX_PENDING_EDITS:
+                frame, entries[table] = self._latest_edits(table, pending, frame), (folders, [])
+            edits.append((_edit_layout(table), frame))
         written = self._write_all([*append.items(), *edits, *replace.items()])
 
-        tables, overdue = dict(self._tables), []
-        for table in (*append, *merge, *replace):
-            folders, pending = ([], []) if table in replace else self._folders(table)
+        tables = dict(self._tables)
+        for table, (folders, pending) in entries.items():
             (pending if table in merge else folders).append(written[table.name])
             tables[table.name] = self._entry(table, folders, pending)
-            if len(pending) > MAX_PENDING_EDITS:
-                overdue.append(table)
         self._publish(tables, {**self.state, **(state or {})})
-        if overdue:
-            self.compact(*overdue)
 
     def compact(self, *tables: Table, buckets: int | None = None) -> None:
         """Rewrite tables that many commits have fragmented; their contents stay the same.
@@ -179,9 +181,10 @@ class Store(CaseTables):
         paths = [folder if ":" in folder else f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
-    def _latest_edits(self, table: Table, folders: list[str]) -> DataFrame:
+    def _latest_edits(self, table: Table, folders: list[str], *newer: DataFrame) -> DataFrame:
         layout = _edit_layout(table)
         commits = [self._scan(layout, [folder]) for folder in folders]
+        commits += [conform(edits, layout) for edits in newer]
         if len(commits) == 1:
             return commits[0]
         numbered = (edits.withColumn("turn", F.lit(turn)) for turn, edits in enumerate(commits))

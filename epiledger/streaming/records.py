@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from epiledger.functions.evaluation import computed_once
 from epiledger.functions.weeks import STUDY_YEARS, monday_of, within_years
 from epiledger.operators.cases import RESIDENCE, residences
 from epiledger.operators.duplicates import best_records, group_key
@@ -68,8 +69,9 @@ def count_weekly_cases(
     them before the shuffle, so one is kept per key instead, beside one per week: a key is new as
     long as the first batch that brought it is also the latest.
     """
+    read = records.select(group_key(), typed("dt_sin_pri"), typed("id_mn_resi").alias(RESIDENCE))
     located = (
-        records.select(group_key(), typed("dt_sin_pri"), typed("id_mn_resi").alias(RESIDENCE))
+        computed_once(read, "dt_sin_pri", RESIDENCE)
         .where(within_years(F.col("dt_sin_pri"), years))
         .join(broadcast_if_small(residences(store)), RESIDENCE)
         .join(broadcast_if_small(store.states), "id_uf")

@@ -48,9 +48,18 @@ def test_the_latest_edit_wins_before_and_after_compaction(spark, store, monkeypa
     expected = {0: "stored", 1: "edited", 3: None, 4: None, 5: "edited"}
     assert sorted(store.read(LEFT).collect()) == list(expected.items())
 
+    def folders():
+        return sorted({Path(file).parent.name for file in store.read(LEFT).inputFiles()})
+
+    base = folders()[0]
+    expected[0] = "last"
     store.commit(merge={LEFT: notes(spark, "last", 1)})
-    assert sorted(store.read(LEFT).collect()) == list((expected | {0: "last"}).items())
-    assert len({Path(file).parent for file in store.read(LEFT).inputFiles()}) == 1
+    assert sorted(store.read(LEFT).collect()) == list(expected.items())
+    assert len(folders()) == 2 and base in folders()
+
+    store.compact(LEFT)
+    assert sorted(store.read(LEFT).collect()) == list(expected.items())
+    assert len(folders()) == 1
 
 
 def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(spark, store):

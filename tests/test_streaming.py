@@ -46,6 +46,7 @@ def run_stream(spark, awkward_rows, awkward_store, tmp_path, monkeypatch):
             job(*streams, awkward_store).awaitTermination()
 
         monkeypatch.setattr(Store, "commit", commit_then_die)
+        monkeypatch.setattr("epiledger.sources.store.MAX_PENDING_EDITS", 2)
         deliver(0)
         catch_up()
         deliver(1)
