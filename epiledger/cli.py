@@ -53,7 +53,8 @@ STREAMS = {
 LOCATIONS = {
     "store": "location of the store",
     "tables": "a store, or a folder of Parquet tables",
-    "export": "a CSV file, folder or glob, or a Parquet table whose name ends in .parquet",
+    "export": "a CSV file, folder or glob, or an all-text Parquet table with a row_idx",
+    "csv": "a CSV file, folder or glob",
     "feed": "a Parquet table",
     "output": "a new folder for the results",
 }
@@ -75,9 +76,17 @@ def _store(spark: SparkSession, args: Namespace) -> Store:
     return store
 
 
+def _is_parquet(args: Namespace) -> bool:
+    return args.parquet or args.export.rstrip("/").endswith(".parquet")
+
+
+def _feed(spark: SparkSession, args: Namespace, table: schema.Table) -> DataFrame:
+    return read_input(spark, args.feed, table, required=table.columns)
+
+
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.export.endswith(".parquet"):
-        return conform(spark.read.parquet(args.export), schema.RAW_EXPORT)
+    if _is_parquet(args):
+        return read_input(spark, args.export, schema.RAW_EXPORT, schema.REQUIRED_FIELDS)
     lines = csv_export.read_records(csv_export.read_lines(spark, args.export), any_case=True)
     return materialize(conform(lines.where(F.col("status") == csv_export.OK), schema.RAW_EXPORT))
 
@@ -99,7 +108,7 @@ def load_export(spark: SparkSession, args: Namespace) -> None:
     """Repair, deduplicate, validate and store an export, or resume its load."""
     store, name = _store(spark, args), args.name or args.export
     options = load.Options(args.skip_stored, args.block_rows)
-    if args.export.endswith(".parquet"):
+    if _is_parquet(args):
         progress = load.load_export(_export(spark, args), store, name, options)
     else:
         progress = load.load_csv(args.export, store, name, options)
@@ -122,14 +131,14 @@ def check_keys(spark: SparkSession, args: Namespace) -> None:
 
 def insert(spark: SparkSession, args: Namespace) -> None:
     """Insert submitted notifications, skipping duplicates and rejecting invalid ones."""
-    feed = conform(spark.read.parquet(args.feed), schema.SUBMISSIONS)
+    feed = _feed(spark, args, schema.SUBMISSIONS)
     verdicts = maintenance.insert_submissions(feed, _store(spark, args))
     _show(verdicts.groupBy("status", "reason").count())
 
 
 def change(spark: SparkSession, args: Namespace) -> None:
     """Apply corrections and deletions to stored cases."""
-    feed = conform(spark.read.parquet(args.feed), schema.CASE_CHANGES)
+    feed = _feed(spark, args, schema.CASE_CHANGES)
     _show(maintenance.apply_changes(feed, _store(spark, args)).groupBy("verdict").count())
 
 
@@ -158,7 +167,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def convert(spark: SparkSession, args: Namespace) -> None:
     """Turn CSV exports into one all-text Parquet table, setting bad lines aside."""
-    lines = csv_export.read_lines(spark, args.export)
+    lines = csv_export.read_lines(spark, args.csv)
     _count(exports.convert_csv(lines, args.output, any_case=True))
 
 
@@ -259,6 +268,8 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for location in locations:
             subparser.add_argument(location, help=LOCATIONS[location])
+        if "export" in locations:
+            subparser.add_argument("--parquet", action="store_true", help="implied by .parquet")
         return subparser.add_argument
 
     option = command("reset", reset, "store")
@@ -284,7 +295,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("refresh-kpis", refresh_kpis, "store")
     option = command("compact", compact, "store")
     option("--buckets", type=int, help="bucket the cases, so that reports join them unshuffled")
-    command("convert", convert, "export", "output")
+    command("convert", convert, "csv", "output")
     command("validate", validate, "export", "output")
     command("deduplicate", deduplicate, "export", "output")
     command("duplicates", duplicates, "export", "output")

@@ -1,7 +1,7 @@
 """Reading the normalised tables, wherever they are kept."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +93,15 @@ def conform(frame: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def read_input(spark: SparkSession, path: str, table: Table, required: Iterable[str]) -> DataFrame:
+    """Someone else's Parquet table in this layout; only columns not ``required`` may be absent."""
+    rows = spark.read.parquet(path)
+    rows = rows.toDF(*(name.lower() for name in rows.columns))
+    if absent := sorted({*table.key, *required} - set(rows.columns)):
+        raise ValueError(f"{path} lacks the columns {absent}.")
+    return conform(rows, table)
+
+
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the table's columns."""
     return conform(spark.range(1).where(F.lit(False)).drop("id"), table)

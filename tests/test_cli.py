@@ -2,9 +2,10 @@
 
 import pytest
 
-from epiledger import cli
+from epiledger import cli, schema
 from epiledger.plans import load
 from epiledger.sources.store import Store
+from tests import one_by_one
 
 EXPORT = """\
 ID_AGRAVO,DT_SIN_PRI,DT_NOTIFIC,NU_ANO,NU_IDADE_N,CS_SEXO,CS_GESTANT,CS_RACA,SG_UF_NOT,SG_UF,\
@@ -55,3 +56,29 @@ def test_a_missing_store_is_explained(run, tmp_path):
 def test_forecast_options_reach_the_job(spark, run, awkward_folder, tmp_path):
     run("forecast", awkward_folder, tmp_path, "--horizon", 4, "--flexibility", 0.5)
     assert spark.read.parquet(str(tmp_path / "future")).count() == 4
+
+
+def test_the_steps_of_a_load_chain_through_parquet(run, tmp_path):
+    (tmp_path / "export.csv").write_text(EXPORT)
+    converted = run("convert", tmp_path / "export.csv", tmp_path / "text")
+    assert converted.split() == ["records:4", "quarantine:1"]
+    records = (tmp_path / "text" / "destination=records", "--parquet")
+    assert run("validate", *records, tmp_path / "valid").split() == ["accepted:3", "quarantine:1"]
+    assert run("deduplicate", *records, tmp_path / "kept").split() == ["kept:3"]
+
+
+def test_a_parquet_export_without_its_required_columns_is_refused(run, awkward, tmp_path):
+    with pytest.raises(ValueError, match="row_idx"):
+        run("validate", awkward.path(schema.PATIENTS), tmp_path / "out")
+
+
+def test_changes_show_in_the_diff_and_survive_compaction(run, awkward, awkward_rows, tmp_path):
+    store = tmp_path / "store"
+    run("copy", awkward.folder, store)
+    run("change", awkward.path(schema.CASE_CHANGES), store)
+    run("compact", store, "--buckets", 2)
+    shown = run("diff", store, tmp_path / "diff", "--table", "tb_notificacao", "--since", 1)
+
+    remaining = one_by_one.change_all(awkward_rows)[0][schema.NOTIFICATIONS]
+    assert f"|D|{len(awkward_rows[schema.NOTIFICATIONS]) - len(remaining)}|" in shown
+    assert "|U|" not in shown and "|I|" not in shown

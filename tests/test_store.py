@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -127,3 +128,11 @@ def test_a_scratch_scope_removes_its_own_tables_only(spark):
         inside = file_of(scratch.materialize(spark.range(1)))
         assert inside.exists()
     assert outside.exists() and not inside.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.work_path(cluster, "table")
