@@ -28,7 +28,7 @@ from epiledger.sources import csv_export, seeds
 from epiledger.sources.outputs import Report, write_table
 from epiledger.sources.scratch import materialize, work_path
 from epiledger.sources.store import Store, open_tables
-from epiledger.sources.tables import TableFolder, conform
+from epiledger.sources.tables import TableFolder, conform, read_input
 from epiledger.streaming import cases, records
 from epiledger.streaming.sink import read_arrivals
 
