@@ -12,6 +12,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_key() -> Column:
+    """Sixteen bytes that all copies of a text share, so that work on it is done once."""
+    return F.unhex(F.md5(text_or_empty()))
+
+
 def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
     """Only ``doc_id``, a ``text`` that is never null, and the expressions ``more``."""
     return docs.select(

@@ -57,6 +57,28 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit keys in order, and each key's index among them.
+
+    Sorting numbers is several times quicker than sorting indexes by them, so each key's position
+    rides in the low bits of the sort. The rare keys that this leaves out of order are put right.
+    """
+    position_bits = len(keys).bit_length()
+    excess = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    tagged = (keys >> excess << position_bits) | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & ((1 << position_bits) - 1)).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    index = np.empty(len(keys), np.int64)
+    index[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], index
+
+
 def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts in order, in at least one slice of about ``size`` bytes. No text is cut."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
