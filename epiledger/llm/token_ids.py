@@ -58,6 +58,9 @@ class Encoder:
         for portion in slices(texts, _SHARED_BYTES):
             cut = [self._cut_into_words(part) for part in slices(portion)]
             coded = pa.chunked_array([words for words, _ in cut]).dictionary_encode()
+            if not len(coded):
+                yield self._encode_whole(portion)
+                continue
             coded = coded.combine_chunks()
             ids_by_word, done = self._encode_words(coded.dictionary), 0
             for words, first_words in cut:
