@@ -4,7 +4,8 @@ Texts and templates are normalised alike: ASCII letters and digits in lower case
 and British spellings of "licence" equal the American ones. A licence may be any stretch of a
 document. Stretches are sought only where bigrams of some template lie close together, and two size
 bounds spare most comparisons: a coefficient of ``t`` with a template of ``n`` bigrams needs at
-least ``n * t / (2 - t)`` shared ones, in a stretch of at most ``n * (2 - t) / t``.
+least ``n * t / (2 - t)`` shared ones, in a stretch of at most ``n * (2 - t) / t``. Wording that most
+licences share, such as "released under the", doesn't make a match on its own.
 """
 
 from collections.abc import Iterator, Sequence
@@ -63,6 +64,10 @@ class TemplateIndex:
         self._sizes = self._holds.sum(axis=0)
         self._least_shared = np.maximum(np.ceil(self._sizes * self._ratio), 1)
 
+        names = np.array(self._licenses, str)
+        users = np.array([len(set(names[holders])) for holders in self._holds])
+        self._is_telling = users <= max(len(set(names)) / 2, 1)
+
     def _bigrams(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         words = Words.of(texts, LETTERS_AND_DIGITS)
         for variant, usual in self._same_word:
@@ -98,12 +103,14 @@ class TemplateIndex:
     def _matches(self, bigrams: np.ndarray, hits: np.ndarray) -> Iterator[_Match]:
         entries = np.searchsorted(self._known, bigrams[hits])
         on_offer = self._holds[np.unique(entries)].sum(axis=0)
+        telling = hits[self._is_telling[entries]]
         for template in np.flatnonzero(on_offer >= self._least_shared):
             own = hits[self._holds[entries, template]]
             wanted = set(bigrams[own].tolist())
             for first in own[np.diff(own, prepend=-2) > 1].tolist():
                 match = self._best_from(template, wanted, bigrams[: own[-1] + 1], first)
-                if match.dice >= self._threshold:
+                before, through = np.searchsorted(telling, [first, match.last + 1])
+                if match.dice >= self._threshold and through > before:
                     yield match
 
     def _best_from(self, template: int, wanted: set[int], bigrams: np.ndarray, first: int) -> _Match:
