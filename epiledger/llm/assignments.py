@@ -60,7 +60,7 @@ class Assignment(NamedTuple):
 def read_assignments(text: str) -> Iterator[Assignment]:
     """Every assignment whose value is made of literals and of constants assigned before it."""
     known: dict[str, Constant] = {}
-    bare_until = 0
+    bare_until = query_at = 0
     for operator in _OPERATOR.finditer(text):
         if operator[0] == ">":
             if element := _ELEMENT.match(text, operator.end()):
@@ -68,12 +68,13 @@ def read_assignments(text: str) -> Iterator[Assignment]:
                 yield Assignment(element[2], _expand(text, start, start + len(value), known), False)
         elif operator[0] in ("=", ":", ":=", "=>") and (name := _target(text, operator.start())):
             # Inside an unquoted value only a query string starts another assignment.
-            if operator.start() < bare_until and text[operator.start() - len(name) - 1] != "?":
+            is_nested = operator.start() < bare_until
+            if is_nested and operator.start() - len(name) != query_at:
                 continue
             terms = list(_terms(text, operator.end()))
             parts = [part for term in terms if (part := _evaluate(text, term, known))]
-            if terms and terms[-1]["bare"]:
-                bare_until = terms[-1].end()
+            if terms and terms[-1]["bare"] and not is_nested:
+                bare_until, query_at = terms[-1].end(), text.find("?", *terms[-1].span()) + 1
             if not parts:
                 known.pop(name, None)
                 continue
