@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiledger.operators import kmeans
@@ -96,6 +96,14 @@ def sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("k", "cluster").agg(F.count("*").alias("cluster_size"))
 
 
+def fitted_size(clusterings: Sequence[Clustering]) -> Column:
+    """For rows of ``Profiles.members``, the size of their cluster as the fit counted it."""
+    size = F.lit(None)
+    for found in clusterings:
+        size = F.when(F.col("k") == found.k, F.get(F.lit(list(found.sizes)), "cluster")).otherwise(size)
+    return size.cast("bigint").alias("cluster_size")
+
+
 def mean_profiles(members: DataFrame) -> DataFrame:
     """Each cluster's size and its mean of every feature, in the feature's own units."""
     means = (

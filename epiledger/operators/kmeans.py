@@ -1,186 +1,221 @@
 """K-means for many numbers of clusters and many random starts, sharing each pass over the points.
 
 Choosing k takes ninety fits, and running them one after another means thousands of Spark jobs.
-Here every start is first developed in a task of its own on a bounded set of seed points. Lloyd
-iterations over all points then move all unfinished starts at once, one aggregate per iteration,
-until their centres stand still (Bradley and Fayyad, "Refining Initial Points for K-Means", 1998).
+Here one pass over all points serves every start: first to draw its next centre by greedy k-means++
+(Arthur and Vassilvitskii, 2007), then to move its centres by a Lloyd iteration. Tasks hold blocks of
+points and return only sums per cluster.
 
-Points are rows of a bigint ``id`` and a ``point`` array.
+Points are rows of a bigint ``id`` and a ``point`` array. The many short passes run on cached numpy
+blocks, as planning a query for each would take longer than the pass itself.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import islice
+from typing import NamedTuple, TypeVar
 
 import numpy as np
-import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from epiledger.operators.points import as_matrix, squared_distances, sums_by_label
+from epiledger.operators.points import hashed_uniforms, squared_distances, sums_by_label
 
+# Centres by k and number of the start.
 Centres = dict[tuple[int, int], np.ndarray]
+Key = TypeVar("Key")
 
-_TALLY = pa.schema(
-    {
-        "k": pa.int32(),
-        "start": pa.int32(),
-        "cluster": pa.int32(),
-        "size": pa.int64(),
-        "first_id": pa.int64(),
-        "inertia": pa.float64(),
-        "total": pa.list_(pa.float64()),
-        "reach": pa.float64(),
-        "farthest": pa.list_(pa.float64()),
-    }
-)
+BLOCK_POINTS = 16_384
+
+# Each new centre is the best of this many drawn points.
+_DRAWS = 4
+# Up to this many tasks report straight to the application; more are merged in between.
+_MERGED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class Search:
-    """How hard to look. ``seed_points`` bounds only the initialisation, not what is clustered."""
+    """How hard to look.
+
+    A start ends when an iteration lowers its inertia by less than the share ``tolerance``. The
+    best start of each k then goes on until its centres stand still.
+    """
 
     starts: int = 10
     seed: int = 42
-    seed_points: int = 20_000
+    tolerance: float = 1e-4
     max_iterations: int = 300
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centres, largest cluster first, and the points' sum of squared distances to them."""
+    """Centres and sizes, largest cluster first, and the sum of squared distances to the centres."""
 
     centres: np.ndarray
     inertia: float
+    sizes: tuple[int, ...] = ()
 
     @property
     def k(self) -> int:
         return len(self.centres)
 
 
-def _spread_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++: of a few points drawn far from the centres so far, take the best."""
-    centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-    nearest = squared_distances(points, centres)[:, 0]
-    while len(centres) < k:
-        odds = weights * nearest
-        drawn = points[random.choice(len(points), 2 + int(np.log(k)), p=odds / odds.sum())]
-        options = np.minimum(squared_distances(points, drawn), nearest[:, None])
-        best = np.argmin(weights @ options)
-        centres, nearest = np.vstack([centres, drawn[best]]), options[:, best]
-    return centres
-
-
-def _develop_start(search: Search, seeds: pa.Table) -> pa.Table:
-    """One start's centres on the distinct seed points; no row if there are k or fewer of them."""
-    k, start = seeds["k"][0].as_py(), seeds["start"][0].as_py()
-    seeds = seeds.sort_by("id")
-    points, weights = as_matrix(seeds["point"]), seeds["copies"].to_numpy().astype(float)
-    if len(points) <= k:
-        return pa.table({})
-    centres = _spread_centres(points, weights, k, np.random.default_rng([search.seed, k, start]))
-    weighted = np.asfortranarray(points * weights[:, None])
-    for _ in range(search.max_iterations):
-        labels = ((centres**2).sum(axis=1) - points @ (2 * centres.T)).argmin(axis=1)
-        sizes = np.bincount(labels, weights, k)[:, None]
-        sums = sums_by_label(weighted, labels, k)
-        previous, centres = centres, np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(previous, centres):
-            break
-    return seeds.select(["k", "start"])[:1].append_column("centres", pa.array([centres.tolist()]))
-
-
-def _initial_centres(points: DataFrame, ks: Sequence[int], search: Search) -> Centres:
-    seeds = (
-        points.groupBy("point")
-        .agg(F.count("*").alias("copies"), F.min("id").alias("id"))
-        .orderBy(F.xxhash64("id", F.lit(search.seed)), "id")
-        .limit(max(search.seed_points, max(ks) + 1))
-    )
-    starts = (
-        seeds.withColumn("k", F.explode(F.lit(list(ks))))
-        .withColumn("start", F.explode(F.lit(list(range(search.starts)))))
-        .repartition(points.sparkSession.sparkContext.defaultParallelism, "k", "start")
-        .groupBy("k", "start")
-        .applyInArrow(
-            lambda rows: _develop_start(search, rows),
-            "k int, start int, centres array<array<double>>",
-        )
-    )
-    return {(k, start): np.array(centres) for k, start, centres in starts.collect()}
-
-
-def _tally_batches(centres: Centres, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, points = batch["id"].to_numpy(), as_matrix(batch["point"])
-        tallies = []
-        for (k, start), candidates in centres.items():
-            distances = squared_distances(points, candidates)
-            labels, nearest = distances.argmin(axis=1), distances.min(axis=1)
-            for cluster in np.unique(labels):
-                own = labels == cluster
-                members, gaps = points[own], nearest[own]
-                figures = (k, start, cluster, len(members), ids[own].min(), gaps.sum())
-                tallies.append((*figures, members.sum(axis=0), gaps.max(), members[gaps.argmax()]))
-        yield pa.record_batch(list(map(list, zip(*tallies))), schema=_TALLY)
-
-
-def _tally(points: DataFrame, centres: Centres) -> dict[tuple[int, int], list[Row]]:
-    """Assign all points under every start; one summary row per non-empty cluster comes back."""
-    width = next(iter(centres.values())).shape[1]
-    clusters = (
-        points.select("id", "point")
-        .mapInArrow(partial(_tally_batches, centres), from_arrow_schema(_TALLY))
-        .groupBy("k", "start", "cluster")
-        .agg(
-            F.array(*(F.expr(f"sum(total[{i}]) / sum(size)") for i in range(width))).alias("mean"),
-            F.sum("size").alias("size"),
-            F.min("first_id").alias("first_id"),
-            F.sum("inertia").alias("inertia"),
-            F.max(F.struct("reach", "farthest")).alias("outlier"),
+class _Block(NamedTuple):
+    ids: np.ndarray
+    points: np.ndarray
+
+
+class _Options(NamedTuple):
+    """For each candidate centre, the inertia that it would leave and the points drawn to follow it.
+
+    Points race with exponential waiting times, at rates of their squared distances to the centres.
+    The winner is a draw in proportion to that distance, and merging blocks is a minimum.
+    """
+
+    inertia: np.ndarray
+    waits: np.ndarray
+    drawn: np.ndarray
+
+    @classmethod
+    def of(cls, block: _Block, seed: tuple, centres: np.ndarray, candidates: np.ndarray):
+        nearest = squared_distances(block.points, centres).min(axis=1, initial=np.inf)
+        rates = np.minimum(squared_distances(block.points, candidates).T, nearest)
+        return cls.race(block, seed, rates)
+
+    @classmethod
+    def race(cls, block: _Block, seed: tuple, rates: np.ndarray):
+        with np.errstate(divide="ignore"):
+            waits = -np.log(hashed_uniforms(block.ids, seed, _DRAWS)) / rates[:, None]
+        return cls(rates.sum(axis=1), waits.min(axis=2), block.points[waits.argmin(axis=2)])
+
+    def merge(self, other: "_Options") -> "_Options":
+        drawn = np.where((other.waits < self.waits)[..., None], other.drawn, self.drawn)
+        return _Options(self.inertia + other.inertia, np.minimum(self.waits, other.waits), drawn)
+
+
+class _Tally(NamedTuple):
+    """What each centre attracts, and the point that lies farthest from its centre."""
+
+    sizes: np.ndarray
+    totals: np.ndarray
+    first_ids: np.ndarray
+    inertia: float
+    farthest: tuple[float, ...]
+
+    @classmethod
+    def of(cls, block: _Block, centres: np.ndarray):
+        k, distances = len(centres), squared_distances(block.points, centres)
+        labels, nearest = distances.argmin(axis=1), distances.min(axis=1)
+        first_ids = np.full(k, np.iinfo(np.int64).max)
+        np.minimum.at(first_ids, labels, block.ids)
+        farthest = float(nearest.max()), *block.points[nearest.argmax()].tolist()
+        sizes, totals = np.bincount(labels, minlength=k), sums_by_label(block.points, labels, k)
+        return cls(sizes, totals, first_ids, float(nearest.sum()), farthest)
+
+    def merge(self, other: "_Tally") -> "_Tally":
+        return _Tally(
+            self.sizes + other.sizes,
+            self.totals + other.totals,
+            np.minimum(self.first_ids, other.first_ids),
+            self.inertia + other.inertia,
+            max(self.farthest, other.farthest),
         )
-    )
-    rows = sorted(clusters.collect())
-    return {start: list(found) for start, found in groupby(rows, lambda row: (row.k, row.start))}
+
+    def next_centres(self) -> np.ndarray:
+        """The clusters' means. A cluster that emptied starts again at the farthest point."""
+        means = np.tile(self.farthest[1:], (len(self.sizes), 1))
+        return np.divide(self.totals, self.sizes[:, None], out=means, where=self.sizes[:, None] > 0)
+
+
+def _as_blocks(rows: Iterator[Row]) -> Iterable[_Block]:
+    while some := list(islice(rows, BLOCK_POINTS)):
+        ids, points = zip(*some)
+        yield _Block(np.array(ids, np.int64), np.array(points, float, order="F"))
+
+
+def _blocks(points: DataFrame) -> RDD:
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, 2)
+    dealt = points.select("id", "point").repartition(tasks, "id").sortWithinPartitions("id")
+    return dealt.rdd.mapPartitions(_as_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _one_pass(blocks: RDD, summaries: dict[Key, Callable[[_Block], tuple]]) -> dict:
+    """Each of the summaries, merged over all blocks."""
+    by_block = blocks.map(lambda block: {key: of(block) for key, of in summaries.items()})
+
+    def merge(left: dict, right: dict) -> dict:
+        return {key: left[key].merge(right[key]) for key in left} if left and right else left or right
+
+    if blocks.getNumPartitions() > _MERGED_AT_ONCE:
+        return by_block.treeAggregate({}, merge, merge)
+    return by_block.fold({}, merge)
+
+
+def _initial_centres(blocks: RDD, ks: Sequence[int], search: Search) -> Centres:
+    """One pass per centre. A start's first k centres serve for k, if points remain beside them."""
+
+    def any_point(block: _Block, start: int) -> _Options:
+        return _Options.race(block, (search.seed, start, 0), np.ones((1, len(block.ids))))
+
+    first = _one_pass(blocks, {n: partial(any_point, start=n) for n in range(search.starts)})
+    growing = {start: (own.drawn[0, :0], own.drawn[0, :1]) for start, own in first.items()}
+    initial = {}
+    for k in range(1, max(ks) + 1):
+        summaries = {
+            start: partial(_Options.of, seed=(search.seed, start, k), centres=own, candidates=new)
+            for start, (own, new) in growing.items()
+        }
+        for start, options in _one_pass(blocks, summaries).items() if growing else ():
+            (centres, candidates), best = growing.pop(start), _first_lowest(options.inertia)
+            if options.inertia[best] > 0:
+                growing[start] = np.vstack([centres, candidates[best]]), options.drawn[best]
+                initial[k, start] = growing[start][0]
+    return {(k, start): centres for (k, start), centres in initial.items() if k in ks}
+
+
+def _first_lowest(inertias: Sequence[float]) -> int:
+    """Sums differ in their last bits with the partitioning, so near ties go to the first."""
+    return int(np.argmax(np.asarray(inertias) <= min(inertias) * (1 + 1e-9)))
 
 
-def _next_centres(k: int, clusters: list[Row]) -> np.ndarray:
-    """The clusters' means; the points farthest from their centres replace clusters that emptied."""
-    outliers = sorted((cluster.outlier for cluster in clusters), reverse=True)
-    spare = [outliers[place % len(outliers)].farthest for place in range(k - len(clusters))]
-    return np.array([cluster.mean for cluster in clusters] + spare)
+def _iterate(
+    blocks: RDD, moving: Centres, tolerance: float, iterations: int
+) -> dict[tuple[int, int], Clustering]:
+    """Lloyd iterations on all starts together, each until it has settled."""
+    results = {}
+    while moving and (iterations := iterations - 1) >= 0:
+        summaries = {key: partial(_Tally.of, centres=centres) for key, centres in moving.items()}
+        current, moving = moving, {}
+        for key, tally in _one_pass(blocks, summaries).items():
+            before = results[key].inertia if key in results else np.inf
+            if tally.sizes.all():
+                order = np.lexsort([tally.first_ids, -tally.sizes])
+                sizes = tuple(tally.sizes[order].tolist())
+                results[key] = Clustering(current[key][order], tally.inertia, sizes)
+            if not tally.sizes.all() or tally.inertia < before * (1 - tolerance):
+                moving[key] = tally.next_centres()
+    return results
 
 
 def fit(points: DataFrame, ks: Sequence[int], search: Search = Search()) -> list[Clustering]:
     """The best of the starts for each of ``ks`` that is below the number of distinct points.
 
-    ``points`` is read once per iteration. A start depends only on the seed, k and its number, so
-    the result for one k is the same whichever others are asked for.
+    A start depends only on the points, the seed and its number, so the result for one k is the same
+    under any partitioning and whichever others are asked for.
     """
-    moving = _initial_centres(points, ks, search)
-    results: dict[tuple[int, int], Clustering] = {}
-    for _ in range(search.max_iterations):
-        if not moving:
-            break
-        for (k, start), clusters in _tally(points, moving).items():
-            centres, moved = moving.pop((k, start)), _next_centres(k, clusters)
-            if len(clusters) == k:
-                by_size = sorted(clusters, key=lambda cluster: (-cluster.size, cluster.first_id))
-                inertia = sum(cluster.inertia for cluster in clusters)
-                results[k, start] = Clustering(centres[[row.cluster for row in by_size]], inertia)
-            if not np.allclose(moved, centres, rtol=0, atol=1e-9):
-                moving[k, start] = moved
-
-    best: dict[int, Clustering] = {}
-    for (k, _), result in sorted(results.items()):
-        # Sums differ in their last bits from run to run, so a later start must be clearly better.
-        if k not in best or result.inertia < best[k].inertia * (1 - 1e-9):
-            best[k] = result
-    return list(best.values())
+    blocks = _blocks(points)
+    try:
+        initial = _initial_centres(blocks, ks, search)
+        ended = _iterate(blocks, initial, search.tolerance, search.max_iterations)
+        best = {}
+        for k in sorted({k for k, _ in ended}):
+            starts = sorted(key for key in ended if key[0] == k)
+            winner = starts[_first_lowest([ended[key].inertia for key in starts])]
+            best[winner] = ended[winner].centres
+        return list(_iterate(blocks, best, 1e-12, search.max_iterations).values())
+    finally:
+        blocks.unpersist()
 
 
 def with_assignments(points: DataFrame, clusterings: Sequence[Clustering]) -> DataFrame:

@@ -50,9 +50,9 @@ def cluster_count_selection(spark: SparkSession, folder: str) -> DataFrame:
 def clusters_for_chosen_k(spark: SparkSession, folder: str) -> DataFrame:
     """Every municipality's cluster for each selectable number of clusters."""
     profiles = Profiles.of(TableFolder(spark, folder))
-    members = profiles.members(*kmeans.fit(profiles.points, SELECTABLE_KS))
-    return members.join(clusters.sizes(members), ["k", "cluster"]).select(
-        "k", "id_municipio", "cluster", "cluster_size", "centre_distance"
+    clusterings = kmeans.fit(profiles.points, SELECTABLE_KS)
+    return profiles.members(*clusterings).select(
+        "k", "id_municipio", "cluster", clusters.fitted_size(clusterings), "centre_distance"
     )
 
 

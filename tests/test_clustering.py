@@ -64,16 +64,27 @@ def test_the_best_start_matches_an_exhaustive_search(spark):
         assert found.inertia == pytest.approx(min(inertia(points, np.array(s)) for s in splits))
 
 
-def test_points_beyond_the_seed_points_count_in_full(spark):
+def test_three_outliers_among_many_points_get_their_own_cluster(spark):
     random = np.random.default_rng(4)
-    truth = np.repeat([0, 1, 2], [1500, 1000, 500])
-    points = np.array([[0, 0], [12, 0], [0, 12]])[truth] + random.normal(size=(3000, 2))
-    frame = points_frame(spark, points).repartition(5)
-    (found,) = kmeans.fit(frame, [3], kmeans.Search(seed_points=40))
+    truth = np.repeat([0, 1, 2, 3], [30_000, 20_000, 10_000, 3])
+    centres = np.array([[0, 0], [14, 0], [0, 14], [1500, 1500]])
+    points = centres[truth] + random.normal(size=(len(truth), 2))
+    frame = points_frame(spark, points)
+    (found,) = kmeans.fit(frame, [4])
+    assert found.sizes == (30_000, 20_000, 10_000, 3)
     assert (labels_of(frame, found) == truth).all()
     assert found.inertia == pytest.approx(inertia(points, truth))
 
 
+def test_no_task_holds_all_points_and_the_blocks_do_not_affect_the_result(spark, monkeypatch):
+    frame = points_frame(spark, np.random.default_rng(6).normal(size=(300, 3))).coalesce(1)
+    blocks = kmeans._blocks(frame).unpersist()
+    assert max(blocks.map(lambda block: len(block.ids)).glom().map(sum).collect()) < 200
+    (usual,) = kmeans.fit(frame, [5])
+    monkeypatch.setattr(kmeans, "BLOCK_POINTS", 7)
+    assert kmeans.fit(frame.repartition(3), [2, 5])[1].centres == pytest.approx(usual.centres)
+
+
 def test_a_cluster_that_empties_is_started_again(spark, monkeypatch):
     stranded = {(3, 0): np.array([[0.0], [15.0], [1000.0]])}
     monkeypatch.setattr(kmeans, "_initial_centres", lambda *_: stranded)
