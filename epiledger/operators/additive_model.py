@@ -19,6 +19,10 @@ BEND_RANGE = 0.8
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-5
 
+_Z = NormalDist().inv_cdf((1 + COVERAGE) / 2)
+# The largest share of the noise that may follow the level, so that quiet weeks keep some.
+_MOST_PROPORTIONAL = 0.8
+
 
 def _season_terms(days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sines and cosines of the year, and prior variances that favour the smooth ones."""
@@ -71,11 +75,58 @@ def solve(
     return weights
 
 
+def _noise(residuals: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The deviation of the noise at each ``level``, whose first entries go with the residuals.
+
+    It has a constant part and one in proportion to the level, since outbreaks differ more in size
+    than quiet weeks do. Their tails are heavy, so the scale is the larger of the two that the
+    standardised residuals' mean square and their quantile suggest.
+    """
+    sizes, past = np.abs(residuals), level[: len(residuals)]
+    if not sizes.any():
+        return np.zeros(len(level))
+    slope = np.clip(_straight_line(past, sizes)[1], 0, _MOST_PROPORTIONAL * sizes.mean() / past.mean())
+    shape = sizes.mean() + slope * (level - past.mean())
+    standard = sizes / shape[: len(sizes)]
+    tail = np.quantile(standard, COVERAGE, method="higher") / _Z
+    return shape * max(np.sqrt(np.mean(standard**2)), tail)
+
+
+def _weeks_per_observation(errors: np.ndarray) -> float:
+    """The integrated autocorrelation time: lags count for as long as they correlate positively."""
+    products = np.correlate(errors, errors, "full")[len(errors) :]
+    return 1 + 2 * products[np.minimum.accumulate(products) > 0].sum() / (errors @ errors or 1.0)
+
+
+def _season_size_variance(days: np.ndarray, counts: np.ndarray) -> float:
+    """How much the mean of the last twelve months has changed from one year to the next."""
+    years_back = ((days[-1] - days) // YEAR_DAYS).astype(int)
+    weeks = np.bincount(years_back)[:-1]
+    means = np.bincount(years_back, counts)[:-1][weeks > 0] / weeks[weeks > 0]
+    return float(np.mean(np.diff(means) ** 2)) if len(means) > 1 else 0.0
+
+
+def _estimation_variance(
+    terms: np.ndarray, prior: np.ndarray, residuals: np.ndarray, noise: np.ndarray
+) -> np.ndarray:
+    """The variance of the fitted curve at each row of ``terms``, from not knowing its weights.
+
+    ``prior`` has the weights' variances. Neighbouring weeks err alike, so together they count as
+    fewer independent observations.
+    """
+    design, noise = terms[: len(residuals)], noise[: len(residuals)]
+    variance = noise**2 * _weeks_per_observation(residuals / noise)
+    influence = np.linalg.pinv(design.T @ design + np.diag(variance.mean() / prior), hermitian=True)
+    spread = (design.T * variance) @ design + np.diag(variance.mean() ** 2 / prior)
+    return np.maximum(((terms @ (influence @ spread @ influence)) * terms).sum(axis=1), 0)
+
+
 def fit_and_predict(days: np.ndarray, counts: np.ndarray, flexibility: float) -> dict:
     """Fit to ``counts``, which belong to the first of the ascending ``days``; predict all days.
 
-    The interval holds the noise, widened where needed so that it covers its share of the history.
-    Past the history it also holds the effect of new bends as frequent and large as those fitted.
+    The interval holds noise that grows with the level, and the uncertainty of the fitted weights.
+    Past the history it also holds the effect of new bends as frequent and large as those fitted,
+    and a random walk in the size of the seasons, with steps like those between past years.
     """
     known = len(counts)
     scale = max(np.abs(counts).max(), 1.0)
@@ -84,7 +135,8 @@ def fit_and_predict(days: np.ndarray, counts: np.ndarray, flexibility: float) ->
     trend_terms = np.column_stack([np.ones_like(time), time, bends])
     season_terms, season_variance = _season_terms(days)
 
-    design = np.hstack([trend_terms, season_terms])[:known]
+    terms = np.hstack([trend_terms, season_terms])
+    design = terms[:known]
     # Counts vary by at least their mean, so a short history can't be taken for a noiseless one.
     counting_noise = max(counts.mean(), 1 / known) / scale**2
     # Fitting only what the straight line leaves keeps a constant or straight series exact.
@@ -95,15 +147,20 @@ def fit_and_predict(days: np.ndarray, counts: np.ndarray, flexibility: float) ->
     trend_weights, season_weights = np.split(weights, [trend_terms.shape[1]])
     trend, yearly = trend_terms @ trend_weights, season_terms @ season_weights
 
-    errors = np.abs(counts - (trend + yearly)[:known])
-    rmse = np.sqrt(np.mean(errors**2))
-    z = NormalDist().inv_cdf((1 + COVERAGE) / 2)
-    noise = max(z * rmse, np.quantile(errors, COVERAGE, method="higher")) + 1e-12 * scale
+    residuals = counts - (trend + yearly)[:known]
+    # A falling trend doesn't make outbreaks more predictable, so the level never drops below the
+    # usual one for the season.
+    level = np.maximum(np.maximum(trend, counts.mean()) + yearly, 1e-9)
+    noise = _noise(residuals, level) + 1e-12 * scale
+    prior = np.r_[np.inf, np.inf, np.full(bends.shape[1], 2 * flexibility**2), season_variance]
+    estimation_variance = _estimation_variance(terms, prior * scale**2, residuals, noise)
     bend_size = np.abs(trend_weights[2:]).sum() / max(bends.shape[1], 1)
     drift_variance = bends.shape[1] * 2 * bend_size**2 * np.maximum(time - 1, 0.0) ** 3 / 3
+    years_ahead = np.maximum(days - days[known - 1], 0) / YEAR_DAYS
+    drift_variance += years_ahead * _season_size_variance(days[:known], counts)
     return {
         "trend": trend,
         "yearly": yearly,
-        "margin": np.sqrt(noise**2 + z**2 * drift_variance),
-        "train_rmse": np.full(len(days), rmse),
+        "margin": _Z * np.sqrt(noise**2 + estimation_variance + drift_variance),
+        "train_rmse": np.full(len(days), np.sqrt(np.mean(residuals**2))),
     }
