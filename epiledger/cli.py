@@ -3,13 +3,16 @@
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger import schema
-from epiledger.operators import audit, integrity, states
+from epiledger.functions.weeks import STUDY_YEARS
+from epiledger.operators import amendments, audit, integrity, series, states
 from epiledger.plans import (
     clustering,
     dashboard,
@@ -32,10 +35,11 @@ from epiledger.sources.tables import TableFolder, conform, read_input
 from epiledger.streaming import cases, records
 from epiledger.streaming.sink import read_arrivals
 
+log = logging.getLogger(__name__)
+
 SHOWN_ROWS = 60
 
-FORECASTS = {
-    "country": forecasting.forecast_country,
+REGIONAL_FORECASTS = {
     "states": forecasting.forecast_top_states,
     "municipalities": forecasting.forecast_municipalities,
 }
@@ -84,11 +88,39 @@ def _feed(spark: SparkSession, args: Namespace, table: schema.Table) -> DataFram
     return read_input(spark, args.feed, table, required=table.columns)
 
 
-def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+def _period(args: Namespace) -> series.Period:
+    first, last = args.years
+    return series.Period(range(first, last + 1), args.weeks)
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def _report_unreadable(counts: Mapping[str, int], place: str) -> None:
+    """Tell how many records couldn't be read, and fail if a whole file was among them."""
+    for status, count in counts.items():
+        print(f"{status}: {count}")
+    if counts:
+        log.warning("%d records couldn't be read; see %s", sum(counts.values()), place)
+    if csv_export.MISSING_COLUMN in counts:
+        raise SystemExit(f"Some files lack a required column; their records are in {place}.")
+
+
+@contextmanager
+def _export(spark: SparkSession, args: Namespace) -> Iterator[DataFrame]:
+    """The export's records for one job. Those that can't be read are written beside its output."""
     if _is_parquet(args):
-        return read_input(spark, args.export, schema.RAW_EXPORT, schema.REQUIRED_FIELDS)
-    lines = csv_export.read_records(csv_export.read_lines(spark, args.export), any_case=True)
-    return materialize(conform(lines.where(F.col("status") == csv_export.OK), schema.RAW_EXPORT))
+        yield read_input(spark, args.export, schema.RAW_EXPORT, schema.REQUIRED_FIELDS)
+        return
+    lines = csv_export.read_export(spark, args.export, args.one_per_line)
+    read = materialize(csv_export.read_records(lines, any_case=True))
+    unreadable, place = csv_export.unreadable(read), f"{args.output.rstrip('/')}-unreadable"
+    if counts := csv_export.count_by_status(unreadable):
+        write_table(unreadable, place)
+    yield conform(read.where(F.col("status") == csv_export.OK), schema.RAW_EXPORT)
+    _report_unreadable(counts, place)
 
 
 def reset(spark: SparkSession, args: Namespace) -> None:
@@ -96,7 +128,7 @@ def reset(spark: SparkSession, args: Namespace) -> None:
     lookups = seeds.default_lookups(spark)
     if args.lookups:
         lookups = {table: TableFolder(spark, args.lookups).read(table) for table in lookups}
-    _show(integrity.row_counts(stores.reset_store(spark, args.store, lookups)))
+    _show(integrity.row_counts(stores.reset_store(spark, args.store, lookups, args.buckets)))
 
 
 def copy(spark: SparkSession, args: Namespace) -> None:
@@ -107,13 +139,17 @@ def copy(spark: SparkSession, args: Namespace) -> None:
 def load_export(spark: SparkSession, args: Namespace) -> None:
     """Repair, deduplicate, validate and store an export, or resume its load."""
     store, name = _store(spark, args), args.name or args.export
-    options = load.Options(args.skip_stored, args.block_rows)
-    if _is_parquet(args):
-        progress = load.load_export(_export(spark, args), store, name, options)
-    else:
-        progress = load.load_csv(args.export, store, name, options)
+    options = load.Options(args.skip_stored, args.block_rows or None, args.strict_repair)
+    try:
+        if _is_parquet(args):
+            progress = load.load_parquet(args.export, store, name, options)
+        else:
+            progress = load.load_csv(args.export, store, name, options, args.one_per_line)
+    except load.ExportChanged as error:
+        raise SystemExit(str(error)) from error
     for figure, count in (progress.repairs | progress.outcomes).items():
         print(f"{figure}: {count}")
+    _report_unreadable(progress.unreadable, f"the table {load.UNREADABLE_LINES.name}")
 
 
 def check(spark: SparkSession, args: Namespace) -> int:
@@ -142,6 +178,35 @@ def change(spark: SparkSession, args: Namespace) -> None:
     _show(maintenance.apply_changes(feed, _store(spark, args)).groupBy("verdict").count())
 
 
+def amend(spark: SparkSession, args: Namespace) -> None:
+    """Correct stored patients or notifications, refusing values that the store can't hold."""
+    table = next(table for table in amendments.AMENDED_FIELDS if table.title == args.table)
+    feed = _feed(spark, args, amendments.feed_layout(table))
+    _show(maintenance.amend({table: feed}, _store(spark, args)).groupBy("status", "reason").count())
+
+
+def delete_duplicates(spark: SparkSession, args: Namespace) -> None:
+    """Keep the most complete case of each group of stored duplicates, and delete the others."""
+    store = _store(spark, args)
+    before = store.notifications
+    deleted = maintenance.delete_duplicates(store).where("id_notificacao != kept_id")
+    _count({"before": before, "deleted": deleted, "after": store.notifications})
+
+
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Write the case tables with all updates and deletions after an instant undone."""
+    store = _store(spark, args)
+    _count(verification.restore(store, args.instant, args.output, schema.AUDITED_TABLES))
+
+
+def quality(spark: SparkSession, args: Namespace) -> None:
+    """Report the notifications that analyses leave out, and why."""
+    tables = open_tables(spark, args.tables)
+    report = verification.report_quality(tables, args.output, _period(args).years)
+    _show(report["by_year"].orderBy("nu_ano"))
+    _show(report["phantom_weeks"])
+
+
 def diff(spark: SparkSession, args: Namespace) -> None:
     """Write the net changes to one table since an earlier version of the store."""
     table = next(table for table in schema.STORE_TABLES if table.name == args.table)
@@ -160,30 +225,34 @@ def refresh_kpis(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the store's tables after many small commits."""
     store = _store(spark, args)
-    by_case = [table for table in store.written_tables() if table.key == schema.NOTIFICATIONS.key]
-    store.compact(*(table for table in store.written_tables() if table not in by_case))
-    store.compact(*by_case, buckets=args.buckets)
+    store.compact(*store.written_tables(), buckets=args.buckets)
 
 
 def convert(spark: SparkSession, args: Namespace) -> None:
     """Turn CSV exports into one all-text Parquet table, setting bad lines aside."""
-    lines = csv_export.read_lines(spark, args.csv)
-    _count(exports.convert_csv(lines, args.output, any_case=True))
+    lines = csv_export.read_export(spark, args.csv, args.one_per_line)
+    report = exports.convert_csv(lines, args.output, any_case=True)
+    _count(report)
+    place = f"{args.output}/destination=quarantine"
+    _report_unreadable(csv_export.count_by_status(report["quarantine"]), place)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Repair an export and split it into accepted and quarantined records."""
-    _count(exports.validate(_export(spark, args), args.output))
+    with _export(spark, args) as raw:
+        _count(exports.validate(raw, args.output))
 
 
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Write the best record of each notification in an export."""
-    _count({"kept": exports.deduplicate(_export(spark, args), args.output)})
+    with _export(spark, args) as raw:
+        _count({"read": raw, "kept": exports.deduplicate(raw, args.output)})
 
 
 def duplicates(spark: SparkSession, args: Namespace) -> None:
     """Write the duplicates that loading an export would remove, as CSV."""
-    exports.report_removed_duplicates(_export(spark, args), args.output)
+    with _export(spark, args) as raw:
+        _count({"read": raw, "removed": exports.report_removed_duplicates(raw, args.output)})
 
 
 def explore(spark: SparkSession, args: Namespace) -> None:
@@ -191,7 +260,8 @@ def explore(spark: SparkSession, args: Namespace) -> None:
     known = seeds.default_lookups(spark)[schema.STATES]
     if args.lookups:
         known = open_tables(spark, args.lookups).states
-    reports.explore_export(_export(spark, args), known, args.output)["headline"].show(vertical=True)
+    with _export(spark, args) as raw:
+        reports.explore_export(raw, known, args.output)["headline"].show(vertical=True)
 
 
 def build_dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -212,7 +282,8 @@ def case_table(spark: SparkSession, args: Namespace) -> None:
 
 def seasonality(spark: SparkSession, args: Namespace) -> None:
     """Write the national weekly series and its seasonal analysis."""
-    _show(reports.seasonality(open_tables(spark, args.tables), args.output)["totals"])
+    tables = open_tables(spark, args.tables)
+    _show(reports.seasonality(tables, args.output, _period(args))["totals"])
 
 
 def state_trends(spark: SparkSession, args: Namespace) -> None:
@@ -224,15 +295,35 @@ def state_trends(spark: SparkSession, args: Namespace) -> None:
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Write weekly forecasts with intervals and components."""
     settings = forecasting.Settings(args.horizon, args.flexibility)
-    FORECASTS[args.level](open_tables(spark, args.tables), args.output, settings)
+    tables, period = open_tables(spark, args.tables), _period(args)
+    if args.level not in REGIONAL_FORECASTS:
+        forecasting.forecast_country(tables, args.output, settings, period)
+    elif period.weeks == series.ONSET:
+        REGIONAL_FORECASTS[args.level](tables, args.output, settings, period.years)
+    else:
+        raise SystemExit("Only the country's forecast can use reported weeks.")
 
 
 def backtest(spark: SparkSession, args: Namespace) -> None:
     """Validate the national forecast at rolling cutoffs."""
-    report = forecasting.backtest_country(open_tables(spark, args.tables), args.output)
+    tables = open_tables(spark, args.tables)
+    report = forecasting.backtest_country(tables, args.output, period=_period(args))
     _show(report["errors"].orderBy("horizon_days"))
 
 
+def analyse(spark: SparkSession, args: Namespace) -> None:
+    """Write the seasonal analysis, forecast and backtest of the national series in one run."""
+    report = forecasting.analyse_series(
+        open_tables(spark, args.tables),
+        args.output,
+        _period(args),
+        first_weeks=args.first,
+        last_weeks=args.last,
+    )
+    for name in ("series_ends", "forecast_end"):
+        _show(report[name].orderBy("series_end", "ds"))
+
+
 def cluster(spark: SparkSession, args: Namespace) -> None:
     """Cluster the municipalities by epidemiological profile."""
     tables = open_tables(spark, args.tables)
@@ -270,10 +361,23 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(location, help=LOCATIONS[location])
         if "export" in locations:
             subparser.add_argument("--parquet", action="store_true", help="implied by .parquet")
+        if {"export", "csv"} & set(locations):
+            subparser.add_argument(
+                "--one-per-line", action="store_true", help="no quoted field holds a line break"
+            )
+        if run in (quality, seasonality, forecast, backtest, analyse):
+            years = (STUDY_YEARS[0], STUDY_YEARS[-1])
+            subparser.set_defaults(weeks=series.ONSET)
+            subparser.add_argument(
+                "--years", type=int, nargs=2, default=years, help=f"first and last; default {years}"
+            )
+        if run in (seasonality, forecast, backtest, analyse):
+            subparser.add_argument("--weeks", choices=(series.ONSET, series.REPORTED))
         return subparser.add_argument
 
     option = command("reset", reset, "store")
     option("--lookups", help="folder of Parquet tables to seed from, instead of the built-in rows")
+    option("--buckets", type=int, help="buckets of the case tables (default: one per core)")
     command("copy", copy, "tables", "store")
     option = command("load", load_export, "export", "store")
     option("--name", help="name under which the store remembers this load (default: the export)")
@@ -281,20 +385,26 @@ def build_parser() -> argparse.ArgumentParser:
     option(
         "--block-rows",
         type=int,
-        nargs="?",
-        const=load.BLOCK_ROWS,
-        help=f"commit in blocks of this many cases ({load.BLOCK_ROWS} if no number follows)",
+        default=load.BLOCK_ROWS,
+        help=f"cases in each commit; 0 for a single commit (default: {load.BLOCK_ROWS})",
     )
+    option("--strict-repair", action="store_true", help="load deaths dated before the onset too")
     command("check", check, "tables")
     command("check-keys", check_keys, "tables", "output")
     command("insert", insert, "feed", "store")
     command("change", change, "feed", "store")
+    option = command("amend", amend, "feed", "store")
+    option("--table", choices=[table.title for table in amendments.AMENDED_FIELDS], required=True)
+    command("delete-duplicates", delete_duplicates, "store")
+    option = command("restore", restore, "store", "output")
+    option("instant", type=_instant, help="such as 2023-01-01T00:00; UTC unless it names a zone")
+    command("quality", quality, "tables", "output")
     option = command("diff", diff, "store", "output")
     option("--table", choices=[table.name for table in schema.STORE_TABLES], required=True)
     option("--since", type=int, required=True, help="the version to compare with")
     command("refresh-kpis", refresh_kpis, "store")
     option = command("compact", compact, "store")
-    option("--buckets", type=int, help="bucket the cases, so that reports join them unshuffled")
+    option("--buckets", type=int, help="change the number of buckets of the case tables")
     command("convert", convert, "csv", "output")
     command("validate", validate, "export", "output")
     command("deduplicate", deduplicate, "export", "output")
@@ -310,11 +420,14 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("state-trends", state_trends, "tables", "output")
     option("--states", nargs="*", default=[], help="states of the yearly table (default: all)")
     option = command("forecast", forecast, "tables", "output")
-    option("--level", choices=FORECASTS, default="country")
+    option("--level", choices=["country", *REGIONAL_FORECASTS], default="country")
     usual = forecasting.Settings()
     option("--horizon", type=int, default=usual.horizon, help="4 to 104 weeks")
     option("--flexibility", type=float, default=usual.flexibility, help="0.01 to 0.5")
     command("backtest", backtest, "tables", "output")
+    option = command("analyse", analyse, "tables", "output")
+    option("--first", type=int, default=10, help="weeks to show from the start of the series")
+    option("--last", type=int, default=5, help="weeks to show from the end")
     option = command("cluster", cluster, "tables", "output")
     option("--k", type=int, help="number of clusters (default: the one with the best silhouette)")
     option("--top", type=int, default=10, help="municipalities to list per cluster")

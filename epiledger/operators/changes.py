@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.operators import audit
-from epiledger.operators.joins import join_lookup, mark_unlisted, narrow_to
+from epiledger.operators.joins import join_lookup, mark_unlisted, narrowing_to
 from epiledger.operators.numbering import number_rows
 from epiledger.operators.rules import clinical_rules, with_findings
 from epiledger.schema import CLINICAL, GEOGRAPHY, NOTIFICATIONS, Table
@@ -52,11 +52,12 @@ def _corrected(kind: str) -> Column:
 def _targets(changes: DataFrame, tables: CaseTables, last_applied: DataFrame) -> DataFrame:
     """One row per case that changes name: its first deletion and its stored rows as structs."""
     first_delete = F.min(F.when(_is(DELETE_KIND), F.col("change_id")))
-    targets = named = materialize(changes.groupBy(CASE).agg(first_delete.alias("first_delete")))
+    targets = materialize(changes.groupBy(CASE).agg(first_delete.alias("first_delete")))
+    named = narrowing_to(targets, CASE)
     stored = {table: tables.read(table) for table in TARGETS.values()}
     for table, rows in (*stored.items(), (LAST_APPLIED, last_applied)):
         packed = F.struct(*table.columns).alias(table.name)
-        targets = targets.join(narrow_to(rows, named, CASE).select(CASE, packed), CASE, "left")
+        targets = targets.join(named(rows).select(CASE, packed), CASE, "left")
     return materialize(targets)
 
 

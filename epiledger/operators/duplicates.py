@@ -1,6 +1,6 @@
 """Finding repeated notifications by their composite key and choosing the record to keep."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 from epiledger.functions.cleaning import as_number, null_if_missing
 from epiledger.functions.evaluation import compiled_apart
 from epiledger.functions.rates import percentage
+from epiledger.operators.cases import whole_cases
 from epiledger.operators.joins import join_lookup
 from epiledger.operators.records import READERS, present, typed, unpacked_fields
 from epiledger.operators.repair import death_before_onset
-from epiledger.schema import CASE_KEY, FORM, FORM_KEY, SUBMISSIONS
+from epiledger.schema import AUDITED_TABLES, CASE_KEY, FORM, FORM_KEY, SUBMISSIONS
 from epiledger.sources.scratch import materialize
+from epiledger.sources.tables import CaseTables
 
 MISSING_MARK = "∅"
+IDS_PER_RANGE = 100_000
+
+Keep = Callable[[DataFrame], DataFrame]
 
 # A theta sketch of 2^18 entries is exact up to that many keys; beyond, its standard error is 0.2%.
 _SKETCH_ENTRIES_LOG2 = 18
@@ -102,34 +107,65 @@ def duplicate_totals(best: DataFrame) -> DataFrame:
     )
 
 
-def repeated_groups(rows: DataFrame, key: Sequence[str], member: str, members: str) -> DataFrame:
+def _in_repeated_groups(rows: DataFrame, key: Sequence[str], member: str, keep: Keep) -> DataFrame:
+    """Count every key, and join the few that repeat back to their rows, frequent ones salted."""
+    keyed = keep(rows.withColumn("key", F.struct(*key)).drop(*key))
+    groups = (
+        keyed.groupBy("key")
+        .agg(
+            F.count("*").alias("qtd_registros"),
+            F.min(member).alias("first_id"),
+            F.max(member).alias("last_id"),
+        )
+        .where(F.col("qtd_registros") > 1)
+    )
+    return join_lookup(keyed, keep(groups), "key", "inner", spread_by=member)
+
+
+def repeated_groups(
+    rows: DataFrame, key: Sequence[str], member: str, members: str, keep: Keep = materialize
+) -> DataFrame:
     """The keys that several rows share, with ``qtd_registros`` and the sorted array ``members``.
 
-    A group's ids end up in one output row. Where a group may outgrow that, use
-    ``repeated_members``.
+    A large group is gathered and sorted in ranges of its ids, which meet only in its output row.
+    Where a group may outgrow a row, use ``repeated_members``. ``keep`` stores the steps that are
+    read twice; for a view, pass one that returns its frame.
     """
+    size, first, last = (F.col(name).cast("double") for name in ("qtd_registros", "first_id", "last_id"))
+    id_range = F.floor((F.col(member) - first) / (last - first + 1) * F.ceil(size / IDS_PER_RANGE))
+    in_order = F.sort_array(F.collect_list(F.struct("id_range", "ids")))
     return (
-        rows.groupBy(F.xxhash64(*key).alias("digest"), *key)
-        .agg(F.count("*").alias("qtd_registros"), F.collect_list(member).alias(members))
-        .where(F.col("qtd_registros") > 1)
-        .select(*key, "qtd_registros", F.sort_array(members).alias(members))
+        _in_repeated_groups(rows.select(*key, member), key, member, keep)
+        .groupBy("first_id", "key", "qtd_registros", id_range.alias("id_range"))
+        .agg(F.sort_array(F.collect_list(member)).alias("ids"))
+        .groupBy("first_id", "key", "qtd_registros")
+        .agg(F.flatten(in_order["ids"]).alias(members))
+        .select("key.*", "qtd_registros", members)
     )
 
 
-def repeated_members(rows: DataFrame, key: Sequence[str], member: str) -> DataFrame:
+def repeated_members(rows: DataFrame, key: Sequence[str], member: str, *carry: str) -> DataFrame:
     """One row per row that shares its key, with the group's size and ``first_id``.
 
-    No task ever holds a whole group. ``rows`` is read more than once.
+    No task ever holds a whole group. The ``carry`` columns are handed through.
     """
-    keyed = rows.select(F.struct(*key).alias("key"), member)
-    groups = (
-        keyed.groupBy("key")
-        .agg(F.count("*").alias("qtd_registros"), F.min(member).alias("first_id"))
-        .where(F.col("qtd_registros") > 1)
-    )
-    return join_lookup(keyed, materialize(groups), "key", "inner", spread_by=member).select(
-        member, "first_id", "qtd_registros", "key.*"
-    )
+    repeated = _in_repeated_groups(rows.select(*key, member, *carry), key, member, materialize)
+    return repeated.select(member, "first_id", "qtd_registros", "key.*", *carry)
+
+
+def with_survivors(tables: CaseTables) -> DataFrame:
+    """Each stored case that repeats another, with its ``completeness`` and the ``kept_id``.
+
+    A group keeps the case with most filled fields, and of those the lowest id.
+    """
+    ids = ("id_notificacao", "id_paciente")
+    fields = [name for table in AUDITED_TABLES for name in table.columns if name not in ids]
+    filled = sum(F.col(name).isNotNull().cast("int") for name in fields)
+    cases = whole_cases(tables).withColumn("completeness", filled)
+    members = materialize(repeated_members(cases, CASE_KEY, "id_notificacao", "completeness"))
+    best = F.min(F.struct((-F.col("completeness")).alias("gaps"), "id_notificacao"))
+    survivors = members.groupBy("first_id").agg(best["id_notificacao"].alias("kept_id"))
+    return join_lookup(members, materialize(survivors), "first_id", spread_by="id_notificacao")
 
 
 def estimated_duplicate_rate(raw: DataFrame) -> DataFrame:

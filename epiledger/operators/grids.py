@@ -6,6 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epiledger.sources.scratch import materialize
+
 
 def overall(aggregate: Column) -> Column:
     """An aggregate over all rows, repeated in each. For one row per state, year or week only."""
@@ -22,21 +24,23 @@ def categories(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(name))
 
 
+def for_each(values: DataFrame, chart_rows: DataFrame) -> DataFrame:
+    """Each row of ``values`` once per row of a chart, such as a state.
+
+    The chart's few rows travel as one array; the values, which junk can multiply, stay distributed.
+    """
+    listed = chart_rows.distinct().agg(F.collect_list(F.struct(*chart_rows.columns)))
+    return values.withColumn("listed", listed.scalar()).select(F.inline("listed"), *values.columns)
+
+
 def fill_grid(cells: DataFrame, rows: Sequence[str], column: str, value: str) -> DataFrame:
     """Give every row of a chart a cell in every column that occurs, with 0 where there was none.
 
-    ``cells`` is a sparse table of counts with at most one entry per row and non-null column.
+    ``cells`` is a sparse table of counts with at most one entry per row and column, neither null.
     """
-    return (
-        cells.withColumn("axis", overall(F.collect_set(column)))
-        .groupBy(*rows)
-        .agg(
-            F.first("axis").alias("axis"),
-            F.map_from_entries(F.collect_list(F.struct(column, value))).alias("filled"),
-        )
-        .select(*rows, "filled", F.explode("axis").alias(column))
-        .select(*rows, column, F.zeroifnull(F.try_element_at("filled", column)).alias(value))
-    )
+    cells = materialize(cells.select(*rows, column, value))
+    grid = for_each(cells.select(column).distinct(), cells.select(*rows))
+    return grid.join(cells, [*rows, column], "left").fillna(0, value)
 
 
 def side_by_side(figures: Iterable[DataFrame]) -> DataFrame:

@@ -1,13 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-# Code books of up to this size are broadcast even where automatic broadcasts are switched off.
-ALWAYS_SMALL_BYTES = 1 << 20
+# Code books of up to this size are broadcast unless the session has switched broadcasts off.
+CODE_BOOK_BYTES = 1 << 20
 
 # A key with more rows than this is spread over several tasks. The list of such keys is broadcast
 # and therefore bounded; a key that misses the list holds under 1/MAX_SALTED_KEYS of the rows and
@@ -15,18 +16,31 @@ ALWAYS_SMALL_BYTES = 1 << 20
 ROWS_PER_SALT = 2_000
 MAX_SALTED_KEYS = 100_000
 
+# Up to this many wanted ids become a filter, which lets a scan skip buckets and row groups.
+MAX_LISTED_IDS = 10_000
+
 # Key sizes are estimated from one row in this many. They decide where a row is joined, not whether.
 _ESTIMATE_FROM_ONE_IN = 32
 
 
+def _bytes(size: str) -> float:
+    """A size as Spark writes it in settings ('256k') and in plans ('1.5 MiB')."""
+    number, unit = re.match(r"(-?[\d.]+(?:E\+\d+)?) ?([KMGTPE]?)", size.strip().upper()).groups()
+    return float(number) * 1024 ** "BKMGTPE".index(unit or "B")
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether the planner's size of the frame is within the session's broadcast threshold.
+    """Whether the planner's size of the frame allows a broadcast in this session.
 
     The size is known for files, so materialize a derived frame that is likely to be small.
     """
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= max(threshold, ALWAYS_SMALL_BYTES)
+    spark = frame.sparkSession
+    threshold = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if threshold < 0:
+        return False
+    ((plan,),) = spark.sql("EXPLAIN COST SELECT * FROM {frame}", frame=frame).collect()
+    size = re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)
+    return size is not None and _bytes(size[1]) <= max(threshold, CODE_BOOK_BYTES)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -99,11 +113,16 @@ def mark_unlisted(
     return marked
 
 
-def narrow_to(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Ahead of a join with ``wanted``, leave out the rows of ``table`` that can't match.
+def narrowing_to(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that leaves out, ahead of a join with ``wanted``, a table's rows that can't match.
 
-    When ``wanted`` is small this is a scan that saves shuffling the whole table. Otherwise the
-    table is returned as it is.
+    When ``wanted`` is small this saves shuffling the whole table, and for few ids also reading most
+    of it. Otherwise the step returns the table as it is.
     """
     keys = wanted.select(key)
-    return table.join(F.broadcast(keys), key, "left_semi") if is_small(wanted) else table
+    if not is_small(wanted):
+        return lambda table: table
+    if isinstance(keys.schema[key].dataType, IntegralType) and keys.count() <= MAX_LISTED_IDS:
+        ids = ", ".join(f"{value}L" for value in {value for (value,) in keys.dropna().collect()})
+        return lambda table: table.where(f"{key} IN ({ids})" if ids else "false")
+    return lambda table: table.join(F.broadcast(keys), key, "left_semi")

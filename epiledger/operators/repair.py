@@ -14,6 +14,7 @@ REPAIRS = {
     "cure_with_death": "cura_com_obito",
     "death_before_onset": "obito_antes_sintoma",
 }
+LEFT_UNDATED = "left_undated"
 
 
 def death_before_onset() -> Column:
@@ -21,13 +22,13 @@ def death_before_onset() -> Column:
     return F.coalesce(typed("dt_obito") < typed("dt_sin_pri"), F.lit(False))
 
 
-def repair(raw: DataFrame) -> DataFrame:
+def repair(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Repair the raw text and add one flag per contradiction found.
 
     A death without a date or a cure with one becomes an unknown outcome; a death date before the
     onset is cleared. All three are decided on the input, so a death dated too early keeps its
-    outcome, loses its date and is later refused by the clinical rules. ``strict_outcome`` is the
-    alternative that lets such a record in.
+    outcome, loses its date and is later refused by the clinical rules. Such a record is flagged
+    ``left_undated``, and the ``strict`` repair lets it in by making its outcome unknown too.
     """
     outcome, dated = as_number(F.col("evolucao")), typed("dt_obito").isNotNull()
     flagged = raw.withColumns(
@@ -38,12 +39,16 @@ def repair(raw: DataFrame) -> DataFrame:
         }
     )
     outcome_unknown = F.col("death_without_date") | F.col("cure_with_death")
-    return flagged.withColumns(
+    repaired = flagged.withColumns(
         {
             "evolucao": F.when(outcome_unknown, str(UNKNOWN_OUTCOME)).otherwise(F.col("evolucao")),
             "dt_obito": F.when(~F.col("death_before_onset"), F.col("dt_obito")),
         }
-    )
+    ).withColumn(LEFT_UNDATED, F.coalesce(compiled_apart(_is_undated_death()), F.lit(False)))
+    if not strict:
+        return repaired
+    settled = F.when(F.col(LEFT_UNDATED), str(UNKNOWN_OUTCOME)).otherwise(F.col("evolucao"))
+    return repaired.withColumn("evolucao", settled)
 
 
 def _is_undated_death() -> Column:
@@ -61,5 +66,5 @@ def repair_counts(repaired: DataFrame) -> DataFrame:
         F.count("*").alias("total_rows"),
         *(F.count_if(flag).alias(name) for flag, name in REPAIRS.items()),
         F.count_if(F.greatest(*REPAIRS)).alias("rows_repaired"),
-        F.count_if(_is_undated_death()).alias("deaths_left_undated"),
+        F.count_if(LEFT_UNDATED).alias("deaths_left_undated"),
     )

@@ -79,6 +79,6 @@ def list_findings(checked: DataFrame, key: str) -> DataFrame:
     )
 
 
-def screen_records(raw: DataFrame) -> DataFrame:
+def screen_records(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Repair raw records and add their findings; without ``broken_rules`` they can be stored."""
-    return with_findings(repair(raw), load_rules())
+    return with_findings(repair(raw, strict), load_rules())

@@ -6,6 +6,7 @@ counts, which is what makes a window over one series safe.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from epiledger.functions.rates import percentage, without_noise
 from epiledger.functions.weeks import STUDY_YEARS
 from epiledger.operators.cases import RESIDENCE, clinical_cases, count_by_state, located_cases
 from epiledger.operators.distributions import QUARTILES, boxplot, frequencies
+from epiledger.operators.indicators import reported_weeks
 from epiledger.sources.tables import CaseTables
 
 WEEKS_PER_YEAR = 52
+ONSET, REPORTED = "onset", "reported"
 
 
 def _by_onset_week(cases: DataFrame, years: range) -> DataFrame:
@@ -92,6 +95,34 @@ def reported_calendar(reported_weeks: DataFrame, years: range = STUDY_YEARS) ->
     )
 
 
+@dataclass(frozen=True)
+class Period:
+    """Which weeks make the national series: those of the study ``years``, by one of two dates.
+
+    ``weeks`` is 'onset' for the week of the first symptoms or 'reported' for the reported week.
+    """
+
+    years: range = STUDY_YEARS
+    weeks: str = ONSET
+
+    def __post_init__(self):
+        if self.weeks not in (ONSET, REPORTED) or not self.years:
+            raise ValueError(f"There are no '{self.weeks}' weeks of the years {self.years}.")
+
+    def national_series(self, tables: CaseTables) -> DataFrame:
+        """The series, with the columns of ``national_weeks``."""
+        if self.weeks == ONSET:
+            return national_weeks(tables, self.years)
+        calendar = reported_calendar(reported_weeks(clinical_cases(tables)), self.years)
+        return calendar.select("ds", *_iso_week_columns(), "total_casos", "casos_confirmados")
+
+
+def ends(series: DataFrame, first: int = 10, last: int = 5) -> DataFrame:
+    """The ``first`` and the ``last`` weeks of one series, told apart by ``series_end``."""
+    head = series.orderBy("ds").limit(first).select(F.lit("first").alias("series_end"), "*")
+    return head.union(series.orderBy(F.desc("ds")).limit(last).select(F.lit("last"), "*"))
+
+
 def totals(national: DataFrame) -> DataFrame:
     """One row: the national series' span, its cases and the share confirmed."""
     return national.agg(

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.labels import DISCARDED, died_of_disease, is_confirmed
 from epiledger.functions.rates import rounded_percentage
-from epiledger.operators.cases import count_by_state, located_cases
-from epiledger.operators.grids import fill_grid, rank_by
+from epiledger.operators.cases import (
+    RESIDENCE,
+    clinical_cases,
+    count_by_state,
+    located_cases,
+    residences,
+)
+from epiledger.operators.grids import fill_grid, for_each, rank_by
+from epiledger.operators.joins import broadcast_if_small
 from epiledger.sources.tables import CaseTables
 
 TOP_STATES = 5
@@ -30,9 +37,9 @@ def count_state_years(cases: DataFrame, tables: CaseTables) -> DataFrame:
     )
 
 
-def _outcome_counts(tables: CaseTables) -> DataFrame:
+def _outcome_counts(cases: DataFrame, tables: CaseTables) -> DataFrame:
     return count_by_state(
-        located_cases(tables),
+        cases,
         tables,
         ["nu_ano"],
         total_notificacoes=F.count("*"),
@@ -50,19 +57,19 @@ def _with_lethality(counts: DataFrame) -> DataFrame:
 
 def summaries(tables: CaseTables) -> DataFrame:
     """Cases, deaths and lethality of every state in every reported year; zeros without cases."""
-    years = tables.notifications.select("nu_ano").distinct().agg(F.collect_list("nu_ano"))
-    grid = (
-        tables.states.select("sg_uf")
-        .distinct()
-        .withColumn("years", years.scalar())
-        .select("sg_uf", F.explode("years").alias("nu_ano"))
-    )
-    return _with_lethality(grid.join(_outcome_counts(tables), ["sg_uf", "nu_ano"], "left"))
+    years = tables.notifications.select("nu_ano").dropna().distinct()
+    grid = for_each(years, tables.states.select("sg_uf"))
+    counts = _outcome_counts(located_cases(tables), tables)
+    return _with_lethality(grid.join(counts, ["sg_uf", "nu_ano"], "left"))
 
 
 def summary_for(tables: CaseTables, state: str, year: int) -> DataFrame:
     """The figures of ``summaries`` for one state and year: exactly one row, even if unknown."""
-    counts = _outcome_counts(tables).where((F.col("sg_uf") == state) & (F.col("nu_ano") == year))
+    chosen = tables.states.where(F.col("sg_uf") == state)
+    towns = broadcast_if_small(residences(tables).join(chosen, "id_uf", "left_semi"))
+    residents = tables.geography.join(towns, RESIDENCE, "left_semi")
+    cases = clinical_cases(tables).where(F.col("nu_ano") == year).join(residents, "id_notificacao")
+    counts = _outcome_counts(cases, tables)
     measures = counts.drop("sg_uf", "nu_ano").columns
     return _with_lethality(counts.agg(*(F.sum(name).alias(name) for name in measures)))
 

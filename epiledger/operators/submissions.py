@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.labels import DEATHS
 from epiledger.operators.cases import case_key
-from epiledger.operators.joins import join_lookup, mark_unlisted, narrow_to
+from epiledger.operators.joins import join_lookup, mark_unlisted, narrowing_to
 from epiledger.operators.rules import DOMAINS
 from epiledger.schema import MAX_LENGTHS
 from epiledger.sources.scratch import materialize
@@ -49,7 +49,7 @@ def screen_submissions(
     A submission without a disease matches nothing.
     """
     offered = materialize(with_failed_check(submissions, tables)).select("*", case_key())
-    stored = narrow_to(stored_cases.select(case_key()), offered, "case_key")
+    stored = narrowing_to(offered, "case_key")(stored_cases.select(case_key()))
 
     number, valid = F.col("submission_id"), F.col("reason").isNull()
     claims = offered.where(F.col("id_agravo").isNotNull()).select(

@@ -9,7 +9,7 @@ from epiledger.functions.weeks import STUDY_YEARS
 from epiledger.operators import indicators, states
 from epiledger.operators.cases import RESIDENCE, clinical_cases, with_patients
 from epiledger.operators.grids import categories
-from epiledger.plans import views
+from epiledger.plans import kpi, views
 from epiledger.sources.outputs import Report, write_report
 from epiledger.sources.scratch import materialize, scratch_scope
 from epiledger.sources.tables import CaseTables
@@ -55,7 +55,7 @@ def _write_panels(tables: CaseTables, folder: str) -> Report:
         "age_pyramid": indicators.mirror_pyramid(indicators.age_pyramid(patients)),
         "trimesters": at_risk.dropna(subset="nu_ano"),
         "weekly_series": indicators.reported_weeks(cases).dropna(subset=["nu_ano", "sem_pri"]),
-        "kpi_cards": indicators.headline_figures(tables.notifications, tables.clinical).fillna(0),
+        "kpi_cards": kpi.current_figures(tables).fillna(0),
         "years": indicators.notifications_per_year(tables.notifications),
     }
     return write_report(panels, folder)

@@ -6,9 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiledger.functions.weeks import STUDY_YEARS
 from epiledger.operators import backtest, forecast, series
 from epiledger.operators.backtest import Schedule
+from epiledger.operators.series import Period
 from epiledger.operators.states import TOP_STATES, with_state_rank
+from epiledger.plans.reports import seasonality
+from epiledger.session import run_together
 from epiledger.sources.outputs import Report, write_report, write_table
 from epiledger.sources.scratch import materialize, scratch_scope
 from epiledger.sources.tables import CaseTables
@@ -35,9 +39,15 @@ def _forecast(history: DataFrame, keys: list[str], settings: Settings) -> DataFr
     return fitted.select(*keys, *forecast.FORECAST_COLUMNS, "week_ahead")
 
 
-def forecast_country(tables: CaseTables, folder: str, settings: Settings = Settings()) -> Report:
+def forecast_country(
+    tables: CaseTables, folder: str, settings: Settings = Settings(), period: Period = Period()
+) -> Report:
     """Write the national ``forecast`` with its history, and the ``future`` weeks in whole cases."""
-    fitted = _forecast(series.national_weeks(tables), [], settings)
+    return _write_forecast(period.national_series(tables), folder, settings)
+
+
+def _write_forecast(history: DataFrame, folder: str, settings: Settings) -> Report:
+    fitted = _forecast(history, [], settings)
     written = write_table(fitted, f"{folder}/forecast")
     future = write_table(forecast.whole_cases_ahead(written), f"{folder}/future")
     return {"forecast": written, "future": future}
@@ -50,12 +60,16 @@ def _write_forecasts(fitted: DataFrame, skipped: DataFrame, folder: str) -> Repo
 
 
 def forecast_top_states(
-    tables: CaseTables, folder: str, settings: Settings = Settings(), top: int = TOP_STATES
+    tables: CaseTables,
+    folder: str,
+    settings: Settings = Settings(),
+    years: range = STUDY_YEARS,
+    top: int = TOP_STATES,
 ) -> Report:
     """Write a ``forecast`` for the states with most confirmed cases, and list those ``skipped``."""
     keys = ["sg_uf"]
     with scratch_scope(tables.spark):
-        ranked = with_state_rank(series.state_weeks_and_rest(tables))
+        ranked = with_state_rank(series.state_weeks_and_rest(tables, years))
         leading = materialize(ranked.where(F.col("state_rank") <= top))
         history = series.with_enough_weeks(leading.dropna(subset="ds"), keys)
         skipped = series.too_short(leading, keys)
@@ -63,7 +77,7 @@ def forecast_top_states(
 
 
 def forecast_municipalities(
-    tables: CaseTables, folder: str, settings: Settings = Settings()
+    tables: CaseTables, folder: str, settings: Settings = Settings(), years: range = STUDY_YEARS
 ) -> Report:
     """Write a ``forecast`` for each municipality with enough history, and list those ``skipped``.
 
@@ -71,7 +85,7 @@ def forecast_municipalities(
     """
     keys = ["id_municipio"]
     with scratch_scope(tables.spark):
-        weekly = materialize(series.municipality_weeks(tables))
+        weekly = materialize(series.municipality_weeks(tables, years))
         history = series.fill_gaps(series.with_enough_weeks(weekly, keys), keys)
         skipped = series.too_short(weekly, keys)
         return _write_forecasts(_forecast(history, keys, settings), skipped, folder)
@@ -82,9 +96,57 @@ def backtest_country(
     folder: str,
     schedule: Schedule = Schedule(),
     flexibility: float = forecast.FLEXIBILITY,
+    period: Period = Period(),
 ) -> Report:
     """Write the national model's ``predictions`` at every cutoff and its ``errors`` by horizon."""
-    predicted = backtest.model_predictions(series.national_weeks(tables), [], schedule, flexibility)
+    return _write_backtest(period.national_series(tables), folder, schedule, flexibility)
+
+
+def _write_backtest(history: DataFrame, folder: str, schedule: Schedule, flexibility: float) -> Report:
+    predicted = backtest.model_predictions(history, [], schedule, flexibility)
     written = write_table(predicted, f"{folder}/predictions")
     errors = write_table(backtest.errors_by_horizon(written), f"{folder}/errors")
     return {"predictions": written, "errors": errors}
+
+
+def analyse_series(
+    tables: CaseTables,
+    folder: str,
+    period: Period = Period(),
+    settings: Settings = Settings(),
+    first_weeks: int = 10,
+    last_weeks: int = 5,
+) -> Report:
+    """Count the national series once, and write its seasonal tables, forecast and backtest.
+
+    ``overview`` has all three week by week. ``series_ends`` and ``forecast_end`` hold the first and
+    last weeks, for a glance.
+    """
+    report = seasonality(tables, folder, period)
+    history = report["weekly_series"]
+    for part in run_together(
+        tables.spark,
+        [
+            lambda: _write_forecast(history, folder, settings),
+            lambda: _write_backtest(history, folder, Schedule(), settings.flexibility),
+        ],
+    ):
+        report |= part
+    glances = {
+        "overview": _overview(report),
+        "series_ends": series.ends(history, first_weeks, last_weeks),
+        "forecast_end": series.ends(report["forecast"], 0, last_weeks),
+    }
+    return report | write_report(glances, folder)
+
+
+def _overview(report: Report) -> DataFrame:
+    tested = ("cutoff", "backtest_yhat", "backtest_lower", "backtest_upper")
+    predictions = report["predictions"].select("ds", "cutoff", *forecast.PREDICTION)
+    parts = report["decomposition"]
+    return (
+        parts.join(report["forecast"].select("ds", "is_future", *forecast.PREDICTION), "ds", "full")
+        .join(predictions.toDF("ds", *tested), "ds", "left")
+        .fillna({"is_future": False})
+        .select("ds", "is_future", *parts.drop("ds").columns, *forecast.PREDICTION, *tested)
+    )

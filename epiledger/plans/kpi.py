@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from epiledger.operators.indicators import headline_figures
 from epiledger.schema import Table
 from epiledger.sources.store import Store
+from epiledger.sources.tables import CaseTables
 
 KPI_SNAPSHOT = Table(
     "mvw_kpi_cards",
@@ -24,3 +25,10 @@ def kpi_cards(store: Store) -> DataFrame:
     """The figures as of the last refresh; ``taxa_letalidade_card`` has 0 for an undefined rate."""
     snapshot = store.read(KPI_SNAPSHOT)
     return snapshot.withColumn("taxa_letalidade_card", F.zeroifnull("taxa_letalidade_pct"))
+
+
+def current_figures(tables: CaseTables) -> DataFrame:
+    """The snapshot where there is one, and else a fresh count."""
+    if isinstance(tables, Store) and tables.changed_in(KPI_SNAPSHOT):
+        return tables.read(KPI_SNAPSHOT)
+    return headline_figures(tables.notifications, tables.clinical)

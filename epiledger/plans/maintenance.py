@@ -1,14 +1,17 @@
 """Changing a loaded store: single inserts, corrections and deletions, each with its audit trail."""
 
+import logging
 from collections.abc import Mapping
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.ages import insert_age
-from epiledger.operators import changes
+from epiledger.operators import amendments, audit, changes, duplicates
 from epiledger.operators.cases import whole_cases
+from epiledger.operators.joins import narrowing_to
 from epiledger.operators.numbering import number_rows
 from epiledger.operators.submissions import DUPLICATE, INSERTED, screen_submissions
 from epiledger.plans import new_cases
@@ -25,7 +28,9 @@ from epiledger.schema import (
     Table,
 )
 from epiledger.session import run_together
-from epiledger.sources.store import Store
+from epiledger.sources.store import DELETED, Store
+
+log = logging.getLogger(__name__)
 
 INDIVIDUAL_NOTIFICATION = 2
 DUPLICATE_ID = -1
@@ -39,14 +44,35 @@ CHANGE_FINDINGS = Table(
     "change_findings", f"{CASE_CHANGES.ddl}, verdict string, reason string, warning string"
 )
 
-# The keys of all whole cases.
+# Every amendment of a patient or notification with what became of it.
+AMENDMENT_VERDICTS = Table(
+    "amendment_verdicts",
+    f"nome_tabela string, {amendments.ISSUED}, status string, reason string",
+    key_size=2,
+)
+
+_KEY_FIELDS = ", ".join(f"{name} {SUBMISSIONS.types[name]}" for name in CASE_KEY)
+
+# The keys of all whole cases, laid out by their hash so that a few can be looked up.
 CASE_KEYS = Table(
-    "case_keys",
-    ", ".join(f"{name} {SUBMISSIONS.types[name]}" for name in CASE_KEY),
-    key_size=len(CASE_KEY),
+    "case_keys", f"key_digest bigint, {_KEY_FIELDS}", key_size=1 + len(CASE_KEY), bucketed=True
+)
+
+# The cases that were deleted as duplicates, with the case kept in their place.
+DELETED_DUPLICATES = Table(
+    "deleted_duplicates", f"id_notificacao bigint, kept_id bigint, completeness int, {_KEY_FIELDS}"
 )
 
 
+def _with_key_digest(cases: DataFrame) -> DataFrame:
+    return cases.withColumn("key_digest", F.xxhash64(*CASE_KEY))
+
+
+def _undecided(feed: DataFrame, verdicts: DataFrame, key: str) -> DataFrame:
+    """The rows of the feed that have no verdict yet."""
+    return feed.join(narrowing_to(feed, key)(verdicts.select(key)), key, "left_anti")
+
+
 def _keys_are_current(store: Store) -> bool:
     return store.changed_in(CASE_KEYS) >= max(1, *map(store.changed_in, AUDITED_TABLES))
 
@@ -57,7 +83,8 @@ def index_case_keys(store: Store) -> None:
     Inserts keep the index current. Any other change to the cases outdates it until the next call.
     """
     if not _keys_are_current(store):
-        store.commit(replace={CASE_KEYS: whole_cases(store)})
+        keys = whole_cases(store).select(*CASE_KEY).distinct()
+        store.commit(replace={CASE_KEYS: _with_key_digest(keys)})
 
 
 def insert_submissions(
@@ -70,9 +97,13 @@ def insert_submissions(
     committed along.
     """
     indexed = _keys_are_current(store)
-    stored_cases = store.read(CASE_KEYS) if indexed else whole_cases(store)
-    decided = store.read(SUBMISSION_VERDICTS).select("submission_id")
-    undecided = feed.dropDuplicates(["submission_id"]).join(decided, "submission_id", "left_anti")
+    undecided = feed.dropDuplicates(["submission_id"])
+    if store.changed_in(SUBMISSION_VERDICTS):
+        undecided = _undecided(undecided, store.read(SUBMISSION_VERDICTS), "submission_id")
+    if indexed:
+        stored_cases = narrowing_to(_with_key_digest(feed), "key_digest")(store.read(CASE_KEYS))
+    else:
+        stored_cases = whole_cases(store)
     screened, first_id = run_together(
         store.spark,
         [
@@ -90,7 +121,7 @@ def insert_submissions(
     cases = verdicts.where(inserted).withColumn("tp_notificacao", F.lit(INDIVIDUAL_NOTIFICATION))
     rows = {**new_cases.case_rows(cases, first_id, first_audit_id), SUBMISSION_VERDICTS: verdicts}
     if indexed:
-        rows[CASE_KEYS] = cases
+        rows[CASE_KEYS] = _with_key_digest(cases)
     counters = new_cases.counters_after(first_id, first_audit_id, count)
     store.commit(append=rows, state={**counters, **(state or {})})
     return verdicts
@@ -134,3 +165,60 @@ def apply_changes(
         },
     )
     return screened
+
+
+def amend(feeds: Mapping[Table, DataFrame], store: Store) -> DataFrame:
+    """Correct patients, notifications or both in one commit, and return the verdicts.
+
+    Each feed has the columns of ``amendments.feed_layout`` and takes effect in ``change_id`` order.
+    An amendment that is delivered again, now or in a later call, counts once.
+    """
+
+    def screen(table: Table, feed: DataFrame) -> tuple[DataFrame, int]:
+        if store.changed_in(AMENDMENT_VERDICTS):
+            earlier = store.read(AMENDMENT_VERDICTS).where(F.col("nome_tabela") == table.name)
+            feed = _undecided(feed, earlier, "change_id")
+        return amendments.screen_amendments(feed, store, table)
+
+    results = run_together(store.spark, [partial(screen, *each) for each in feeds.items()])
+    audit_id, entries, verdicts, edits = new_cases.next_audit_id(store), [], [], {}
+    for table, (screened, applied) in zip(feeds, results):
+        entries.append(amendments.audit_entries(screened, table, audit_id))
+        verdicts.append(screened.select(*AMENDMENT_VERDICTS.columns))
+        edits[table] = amendments.final_rows(screened)
+        audit_id += applied
+    decided = reduce(DataFrame.union, verdicts)
+    store.commit(
+        append={AUDIT: reduce(DataFrame.union, entries), AMENDMENT_VERDICTS: decided},
+        merge=edits,
+        state={new_cases.NEXT_AUDIT_ID: audit_id},
+    )
+    return decided
+
+
+def delete_duplicates(store: Store) -> DataFrame:
+    """Keep the most complete case of each group of stored duplicates, and delete the others.
+
+    Deletions cascade and are audited, all in one commit; patients stay. Returns the groups' members
+    with their ``completeness`` and ``kept_id``.
+    """
+    case = changes.CASE
+    is_deleted = F.col(case) != F.col("kept_id")
+    members, count = number_rows(duplicates.with_survivors(store), [case], "step", where=is_deleted)
+    losers = members.where(is_deleted)
+    deleted = {
+        table: store.read(table).join(losers.select(case, "step"), case)
+        for table in (NOTIFICATIONS, CLINICAL, GEOGRAPHY)
+    }
+    first_audit_id, before = new_cases.next_audit_id(store), store.notifications.count()
+    if count:
+        store.commit(
+            append={AUDIT: audit.delete_entries(deleted, first_audit_id), DELETED_DUPLICATES: losers},
+            merge=dict.fromkeys([*deleted, TRACEABILITY], losers.select(case, F.lit(True).alias(DELETED))),
+            state={
+                new_cases.NEXT_CASE_ID: new_cases.next_case_id(store),
+                new_cases.NEXT_AUDIT_ID: first_audit_id + count * len(deleted),
+            },
+        )
+    log.info("Notifications: %d before, %d deleted, %d after", before, count, before - count)
+    return members

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.labels import in_trimester, is_female
-from epiledger.functions.weeks import STUDY_YEARS
 from epiledger.operators import duplicates, exploration, profiling, series, states
 from epiledger.operators.cases import wide_cases
 from epiledger.operators.grids import side_by_side
 from epiledger.operators.records import typed_fields
+from epiledger.operators.series import Period
 from epiledger.session import run_together
 from epiledger.sources.outputs import Report, write_report, write_table
 from epiledger.sources.scratch import materialize, scratch_scope
@@ -65,13 +65,13 @@ def explore_export(raw: DataFrame, known_states: DataFrame, folder: str) -> Repo
         return write_report(tables, folder)
 
 
-def seasonality(tables: CaseTables, folder: str, years: range = STUDY_YEARS) -> Report:
+def seasonality(tables: CaseTables, folder: str, period: Period = Period()) -> Report:
     """Write the national weekly series, its seasonal tables and its decomposition."""
-    weekly = write_table(series.national_weeks(tables, years), f"{folder}/weekly_series")
+    weekly = write_table(period.national_series(tables), f"{folder}/weekly_series")
     derived = {
         "totals": series.totals(weekly),
         "monthly_distribution": series.monthly_boxplot(weekly),
-        "week_by_year": series.week_year_table(weekly, years),
+        "week_by_year": series.week_year_table(weekly, period.years),
         "decomposition": series.decompose(series.fill_gaps(weekly)),
     }
     report = write_report(derived, folder)

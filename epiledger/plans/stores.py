@@ -13,15 +13,18 @@ from epiledger.sources.store import Frames, Store
 from epiledger.sources.tables import TableFolder, empty_table
 
 
-def reset_store(spark: SparkSession, location: str, lookups: Frames) -> Store:
+def reset_store(
+    spark: SparkSession, location: str, lookups: Frames, buckets: int | None = None
+) -> Store:
     """Replace whatever store is at ``location`` by twelve empty tables, and seed the lookups.
 
-    The earlier contents stay on disk as older versions; nothing is removed.
+    The earlier contents stay on disk as older versions; nothing is removed. ``buckets`` is how
+    many tasks will join the case tables side by side.
     """
     store = Store(spark, location)
     contents = {table: empty_table(spark, table) for table in STORE_TABLES}
     contents[KPI_SNAPSHOT] = headline_figures(contents[NOTIFICATIONS], contents[CLINICAL])
-    store.reset(contents)
+    store.reset(contents, buckets)
     seed(store, lookups)
     publish_views(store)
     return store

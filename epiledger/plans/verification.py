@@ -1,15 +1,16 @@
 """Jobs that examine a store without changing it."""
 
 import logging
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.operators import audit, integrity
-from epiledger.schema import AUDIT, AUDITED_TABLES
-from epiledger.session import run_together
+from epiledger.functions.weeks import STUDY_YEARS
+from epiledger.operators import audit, defects, integrity
+from epiledger.schema import AUDIT, AUDITED_TABLES, CLINICAL, GEOGRAPHY, NOTIFICATIONS, Table
 from epiledger.sources.outputs import Report, write_report, write_table
-from epiledger.sources.scratch import scratch_scope
 from epiledger.sources.tables import CaseTables, conform
 
 log = logging.getLogger(__name__)
@@ -17,17 +18,11 @@ log = logging.getLogger(__name__)
 
 def check_load(tables: CaseTables, folder: str) -> Report:
     """Write a one-row ``summary`` of a loaded store and a ``sample`` of five joined cases."""
-    with scratch_scope(tables.spark):
-        summary, sample = run_together(
-            tables.spark,
-            [
-                lambda: write_table(integrity.health_summary(tables), f"{folder}/summary"),
-                lambda: write_table(integrity.first_cases(tables), f"{folder}/sample"),
-            ],
-        )
-    groups = summary.first().duplicate_groups
+    checks = {"summary": integrity.health_summary(tables), "sample": integrity.first_cases(tables)}
+    report = write_report(checks, folder)
+    groups = report["summary"].first().duplicate_groups
     log.info("The store is %s: %d duplicate groups", "not clean" if groups else "clean", groups)
-    return {"summary": summary, "sample": sample}
+    return report
 
 
 def check_keys(tables: CaseTables, folder: str) -> Report:
@@ -41,3 +36,37 @@ def write_insert_audit(tables: CaseTables, path: str) -> DataFrame:
     entries = audit.insert_entries({table: tables.read(table) for table in AUDITED_TABLES})
     numbered = entries.withColumn("id_auditoria", F.monotonically_increasing_id() + 1)
     return write_table(conform(numbered, AUDIT), path)
+
+
+def report_quality(tables: CaseTables, folder: str, years: range = STUDY_YEARS) -> Report:
+    """Write the ``affected`` notifications, the defects ``by_year`` and the ``phantom_weeks``."""
+    flagged = defects.with_defects(tables, years)
+    affected = write_table(flagged.where(~F.col("is_sound")), f"{folder}/affected")
+    derived = {
+        "by_year": defects.by_year(affected, tables.notifications),
+        "phantom_weeks": defects.phantom_weeks(affected),
+    }
+    report = write_report(derived, folder)
+    log.info("Onsets outside the study years fall in %d weeks", report["phantom_weeks"].first()[0])
+    return {"affected": affected, **report}
+
+
+def restore(
+    store: CaseTables,
+    instant: datetime,
+    folder: str,
+    tables: Sequence[Table] = (NOTIFICATIONS, CLINICAL, GEOGRAPHY),
+) -> Report:
+    """Write the tables with every update and deletion after the instant undone.
+
+    Earlier values come from the audit trail alone, and cases added since stay. Each table is
+    written as in a folder of Parquet tables, with the number of ``entries_undone`` in each row.
+    """
+
+    def restored(table: Table) -> DataFrame:
+        earlier = audit.earlier_rows(store.read(AUDIT), table, instant)
+        unchanged = store.read(table).join(earlier, table.key, "left_anti")
+        return earlier.union(unchanged.withColumn("entries_undone", F.lit(0)))
+
+    written = write_report({f"{table.title}.parquet": restored(table) for table in tables}, folder)
+    return {table.title: rows for table, rows in zip(tables, written.values())}

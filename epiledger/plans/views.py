@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from epiledger.operators import duplicates, indicators, states
 from epiledger.operators.cases import clinical_cases, patient_cases, whole_cases
-from epiledger.plans.kpi import KPI_SNAPSHOT
+from epiledger.plans.kpi import KPI_SNAPSHOT, current_figures
 from epiledger.schema import CASE_KEY
 from epiledger.sources.store import Store
 from epiledger.sources.tables import CaseTables
@@ -37,17 +37,13 @@ def publish_views(tables: CaseTables) -> dict[str, DataFrame]:
     ``spark.sql("SELECT * FROM vw_casos_uf_ano WHERE nu_ano = :year", {"year": 2024})``.
     """
     pregnancies = indicators.pregnancies(patient_cases(tables))
-    if isinstance(tables, Store):
-        figures = tables.read(KPI_SNAPSHOT)
-    else:
-        figures = indicators.headline_figures(tables.notifications, tables.clinical)
     views = {
         WEEKLY: indicators.reported_weeks(clinical_cases(tables)),
         STATE_YEARS: states.state_years(tables),
         PYRAMID: indicators.age_pyramid(patient_cases(tables)),
         PREGNANCIES: pregnancies,
         PREGNANCIES_AT_RISK: indicators.pregnancies_at_risk(pregnancies),
-        KPI_SNAPSHOT.name: figures,
+        KPI_SNAPSHOT.name: current_figures(tables),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
@@ -65,7 +61,7 @@ def publish_functions(tables: CaseTables) -> None:
     """Define SQL functions for decoding an age, one state's year and the duplicate groups."""
     states.summaries(tables).createOrReplaceTempView("state_year_summaries")
     duplicates.repeated_groups(
-        whole_cases(tables), CASE_KEY, "id_notificacao", "ids_notificacao"
+        whole_cases(tables), CASE_KEY, "id_notificacao", "ids_notificacao", keep=lambda rows: rows
     ).createOrReplaceTempView("duplicate_groups")
     for definition in _FUNCTIONS:
         tables.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")

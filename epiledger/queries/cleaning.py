@@ -14,7 +14,7 @@ def csv_export_read(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line of the CSV exports, with its status and, if sound, its position and text."""
     lines = TableFolder(spark, folder).read(EXPORT_LINES)
     written = exports.convert_csv(lines, work_path(spark, "csv"))
-    return written["records"].union(written["quarantine"]).drop("line_text")
+    return written["records"].union(written["quarantine"]).drop("line_text", "line_count")
 
 
 def typed_notifications(spark: SparkSession, folder: str) -> DataFrame:

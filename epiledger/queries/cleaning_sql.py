@@ -201,7 +201,8 @@ WITH split AS (
                 ELSE field END) END AS fields
     FROM export_lines
 ), assessed AS (
-    SELECT line.*, header.fields AS names,
+    SELECT line.*,
+        list_transform(header.fields, lambda n: if(n = 'arquivo_origem', upper(n), n)) AS names,
         CASE WHEN list_has_all(header.fields, [{each("upper('@')", REQUIRED_FIELDS)}]) IS NOT TRUE
                 THEN 'missing_column'
              WHEN line.fields IS NULL OR len(line.fields) > len(header.fields) THEN 'malformed'

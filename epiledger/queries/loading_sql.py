@@ -3,8 +3,10 @@
 from epiledger.queries.cleaning_sql import (
     BLOCKED_RECORDS,
     CSV_EXPORT_READ,
+    DEDUPLICATE_NOTIFICATIONS,
     KEPT_RECORDS,
     PRESENT_VALUES,
+    REPAIR_CLINICAL_CONTRADICTIONS,
     TYPED_NOTIFICATIONS,
     each,
     integer,
@@ -37,6 +39,20 @@ WITH raw_notifications AS MATERIALIZED (SELECT * FROM ({CSV_EXPORT_READ}) WHERE
 {NOTIFICATION_LOAD}
 """
 
+STRICT_REPAIR_LOAD = f"""
+SELECT row_idx, outcome,
+    CASE WHEN loaded THEN row_number() OVER (PARTITION BY loaded ORDER BY row_idx) END
+        AS id_notificacao,
+    CASE WHEN loaded THEN evolucao_strict END AS evolucao,
+    CASE WHEN loaded THEN dt_obito END AS dt_obito, loaded AND broken_rules IS NOT NULL AS rescued
+FROM (
+    SELECT *, CASE WHEN group_size IS NULL THEN 'removed_duplicate'
+        WHEN broken_rules <> 'death_without_date' THEN 'quarantined' ELSE 'loaded' END AS outcome,
+        outcome = 'loaded' AS loaded
+    FROM ({REPAIR_CLINICAL_CONTRADICTIONS}) LEFT JOIN ({DEDUPLICATE_NOTIFICATIONS}) USING (row_idx)
+        LEFT JOIN ({BLOCKED_RECORDS}) USING (row_idx))
+"""
+
 LOAD_RECONCILIATION = f"""
 SELECT nu_ano, count(*) AS notification_rows, count(*) AS patient_rows, count(*) AS clinical_rows,
     count(*) AS geography_rows, count(*) AS traceability_rows, count(*) AS source_rows,
@@ -96,7 +112,9 @@ WITH forms AS ({TYPED_NOTIFICATIONS}), known (dimension, code, code_name) AS (
 )
 SELECT *, false AS is_new FROM known
 UNION ALL
-SELECT dimension, code, word || ' ' || code, true
+SELECT dimension, code,
+    CASE WHEN word = 'Agravo' AND code LIKE '%A92%' THEN 'Febre pelo vírus Zika'
+         WHEN word = 'País' AND code = '1' THEN 'Brasil' ELSE word || ' ' || code END, true
 FROM used ANTI JOIN known USING (dimension, code) WHERE code IS NOT NULL
 """
 

@@ -21,12 +21,23 @@ def weekly_series_totals(spark: SparkSession, folder: str) -> DataFrame:
     return series.totals(weekly_cases_by_onset(spark, folder))
 
 
+def weekly_series_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten and the last five weeks of the national series."""
+    return series.ends(weekly_cases_by_onset(spark, folder))
+
+
 def reported_week_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Cases per reported week, dated by that week's Monday."""
     reported = indicators.reported_weeks(cases.clinical_cases(TableFolder(spark, folder)))
     return series.reported_calendar(reported)
 
 
+def reported_week_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the whole analysis of the reported weeks: decomposition, forecast and backtest."""
+    tables, period = TableFolder(spark, folder), series.Period(weeks=series.REPORTED)
+    return forecasting.analyse_series(tables, work_path(spark, "analysis"), period)["overview"]
+
+
 def weekly_cases_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's cases per week of first symptoms."""
     return series.state_weeks(TableFolder(spark, folder))

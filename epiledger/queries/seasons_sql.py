@@ -21,6 +21,11 @@ SELECT count(DISTINCT ds) AS weeks, min(ds) AS first_week, max(ds) AS last_week,
 FROM (SELECT {ONSET_WEEK}, classi_fin FROM {CLINICAL_CASES} WHERE {IN_STUDY_PERIOD})
 """
 
+WEEKLY_SERIES_ENDS = f"""
+(SELECT 'first' AS series_end, * FROM ({WEEKLY_CASES_BY_ONSET}) ORDER BY ds LIMIT 10)
+UNION ALL (SELECT 'last', * FROM ({WEEKLY_CASES_BY_ONSET}) ORDER BY ds DESC LIMIT 5)
+"""
+
 REPORTED_WEEK_CALENDAR = f"""
 SELECT ds, count(*) AS total_casos, count(*) FILTER (classi_fin = 1) AS casos_confirmados,
     count(*) FILTER (sem_pri < 100000) AS bare_week_casos

@@ -1,12 +1,13 @@
 """Checking, correcting and auditing stored cases."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiledger.operators import changes, duplicates, integrity, rules
 from epiledger.operators.cases import whole_cases
 from epiledger.plans import kpi, maintenance, reports, stores, verification
 from epiledger.schema import AUDIT, CASE_CHANGES, CASE_KEY, SUBMISSIONS
-from epiledger.sources.scratch import materialize, work_path
+from epiledger.sources.scratch import work_path
 from epiledger.sources.store import Store
 from epiledger.sources.tables import TableFolder
 
@@ -44,10 +45,37 @@ def stored_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_duplicate_members(spark: SparkSession, folder: str) -> DataFrame:
     """The same groups with one row per case, for groups too large to list in a single row."""
-    cases = materialize(whole_cases(TableFolder(spark, folder)).select("id_notificacao", *CASE_KEY))
+    cases = whole_cases(TableFolder(spark, folder))
     return duplicates.repeated_members(cases, CASE_KEY, "id_notificacao")
 
 
+def stored_duplicate_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete the duplicates from a copy of the stored cases, and tell what became of each case."""
+    source, case = TableFolder(spark, folder), F.col("id_notificacao")
+    store = _working_copy(source)
+    members = maintenance.delete_duplicates(store)
+    entries = store.read(AUDIT).groupBy(F.col("row_key").alias("id_notificacao")).count()
+    outcome = F.when(F.col("kept_id").isNull(), "untouched").when(F.col("kept_id") == case, "kept")
+    return (
+        source.notifications.select(case)
+        .join(members, "id_notificacao", "left")
+        .join(entries, "id_notificacao", "left")
+        .select(
+            case,
+            outcome.otherwise("deleted").alias("outcome"),
+            "kept_id",
+            "completeness",
+            F.zeroifnull("count").alias("audit_rows"),
+        )
+    )
+
+
+def store_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the notifications that analyses leave out, and count their defects per year."""
+    tables = TableFolder(spark, folder)
+    return verification.report_quality(tables, work_path(spark, "quality"))["by_year"]
+
+
 def joined_case_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return one wide row per case."""
     return reports.write_case_table(TableFolder(spark, folder), work_path(spark, "cases"))

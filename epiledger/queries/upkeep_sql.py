@@ -1,7 +1,7 @@
 """The upkeep queries restated in DuckDB SQL, over views named like the Parquet tables."""
 
 from epiledger.queries.cleaning_sql import each, insert_age
-from epiledger.schema import CASE_KEY, CLINICAL, GEOGRAPHY
+from epiledger.schema import AUDITED_TABLES, CASE_KEY, CLINICAL, GEOGRAPHY
 
 _KEY = ", ".join(CASE_KEY)
 _PRIMARY_KEYS = {
@@ -55,6 +55,43 @@ SELECT unnest(ids_notificacao) AS id_notificacao, ids_notificacao[1] AS first_id
 FROM ({STORED_DUPLICATE_GROUPS})
 """
 
+_CASE_FIELDS = [name for table in AUDITED_TABLES for name in table.values if name != "id_paciente"]
+
+STORED_DUPLICATE_CLEANUP = f"""
+SELECT id_notificacao, outcome, kept_id, completeness, if(outcome = 'deleted', 3, 0) AS audit_rows
+FROM (
+    SELECT *, CASE WHEN kept_id IS NULL THEN 'untouched'
+        WHEN kept_id = id_notificacao THEN 'kept' ELSE 'deleted' END AS outcome
+    FROM notifications LEFT JOIN (
+        SELECT id_notificacao, {each("(@ IS NOT NULL)::INTEGER", _CASE_FIELDS, " + ")} AS completeness,
+            first_value(id_notificacao) OVER (
+                PARTITION BY {_KEY} ORDER BY completeness DESC, id_notificacao) AS kept_id
+        FROM ({WHOLE_CASES}) QUALIFY count(*) OVER (PARTITION BY {_KEY}) > 1
+    ) USING (id_notificacao))
+"""
+
+_DEFECTS = {
+    "without_patient": "p.id_paciente IS NULL",
+    "without_clinical": "c.id_notificacao IS NULL",
+    "without_geography": "g.id_notificacao IS NULL",
+    "onset_missing": "c.id_notificacao IS NOT NULL AND dt_sin_pri IS NULL",
+    "onset_outside": "year(dt_sin_pri) NOT BETWEEN 2018 AND 2026",
+    "week_corrupt": """c.id_notificacao IS NOT NULL
+        AND coalesce(if(sem_pri < 100000, sem_pri, sem_pri % 100), 0) NOT BETWEEN 1 AND 53""",
+    "without_state": "g.id_notificacao IS NOT NULL AND sg_uf IS NULL",
+}
+
+STORE_QUALITY_REPORT = f"""
+SELECT nu_ano, count(*) AS total_notificacoes,
+    {", ".join(f"count(*) FILTER ({test}) AS {name}" for name, test in _DEFECTS.items())},
+    count(*) FILTER (({" OR ".join(_DEFECTS.values())}) IS NOT TRUE) AS sound_cases
+FROM notifications n LEFT JOIN patients p ON n.id_paciente = p.id_paciente
+    LEFT JOIN clinical_data c ON n.id_notificacao = c.id_notificacao
+    LEFT JOIN case_geography g ON n.id_notificacao = g.id_notificacao
+    LEFT JOIN municipalities ON id_municipio = id_municipio_resi LEFT JOIN states USING (id_uf)
+GROUP BY nu_ano
+"""
+
 POST_LOAD_CHECK = f"""
 SELECT *, duplicate_groups = 0 AS is_clean FROM (
     SELECT {each("(SELECT count(*) FROM @) AS @_rows", _PRIMARY_KEYS)},

@@ -9,13 +9,16 @@ class Table:
     """A table layout. Its first ``key_size`` columns are its primary key.
 
     ``name`` is the table's name in the store and in SQL. ``title`` is its plain name, used in
-    reports and as the file name in a folder of Parquet tables.
+    reports and as the file name in a folder of Parquet tables. The store keeps a ``bucketed`` table
+    in sorted buckets of its first column, within a folder per value of ``partitioned_by``.
     """
 
     name: str
     ddl: str
     title: str = ""
     key_size: int = 1
+    bucketed: bool = False
+    partitioned_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -110,12 +113,15 @@ PATIENTS = Table(
     """id_paciente bigint, id_cbo string, cs_sexo string, nu_idade_n string, idade_anos int,
     cs_gestant int, cs_raca int, cs_escolaridade int""",
     "patients",
+    bucketed=True,
 )
 NOTIFICATIONS = Table(
     "tb_notificacao",
     """id_notificacao bigint, id_paciente bigint, id_agravo string, id_cnes_not string,
     dt_notificacao date, sem_notificacao int, nu_ano int, tp_notificacao int, cs_suspeito string""",
     "notifications",
+    bucketed=True,
+    partitioned_by="nu_ano",
 )
 CLINICAL = Table(
     "tb_dados_clinicos",
@@ -123,18 +129,21 @@ CLINICAL = Table(
     dt_encerramento date, dt_obito date, classi_fin int, criterio int, doenca_trabalho int,
     evolucao int""",
     "clinical_data",
+    bucketed=True,
 )
 GEOGRAPHY = Table(
     "tb_geografia_epidemiologica",
     """id_notificacao bigint, id_municipio_not bigint, id_municipio_resi bigint,
     id_municipio_inf bigint, id_pais_resi bigint, id_pais_inf bigint, tp_autoctonia int""",
     "case_geography",
+    bucketed=True,
 )
 TRACEABILITY = Table(
     "tb_sistema_rastreabilidade",
     """id_notificacao bigint, dt_digitacao date, nduplic_n int, in_vincula int, cs_flxret int,
     flxrecebi int, tp_sistema string, arquivo_origem string, load_name string, row_idx bigint""",
     "traceability",
+    bucketed=True,
 )
 AUDIT = Table(
     "tb_auditoria",

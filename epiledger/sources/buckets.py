@@ -1,10 +1,10 @@
-"""Parquet folders bucketed by primary key, so that tables of one key join without a shuffle.
+"""Parquet folders bucketed and sorted by their first column, so that they join without a shuffle.
 
 Spark takes bucketing only from its catalog, so each call registers an external table for a moment.
 Dropping an external table leaves its files alone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -22,19 +22,32 @@ def _catalog_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def write_bucketed(frame: DataFrame, table: Table, path: str, buckets: int) -> None:
-    """Write one file per bucket, sorted by key."""
-    writer = frame.repartition(buckets, *table.key).write.format("parquet").option("path", path)
+    """Write one sorted file per bucket and, if the table is partitioned, per partition."""
+    key = table.columns[0]
+    writer = frame.repartition(buckets, key).write.format("parquet").option("path", path)
+    if table.partitioned_by:
+        writer = writer.partitionBy(table.partitioned_by)
     with _catalog_name(frame.sparkSession) as name:
-        writer.bucketBy(buckets, *table.key).sortBy(*table.key).saveAsTable(name)
+        writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+
 
+def read_bucketed(
+    spark: SparkSession, table: Table, parent: str, folders: Sequence[str], buckets: int
+) -> DataFrame:
+    """Read ``write_bucketed`` folders as one table, with the planner aware of the buckets.
 
-def read_bucketed(spark: SparkSession, table: Table, path: str, buckets: int) -> DataFrame:
-    """Read what ``write_bucketed`` wrote, with the planner aware of the buckets."""
-    key, location = ", ".join(table.key), path.replace("\\", "\\\\").replace("'", "\\'")
+    The folders lie in ``parent`` and are named like partitions, ``name=value``.
+    """
+    path = parent + "/{" + ",".join(folders) + "}"
     with _catalog_name(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({table.ddl}) USING parquet CLUSTERED BY ({key}) "
-            f"SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"CREATE TABLE {name} ({table.ddl}) USING parquet "
+            f"OPTIONS (path {_quoted(path)}, basePath {_quoted(parent)}) "
+            f"CLUSTERED BY ({table.columns[0]}) INTO {buckets} BUCKETS"
         )
-        return spark.table(name)
+        return spark.table(name).select(*table.columns)

@@ -4,6 +4,7 @@ from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _naming = Lock()
 
@@ -23,6 +24,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -49,6 +54,13 @@ class FileSystem:
         return created
 
 
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """A digest of the names, sizes and times of the files in a file, folder or glob."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "{} files, {}".format(*files.agg(F.count("*"), digest).first())
+
+
 class OwnFolder:
     """A uniquely named folder that this run creates under ``parent``, and so may remove."""
 

@@ -1,9 +1,10 @@
 """The store: Parquet folders, and a list of those that count.
 
 A case spans five tables, and nobody may see it in only some of them. So a commit writes new
-folders with Spark and then adds one numbered file to ``_commits`` that names every current
-folder. Output of a job that died before that is never read. Files are never changed or removed,
-which also keeps earlier versions readable.
+folders with Spark and then adds one numbered file to ``_commits`` that names them. A reset or a
+compaction names all current folders instead, so that readers needn't look further back. Output of
+a job that died before its commit is never read. Files are never changed or removed, which also
+keeps earlier versions readable.
 """
 
 import json
@@ -23,8 +24,9 @@ from epiledger.sources.tables import CaseTables, TableFolder, conform, empty_tab
 
 DELETED = "is_deleted"
 
-# Every read applies a table's pending edits, so this many folders of them are combined into one.
+# Every read applies a table's pending edits, so beyond this many folders the newest are combined.
 MAX_PENDING_EDITS = 16
+_TINY_EDIT_BYTES = 256 << 10
 
 Frames = Mapping[Table, DataFrame]
 
@@ -43,10 +45,31 @@ def _edit_layout(table: Table) -> Table:
     return Table(table.name, f"{table.ddl}, {DELETED} boolean", key_size=table.key_size)
 
 
+def _change(
+    table: Table,
+    buckets: int | None,
+    rows: Sequence[str] = (),
+    edits: Sequence[str] = (),
+    kept: tuple[int, int] = (0, 0),
+) -> dict:
+    """A commit's record of one table: its new folders, after the ``kept`` first of rows and edits."""
+    return {
+        "columns": " ".join(table.ddl.split()),
+        "key_size": table.key_size,
+        "bucketed": table.bucketed,
+        "partitioned_by": table.partitioned_by,
+        "buckets": buckets,
+        "kept": kept,
+        "rows": list(rows),
+        "edits": list(edits),
+    }
+
+
 class Store(CaseTables):
     """One version of the store at ``root``: the latest, unless another is asked for.
 
-    All reads through one object agree with each other. It moves on only by its own commits.
+    All reads through one object agree with each other. It moves on only by its own commits and by
+    ``catch_up``.
     """
 
     layout = STORE_TABLES
@@ -55,30 +78,46 @@ class Store(CaseTables):
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
-        self.version = self._latest_version() if version is None else version
+        self.version = 0
         self._tables: dict[str, dict] = {}
         # What jobs recorded along with their commits: id counters and progress.
         self.state: Mapping[str, Any] = {}
-        if self.version:
-            manifest = json.loads(self._files.read_text(self._commit_path(self.version)))
-            self._tables, self.state = manifest["tables"], manifest["state"]
+        self.catch_up(version)
+
+    @property
+    def buckets(self) -> int:
+        """The buckets of the case tables; by default one per core of the first job to write one."""
+        return self.state.get("buckets") or self.spark.sparkContext.defaultParallelism
+
+    def catch_up(self, version: int | None = None) -> None:
+        """Move on to a later version: the latest, unless another is asked for."""
+        commits = []
+        for number in range(self._latest_version() if version is None else version, self.version, -1):
+            commits.append((number, json.loads(self._files.read_text(self._commit_path(number)))))
+            if not commits[-1][1].get("partial"):
+                break
+        for number, commit in reversed(commits):
+            self._apply(number, commit)
 
     def read(self, table: Table) -> DataFrame:
         folders, pending = self._folders(table)
-        if buckets := self._tables.get(table.name, {}).get("buckets"):
-            return read_bucketed(self.spark, table, f"{self.root}/{folders[0]}", buckets)
-        rows = self._scan(table, folders)
+        if folders and (buckets := self._buckets_of(table)):
+            names = [folder.rpartition("/")[2] for folder in folders]
+            rows = read_bucketed(self.spark, table, f"{self.root}/{table.name}", names, buckets)
+        else:
+            rows = self._scan(table, folders)
         return apply_edits(rows, self._latest_edits(table, pending), table) if pending else rows
 
     def written_tables(self) -> list[Table]:
         """Every table that a commit has touched, the jobs' side tables included."""
+        settings = ("key_size", "bucketed", "partitioned_by")
         return [
-            Table(name, entry["columns"], key_size=entry["key_size"])
+            Table(name, entry["columns"], **{key: entry[key] for key in settings if key in entry})
             for name, entry in self._tables.items()
         ]
 
     def changed_in(self, table: Table) -> int:
-        """The version that last touched the table, or 0."""
+        """The version that last changed the table's rows, or 0. Compaction changes none."""
         return self._tables.get(table.name, {}).get("version", 0)
 
     def commit(
@@ -95,49 +134,46 @@ class Store(CaseTables):
         row per key, which is inserted or overwrites the stored one, or deletes it if its optional
         ``is_deleted`` column says so. It writes only edits, however large the table is.
         """
-        append, merge, replace = append or {}, merge or {}, replace or {}
-        entries, edits = {}, []
-        for table in (*append, *merge, *replace):
-            entries[table] = ([], []) if table in replace else self._folders(table)
-        for table, frame in merge.items():
-            folders, pending = entries[table]
-            if len(pending) >= MAX_PENDING_EDITS:
-                frame, entries[table] = self._latest_edits(table, pending, frame), (folders, [])
-            edits.append((_edit_layout(table), frame))
-        written = self._write_all([*append.items(), *edits, *replace.items()])
-
-        tables = dict(self._tables)
-        for table, (folders, pending) in entries.items():
-            (pending if table in merge else folders).append(written[table.name])
-            tables[table.name] = self._entry(table, folders, pending)
-        self._publish(tables, {**self.state, **(state or {})})
+        steps = [
+            (table.name, partial(write, table, frame))
+            for write, frames in ((self._append, append), (self._merge, merge), (self._replace, replace))
+            for table, frame in (frames or {}).items()
+        ]
+        if len(dict(steps)) < len(steps):
+            raise ValueError("A commit changes each table in one way only.")
+        self._publish(self._run(dict(steps)), state or {}, is_partial=True)
 
     def compact(self, *tables: Table, buckets: int | None = None) -> None:
         """Rewrite tables that many commits have fragmented; their contents stay the same.
 
-        With ``buckets``, those that share a key join without a shuffle until they next change.
+        ``buckets`` changes the number of buckets for these tables and for those begun later.
         """
-        writes = [partial(self.write_folder, table, self.read(table), buckets) for table in tables]
-        entries = {
-            table.name: self._entry(table, [folder]) | {"buckets": buckets}
-            for table, folder in zip(tables, run_together(self.spark, writes))
-        }
-        self._publish(self._tables | entries, self.state)
+        steps = {t.name: partial(self._replace, t, self.read(t), buckets) for t in tables}
+        entries = self._tables | self._run(steps)
+        for table in tables:
+            entries[table.name]["version"] = self.changed_in(table)
+        self._publish(entries, {**self.state, "buckets": buckets or self.buckets})
 
-    def reset(self, contents: Frames) -> None:
+    def reset(self, contents: Frames, buckets: int | None = None) -> None:
         """Start afresh with only these rows, forgetting all other tables and all state."""
-        written = self._write_all(list(contents.items()))
-        self._start_generation({table: written[table.name] for table in contents})
+        steps = {t.name: partial(self._replace, t, rows, buckets) for t, rows in contents.items()}
+        state = {"generation": self.version + 1, "buckets": buckets or self.buckets}
+        self._publish(self._run(steps), state)
 
     def reset_to(self, paths: Mapping[Table, str]) -> None:
-        """Start afresh from existing Parquet tables, sharing their files without writing there."""
-        self._start_generation(
-            {table: FileSystem(self.spark, path).qualify(path) for table, path in paths.items()}
-        )
+        """Start afresh from existing Parquet tables, sharing their files without writing there.
+
+        Those tables have no buckets until they are compacted.
+        """
+        entries = {
+            table.name: _change(table, None, [FileSystem(self.spark, path).qualify(path)])
+            for table, path in paths.items()
+        }
+        self._publish(entries, {"generation": self.version + 1})
 
     def write_folder(self, table: Table, frame: DataFrame, buckets: int | None = None) -> str:
         """Write rows to a new folder that no version names yet; return it relative to the root."""
-        folder = f"{table.name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
+        folder = f"{table.name}/commit={self.version + 1:08d}-{uuid4().hex[:12]}"
         rows, path = conform(frame, table), f"{self.root}/{folder}"
         if buckets:
             write_bucketed(rows, table, path, buckets)
@@ -145,35 +181,65 @@ class Store(CaseTables):
             rows.write.parquet(path)
         return folder
 
-    def _write_all(self, frames: list[tuple[Table, DataFrame]]) -> dict[str, str]:
-        names = [table.name for table, _ in frames]
-        if len(set(names)) < len(names):
-            raise ValueError(f"A commit changes each table in one way only, got {names}.")
-        writes = [partial(self.write_folder, table, frame) for table, frame in frames]
-        return dict(zip(names, run_together(self.spark, writes)))
+    def _run(self, steps: Mapping[str, partial]) -> dict[str, dict]:
+        return dict(zip(steps, run_together(self.spark, steps.values())))
 
-    def _folders(self, table: Table) -> tuple[list[str], list[str]]:
-        entry = self._tables.get(table.name, {})
-        return list(entry.get("rows", [])), list(entry.get("edits", []))
-
-    def _entry(self, table: Table, folders: Sequence[str], pending: Sequence[str] = ()) -> dict:
-        return {
-            "columns": " ".join(table.ddl.split()),
-            "key_size": table.key_size,
-            "version": self.version + 1,
-            "rows": folders,
-            "edits": pending,
-        }
+    def _append(self, table: Table, rows: DataFrame) -> dict:
+        buckets, (folders, pending) = self._buckets_of(table), self._folders(table)
+        written = self.write_folder(table, rows, buckets)
+        return _change(table, buckets, [written], kept=(len(folders), len(pending)))
+
+    def _replace(self, table: Table, rows: DataFrame, buckets: int | None = None) -> dict:
+        buckets = buckets or self.buckets if table.bucketed else None
+        return _change(table, buckets, [self.write_folder(table, rows, buckets)])
+
+    def _merge(self, table: Table, edits: DataFrame) -> dict:
+        folders, pending = self._folders(table)
+        kept = self._edits_to_keep(pending)
+        written = self.write_folder(_edit_layout(table), self._latest_edits(table, pending[kept:], edits))
+        return _change(table, self._buckets_of(table), edits=[written], kept=(len(folders), kept))
+
+    def _edits_to_keep(self, pending: list[str]) -> int:
+        """How many of the oldest edit folders stay as they are.
 
-    def _start_generation(self, folders: Mapping[Table, str]) -> None:
-        tables = {table.name: self._entry(table, [folder]) for table, folder in folders.items()}
-        self._publish(tables, {"generation": self.version + 1})
+        Unless it is tiny, a folder is rewritten only along with newer ones that are as large
+        together, so small batches never pay for a large earlier one.
+        """
+        if len(pending) < MAX_PENDING_EDITS:
+            return len(pending)
+        sizes = [self._files.size(f"{self.root}/{folder}") for folder in pending]
+        for place, size in enumerate(sizes):
+            if size <= max(sum(sizes[place + 1 :]), _TINY_EDIT_BYTES):
+                return place
+        return len(pending) - 1
 
-    def _publish(self, tables: dict, state: Mapping[str, Any]) -> None:
-        manifest = json.dumps({"tables": tables, "state": state}, indent=1)
-        if not self._files.create_text(self._commit_path(self.version + 1), manifest):
+    def _folders(self, table: Table) -> tuple[list[str], list[str]]:
+        entry = self._tables.get(table.name, {})
+        return entry.get("rows", []), entry.get("edits", [])
+
+    def _buckets_of(self, table: Table) -> int | None:
+        """All folders of a table have the same buckets, so the first decides for those that follow."""
+        if self._folders(table)[0]:
+            return self._tables[table.name].get("buckets")
+        return self.buckets if table.bucketed else None
+
+    def _publish(self, tables: dict, state: Mapping[str, Any], is_partial: bool = False) -> None:
+        commit = {"partial": is_partial, "tables": tables, "state": dict(state)}
+        if any(entry.get("buckets") for entry in tables.values()):
+            commit["state"].setdefault("buckets", self.buckets)
+        if not self._files.create_text(self._commit_path(self.version + 1), json.dumps(commit)):
             raise CommitConflict(f"{self.root} has moved past version {self.version}.")
-        self._tables, self.state, self.version = tables, state, self.version + 1
+        self._apply(self.version + 1, commit)
+
+    def _apply(self, version: int, commit: dict) -> None:
+        if not commit.get("partial"):
+            self._tables, self.state = {}, {}
+        for name, change in commit["tables"].items():
+            entry = {"version": version, **change}
+            for kind, kept in zip(("rows", "edits"), entry.pop("kept", (0, 0))):
+                entry[kind] = self._tables.get(name, {}).get(kind, [])[:kept] + entry[kind]
+            self._tables[name] = entry
+        self.state, self.version = {**self.state, **commit["state"]}, version
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -197,7 +263,7 @@ class Store(CaseTables):
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a galloping search finds the last without listing them all."""
-        version, step = 0, 1
+        version, step = self.version, 1
         while step:
             if self._files.exists(self._commit_path(version + step)):
                 version, step = version + step, step * 2

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epiledger.functions.evaluation import computed_once
 from epiledger.functions.weeks import STUDY_YEARS, monday_of, within_years
-from epiledger.operators.cases import RESIDENCE, residences
+from epiledger.operators.cases import RESIDENCE, with_residence
 from epiledger.operators.duplicates import best_records, group_key
-from epiledger.operators.joins import broadcast_if_small
 from epiledger.operators.records import typed, with_types
 from epiledger.operators.rules import screen_records
 from epiledger.schema import FORM, FORM_AS_TEXT, FORM_KEY, Table
+from epiledger.sources.scratch import materialize
 from epiledger.sources.store import Store
 from epiledger.streaming import sink
 
@@ -28,6 +28,9 @@ BEST_RECORDS = Table(
 WEEKLY_STATE_CASES = Table(
     "weekly_state_cases", "sg_uf string, ds date, reports bigint, total_casos bigint", key_size=2
 )
+WEEKLY_TOWN_REPORTS = Table(
+    "weekly_town_reports", f"{RESIDENCE} bigint, ds date, reports bigint", key_size=2
+)
 
 
 def ingest(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -67,32 +70,48 @@ def count_weekly_cases(
 
     Streaming ``dropDuplicates`` would send all copies of a key to one task. An aggregate reduces
     them before the shuffle, so one is kept per key instead, beside one per week: a key is new as
-    long as the first batch that brought it is also the latest.
+    long as the first batch that brought it is also the latest. Counts run per municipality, and
+    only what a batch adds to them meets the lookup tables.
     """
     read = records.select(group_key(), typed("dt_sin_pri"), typed("id_mn_resi").alias(RESIDENCE))
     located = (
         computed_once(read, "dt_sin_pri", RESIDENCE)
-        .where(within_years(F.col("dt_sin_pri"), years))
-        .join(broadcast_if_small(residences(store)), RESIDENCE)
-        .join(broadcast_if_small(store.states), "id_uf")
+        .where(within_years(F.col("dt_sin_pri"), years) & F.col(RESIDENCE).isNotNull())
         .withColumns({"ds": monday_of(F.col("dt_sin_pri")), "batch_time": F.current_timestamp()})
     )
-    week = WEEKLY_STATE_CASES.key
+    week = WEEKLY_TOWN_REPORTS.key
     running = located.groupingSets([[*week, "group_key"], week], *week, "group_key").agg(
         F.count("*").alias("reports"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     )
 
     def write(batch, current, state):
         is_week = F.col("group_key").isNull()
-        revised = (
-            batch.groupBy(*week)
-            .agg(
+        towns = materialize(
+            batch.groupBy(*week).agg(
                 F.max(F.when(is_week, F.col("reports"))).alias("reports"),
                 F.count_if(~is_week & F.col("is_new")).alias("new_cases"),
             )
-            .join(current.read(WEEKLY_STATE_CASES).drop("reports"), week, "left")
-            .withColumn("total_casos", F.zeroifnull("total_casos") + F.col("new_cases"))
         )
-        current.commit(merge={WEEKLY_STATE_CASES: revised}, state=state)
+        edits = {WEEKLY_TOWN_REPORTS: towns, WEEKLY_STATE_CASES: _revised_weeks(towns, current)}
+        current.commit(merge=edits, state=state)
 
     return sink.start(running, store, "weekly_cases", write, "update", every)
+
+
+def _revised_weeks(towns: DataFrame, store: Store) -> DataFrame:
+    """The state weeks after adding what is new in a batch's counts per municipality."""
+    counted = store.read(WEEKLY_TOWN_REPORTS).withColumnRenamed("reports", "counted")
+    added = (
+        with_residence(towns.join(counted, WEEKLY_TOWN_REPORTS.key, "left"), store)
+        .groupBy(*WEEKLY_STATE_CASES.key)
+        .agg(
+            F.sum(F.col("reports") - F.zeroifnull("counted")).alias("new_reports"),
+            F.sum("new_cases").alias("new_cases"),
+        )
+    )
+    return added.join(store.read(WEEKLY_STATE_CASES), WEEKLY_STATE_CASES.key, "left").withColumns(
+        {
+            "reports": F.zeroifnull("reports") + F.col("new_reports"),
+            "total_casos": F.zeroifnull("total_casos") + F.col("new_cases"),
+        }
+    )

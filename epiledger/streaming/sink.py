@@ -51,16 +51,21 @@ def start(
     new one.
     """
     root, last_batch = store.root, f"stream:{name}"
+    current = None
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
+        nonlocal current
         spark = batch.sparkSession
-        while batch_id > (current := Store(spark, root)).state.get(last_batch, -1):
+        current = current or Store(spark, root)
+        current.catch_up()
+        while batch_id > current.state.get(last_batch, -1):
             try:
                 with scratch_scope(spark):
                     write(batch, current, {last_batch: batch_id})
                 return
             except CommitConflict:
                 log.info("Stream %s: another job committed first, redoing batch %d", name, batch_id)
+                current.catch_up()
         # Stateful operators only save their state if their output is consumed.
         batch.write.format("noop").mode("append").save()
 

@@ -42,12 +42,25 @@ def test_a_patient_with_a_third_of_all_notifications_is_spread_over_tasks(spark,
     assert np.max(shares) < 120_000 / 4
 
 
-def test_only_frames_of_known_small_size_are_broadcast(spark):
+def test_only_frames_of_known_small_size_are_broadcast(spark, settings):
+    with settings(SHUFFLES_AS_PLANNED):
+        assert not joins.is_small(spark.range(1))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "2m"}):
+        assert joins.is_small(spark.range(200_000)) and not joins.is_small(spark.range(300_000))
     assert joins.is_small(materialize(spark.range(1000)))
     assert not joins.is_small(spark.range(10**9))
     assert not joins.is_small(spark.range(10**9).groupBy(F.col("id") % 2).count())
 
 
+def test_a_group_with_a_third_of_the_rows_lists_all_its_ids_in_order(spark, settings, monkeypatch):
+    monkeypatch.setattr(duplicates, "IDS_PER_RANGE", 1_000)
+    rows = spark.range(60_000).selectExpr("xxhash64(id) AS member", "if(id % 3 = 0, NULL, id) AS part")
+    with settings(SHUFFLES_AS_PLANNED):
+        found = duplicates.repeated_groups(rows, ["part"], "member", "members").collect()
+    members = sorted(row.member for row in rows.where("part IS NULL").collect())
+    assert found == [(None, 20_000, members)]
+
+
 def test_numbers_run_through_all_partitions_without_gaps(spark, settings):
     rows = spark.range(5000).select(F.xxhash64("id").alias("key"))
     with settings(SHUFFLES_AS_PLANNED):

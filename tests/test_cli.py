@@ -35,6 +35,8 @@ def test_from_csv_to_answers(spark, run, tmp_path):
     reported = set(run("load", export, store).splitlines())
     assert {"obito_sem_data:1", "appended:2", "removed_duplicate:1", "quarantined:1"} < reported
     (unreadable,) = Store(spark, str(store)).read(load.UNREADABLE_LINES).collect()
+    assert "malformed:1" in reported
+    assert load.Progress.of(Store(spark, str(store)), str(export)).block_rows == 20_000
     assert (unreadable.line_no, unreadable.line_text) == (6, 'A928,"2024-03-04')
 
     assert "is_clean|true" in run("check", store)
@@ -61,10 +63,47 @@ def test_forecast_options_reach_the_job(spark, run, awkward_folder, tmp_path):
 def test_the_steps_of_a_load_chain_through_parquet(run, tmp_path):
     (tmp_path / "export.csv").write_text(EXPORT)
     converted = run("convert", tmp_path / "export.csv", tmp_path / "text")
-    assert converted.split() == ["records:4", "quarantine:1"]
+    assert converted.split() == ["records:4", "quarantine:1", "malformed:1"]
     records = (tmp_path / "text" / "destination=records", "--parquet")
     assert run("validate", *records, tmp_path / "valid").split() == ["accepted:3", "quarantine:1"]
-    assert run("deduplicate", *records, tmp_path / "kept").split() == ["kept:3"]
+    assert run("deduplicate", *records, tmp_path / "kept").split() == ["read:4", "kept:3"]
+
+
+@pytest.mark.parametrize("command", ["validate", "deduplicate", "duplicates"])
+def test_unreadable_records_are_counted_and_written(spark, run, tmp_path, command):
+    (tmp_path / "export.csv").write_text(EXPORT + "swallowed,by,the,open,quote\n")
+    reported = run(command, tmp_path / "export.csv", tmp_path / "out").split()
+    assert reported[-2:] == ["in_open_quote:1", "malformed:1"]
+    written = spark.read.parquet(str(tmp_path / "out-unreadable"))
+    assert sorted(row.line_no for row in written.collect()) == [6, 7]
+
+
+def test_a_file_without_a_required_column_fails_the_command(run, tmp_path):
+    (tmp_path / "export.csv").write_text(EXPORT.replace("CS_SEXO", "SEX"))
+    with pytest.raises(SystemExit, match="required column"):
+        run("validate", tmp_path / "export.csv", tmp_path / "out")
+
+
+def test_new_files_in_a_loaded_folder_are_not_skipped_silently(run, tmp_path):
+    inbox, store = tmp_path / "inbox", tmp_path / "store"
+    inbox.mkdir()
+    (inbox / "a.csv").write_text(EXPORT)
+    run("reset", store, "--buckets", 2)
+    assert run("load", inbox, store) == run("load", inbox, store)
+    (inbox / "b.csv").write_text(EXPORT)
+    with pytest.raises(SystemExit, match="have changed"):
+        run("load", inbox, store)
+
+
+def test_the_study_years_and_the_kind_of_week_can_be_chosen(spark, run, awkward_folder, tmp_path):
+    options = ("--years", 2020, 2021, "--weeks", "reported", "--first", 2, "--last", 1)
+    run("analyse", awkward_folder, tmp_path, *options)
+    ends = spark.read.parquet(str(tmp_path / "series_ends")).orderBy("ds")
+    assert ends.select("series_end", "iso_year", "iso_week").collect() == [
+        ("first", 2020, 5),
+        ("first", 2020, 47),
+        ("last", 2021, 52),
+    ]
 
 
 def test_a_parquet_export_without_its_required_columns_is_refused(run, awkward, tmp_path):

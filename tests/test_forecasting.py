@@ -1,3 +1,4 @@
+import os
 from datetime import date, timedelta
 
 import numpy as np
@@ -209,6 +210,40 @@ def test_the_national_backtest_beats_the_training_mean(spark, sample_folder):
     assert dict(scored.collect()) == pytest.approx(expected.dropna().to_dict())
 
 
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_interval_holds_on_weeks_that_the_model_has_not_seen(spark, size):
+    tested = seasons.forecast_backtest(spark, os.path.join(os.environ["TEST_DATA_DIR"], size))
+    tested = tested.toPandas()
+    assert 0.85 <= tested.y.between(tested.yhat_lower, tested.yhat_upper).mean() <= 0.99
+
+
+def test_the_interval_is_wider_at_the_peak_when_the_noise_is():
+    level = 200 + 180 * np.sin(2 * np.pi * np.arange(364) * 7 / 365.25)
+    counts = level * np.random.default_rng(2).lognormal(0, 0.2, 364)
+    margin = additive_model.fit_and_predict(7.0 * np.arange(364), counts[:312], 0.05)["margin"][312:]
+    assert margin[level[312:].argmax()] > 2 * margin[level[312:].argmin()]
+
+
+@pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder"])
+def test_the_analysis_of_reported_weeks(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    result = seasons.reported_week_analysis(spark, folder)
+    history = f"SELECT ds, total_casos FROM ({seasons_sql.REPORTED_WEEK_CALENDAR})"
+    assert_matches_sql(result.where("total_casos > 0").select("ds", "total_casos"), history, folder)
+
+    rows = result.orderBy("ds").toPandas()
+    past, future, tested = rows[~rows.is_future], rows[rows.is_future], rows.dropna(subset="cutoff")
+    assert set(np.diff(past.ds)) == {timedelta(7)}
+    assert list(future.ds) == [past.ds.max() + timedelta(6 + 7 * week) for week in range(52)]
+    assert (rows.yhat.isna() == (rows.total_casos == 0)).all()
+    assert future[["total_casos", "trend", "seasonal", "cutoff"]].isna().all(axis=None)
+    split = past.dropna(subset="trend")
+    assert np.allclose(split.trend + split.seasonal + split.residual, split.total_casos)
+    assert all(timedelta(1) <= ahead <= timedelta(180) for ahead in tested.ds - tested.cutoff)
+    assert tested.backtest_yhat.between(tested.backtest_lower, tested.backtest_upper).all()
+    assert len(tested) > 10 and (tested.total_casos > 0).all()
+
+
 def test_state_backtests_cover_every_fold_with_a_year_of_training(spark, sample_folder):
     tested = seasons.state_forecast_backtests(spark, sample_folder)
     assert_matches_sql(

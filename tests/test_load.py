@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiledger import schema
-from epiledger.operators import integrity
+from epiledger.operators import dimensions, integrity
 from epiledger.plans import exports, load, stores
 from epiledger.queries import cleaning_sql, loading_sql
 from epiledger.sources import csv_export
 from epiledger.sources.store import Store
-from epiledger.sources.tables import TableFolder
+from epiledger.sources.tables import FrameTables, TableFolder
 from tests.comparison import assert_matches_sql
-from tests.made_up import csv_line
+from tests.made_up import csv_line, frame
 
 
 @pytest.fixture(scope="module")
@@ -67,10 +67,10 @@ def test_a_failed_load_resumes_without_loss_or_repeats(spark, awkward, tmp_path,
     store = stores.copy_into_store(awkward, str(tmp_path), schema.LOOKUP_TABLES)
     options, write_folder = load.Options(block_rows=200), store.write_folder
 
-    def fail_in_second_block(table, rows):
+    def fail_in_second_block(table, *arguments):
         if table == schema.GEOGRAPHY and load.Progress.of(store, "export").blocks_done:
             raise OSError("disk full")
-        return write_folder(table, rows)
+        return write_folder(table, *arguments)
 
     monkeypatch.setattr(store, "write_folder", fail_in_second_block)
     with pytest.raises(load.BlockFailed, match="block 2"):
@@ -80,7 +80,7 @@ def test_a_failed_load_resumes_without_loss_or_repeats(spark, awkward, tmp_path,
     assert len(list((tmp_path / schema.PATIENTS.name).iterdir())) == 2
     case_tables = (*schema.AUDITED_TABLES, schema.TRACEABILITY)
     progress = load.Progress.of(reopened, "export")
-    assert progress.blocks_done == 1 and 0 < progress.cases_done <= 200
+    assert progress.blocks_done == 1 and progress.cases_done == 200
     assert {reopened.read(table).count() for table in case_tables} == {progress.cases_done}
     assert reopened.read(schema.AUDIT).count() == 4 * progress.cases_done
 
@@ -105,6 +105,43 @@ def test_merging_the_same_export_again_appends_nothing(awkward, awkward_store):
     assert awkward.clinical.exceptAll(awkward_store.clinical).isEmpty()
 
 
+def test_the_export_is_scanned_three_times(spark, awkward, awkward_store, awkward_rows):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    raw = awkward.raw_export
+    load.load_export(raw.mapInArrow(counted, raw.schema), awkward_store, "export")
+    assert rows_read.value == 3 * len(awkward_rows[schema.RAW_EXPORT])
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_only_the_strict_repair_loads_a_death_before_the_onset(spark, tmp_path, strict):
+    record = {"row_idx": 0, "dt_sin_pri": "2020-05-02", "dt_obito": "2020-05-01", "evolucao": "2"}
+    store, options = Store(spark, str(tmp_path)), load.Options(strict_repair=strict)
+    progress = load.load_export(frame(spark, schema.RAW_EXPORT, [record]), store, "export", options)
+    assert progress.outcomes == {load.APPENDED if strict else load.QUARANTINED: 1}
+    assert (progress.repairs["obito_antes_sintoma"], progress.repairs["rescued"]) == (1, strict)
+    assert store.clinical.select("evolucao", "dt_obito").collect() == [(9, None)] * strict
+
+
+def test_new_codes_get_their_names_and_even_a_placeholder_state(spark):
+    placeholder = {"id_uf": 98, "sg_uf": "98", "nm_uf": dimensions.UNKNOWN_STATE}
+    tables = FrameTables({schema.STATES: frame(spark, schema.STATES, [placeholder])})
+    records = [
+        {"id_municip": "980001", "id_mn_resi": "970001", "id_agravo": "XA92", "id_pais": "1.0"},
+        {"id_municip": "980002.0", "id_agravo": "a92", "id_pais": "11"},
+    ]
+    added = dimensions.missing_rows(frame(spark, schema.RAW_EXPORT, records), tables)
+    towns = added[schema.MUNICIPALITIES].select("id_municipio", "id_uf")
+    assert dict(towns.collect()) == {980001: 98, 970001: None, 980002: None}
+    assert dict(added[schema.COUNTRIES].collect()) == {1: "Brasil", 11: "País 11"}
+    assert dict(added[schema.DISEASES].collect()) == {"XA92": dimensions.ZIKA, "a92": "Agravo a92"}
+
+
 def test_lines_keep_their_numbers_across_splits_and_compression(spark, settings, tmp_path):
     lines = [f"line {number}" if number % 50 else "" for number in range(1, 3001)]
     (tmp_path / "plain.csv").write_text("\r\n".join(lines) + "\r\n", encoding="utf-8-sig")

@@ -1,9 +1,12 @@
 import json
+from datetime import UTC, date, datetime
+
+import pytest
 
 from epiledger import schema
-from epiledger.operators import integrity
+from epiledger.operators import amendments, audit, duplicates, integrity
 from epiledger.operators.cases import whole_cases
-from epiledger.plans import maintenance
+from epiledger.plans import maintenance, verification
 from epiledger.sources.store import Store
 from tests import one_by_one
 from tests.made_up import frame
@@ -45,7 +48,8 @@ def test_a_feed_of_changes_is_applied_as_if_one_by_one(awkward, awkward_rows, aw
     assert awkward_store.patients.count() == awkward.patients.count()
 
 
-def test_a_deleted_case_can_be_submitted_again_under_a_new_id(spark, tmp_path):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_deleted_case_can_be_submitted_again_under_a_new_id(spark, tmp_path, compacted):
     store = Store(spark, str(tmp_path))
 
     def submit(number):
@@ -57,5 +61,92 @@ def test_a_deleted_case_can_be_submitted_again_under_a_new_id(spark, tmp_path):
     assert (submit(1), submit(2)) == (1, maintenance.DUPLICATE_ID)
     deletion = {"change_id": 1, "change_kind": "delete", "id_notificacao": 1}
     maintenance.apply_changes(frame(spark, schema.CASE_CHANGES, [deletion]), store)
+    if compacted:
+        store.compact(*store.written_tables())
     assert submit(3) == 2
     assert integrity.primary_keys(store).where("NOT is_sound").collect() == []
+
+
+def test_amendments_apply_in_order_and_only_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    stored = {
+        schema.NOTIFICATIONS: [{"id_notificacao": n, "id_paciente": 5, "nu_ano": 2020} for n in (1, 2)],
+        schema.PATIENTS: [{"id_paciente": 5, "id_cbo": "007", "cs_sexo": "I", "cs_raca": 9}],
+    }
+    store.commit(append={table: frame(spark, table, rows) for table, rows in stored.items()})
+    offered = {
+        schema.PATIENTS: [
+            {"change_id": 3, "id_notificacao": 2, "cs_sexo": "F", "nu_idade_n": "4031"},
+            {"change_id": 1, "id_notificacao": 1, "cs_sexo": "M", "cs_raca": 9},
+            {"change_id": 4, "id_notificacao": 1, "cs_sexo": "F "},
+            {"change_id": 5, "id_notificacao": 9, "cs_sexo": "F "},
+        ],
+        schema.NOTIFICATIONS: [
+            {"change_id": 1, "id_notificacao": 1, "nu_ano": 2021},
+            {"change_id": 2, "id_notificacao": 2, "id_agravo": "D9"},
+        ],
+    }
+    feeds = {t: frame(spark, amendments.feed_layout(t), rows * 2) for t, rows in offered.items()}
+    verdicts = maintenance.amend(feeds, store).orderBy("nome_tabela", "change_id")
+    assert [(row.status, row.reason) for row in verdicts.collect()] == [
+        ("applied", None),
+        ("refused", "unknown_disease"),
+        ("applied", None),
+        ("applied", None),
+        ("refused", "cs_sexo_too_long"),
+        ("idle", None),
+    ]
+    assert maintenance.amend(feeds, store).isEmpty()
+
+    assert store.patients.collect() == [(5, "007", "F", "4031", 31, None, None, None)]
+    assert dict(store.notifications.select("id_notificacao", "nu_ano").collect()) == {1: 2021, 2: 2020}
+    first, second, third = store.read(schema.AUDIT).orderBy("id_auditoria").collect()
+    assert [entry.columns_changed for entry in (first, second, third)] == [1, 4, 1]
+    assert second.dados_antigos == first.dados_novos and third.id_auditoria == 3
+
+
+def test_deleting_duplicates_leaves_a_clean_store_and_can_be_undone(awkward, awkward_store, tmp_path):
+    members = maintenance.delete_duplicates(awkward_store)
+    deleted = members.where("id_notificacao != kept_id").count()
+    assert deleted == awkward_store.read(maintenance.DELETED_DUPLICATES).count() > 100
+    assert integrity.primary_keys(awkward_store).where("NOT is_sound").collect() == []
+    remaining = whole_cases(awkward_store)
+    assert duplicates.repeated_members(remaining, schema.CASE_KEY, "id_notificacao").isEmpty()
+    version = awkward_store.version
+    assert maintenance.delete_duplicates(awkward_store).isEmpty() and awkward_store.version == version
+
+    long_ago = datetime(2000, 1, 1, tzinfo=UTC)
+    restored = verification.restore(awkward_store, long_ago, str(tmp_path / "restored"))
+    for table in (schema.NOTIFICATIONS, schema.CLINICAL, schema.GEOGRAPHY):
+        original, current = (set(each.read(table).collect()) for each in (awkward, awkward_store))
+        assert current < original and len(original - current) == deleted
+        assert set(restored[table.title].drop("entries_undone").collect()) == original
+    assert awkward_store.patients.count() == awkward.patients.count()
+
+
+def test_an_instant_before_all_changes_gives_back_the_first_tables(awkward, awkward_store, tmp_path):
+    maintenance.apply_changes(awkward.read(schema.CASE_CHANGES), awkward_store)
+    for year, expected in ((2000, awkward), (2026, awkward_store)):
+        instant = datetime(year, 1, 1, tzinfo=UTC)
+        restored = verification.restore(awkward_store, instant, str(tmp_path / str(year)))
+        for table in (schema.NOTIFICATIONS, schema.CLINICAL, schema.GEOGRAPHY):
+            rows = restored[table.title].drop("entries_undone")
+            assert sorted(rows.collect()) == sorted(expected.read(table).collect())
+
+
+def test_differences_between_two_versions(spark):
+    table = schema.Table("made_up", "id bigint, day date, note string")
+    same = {"id": 1, "note": "same"}
+    old = frame(spark, table, [same, {"id": 2, "note": "old"}, {"id": 3}])
+    new = frame(spark, table, [same, {"id": 2, "day": date(2020, 1, 2)}, {"id": 4}])
+    assert sorted(audit.differences(old, new, table).collect()) == [
+        (
+            2,
+            "U",
+            "day,note",
+            '{"id":2,"day":null,"note":"old"}',
+            '{"id":2,"day":"2020-01-02","note":null}',
+        ),
+        (3, "D", None, '{"id":3,"day":null,"note":null}', None),
+        (4, "I", None, None, '{"id":4,"day":null,"note":null}'),
+    ]

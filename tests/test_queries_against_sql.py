@@ -67,7 +67,6 @@ def test_awkward_tables(spark, awkward_folder, query, statement):
 def test_when_nothing_is_small_enough_to_broadcast(
     spark, awkward_folder, settings, monkeypatch, query, statement
 ):
-    monkeypatch.setattr(joins, "ALWAYS_SMALL_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(query(spark, awkward_folder), statement, awkward_folder)

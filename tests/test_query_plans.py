@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiledger.operators import cases, duplicates, records, series, states
-from epiledger.plans.load import loadable_records
+from epiledger.operators.joins import narrowing_to
+from epiledger.plans.load import load_export, loadable_records
 from epiledger.schema import CLINICAL, GEOGRAPHY, NOTIFICATIONS
+from epiledger.sources.store import Store
+from epiledger.sources.tables import TableFolder
 
 JVM_COMPILE_LIMIT = 8000
 
@@ -57,3 +60,33 @@ def test_bucketed_cases_join_without_a_shuffle(awkward, awkward_store, settings,
     added = awkward.clinical.withColumn("id_notificacao", -F.col("id_notificacao"))
     awkward_store.commit(append={CLINICAL: added})
     assert awkward_store.clinical.count() == 2 * awkward.clinical.count()
+
+
+@pytest.fixture(scope="module")
+def twice_loaded(spark, awkward_folder, tmp_path_factory):
+    store = Store(spark, str(tmp_path_factory.mktemp("twice") / "a store"))
+    for half in ("row_idx < 0", "row_idx >= 0"):
+        load_export(TableFolder(spark, awkward_folder).raw_export.where(half), store, half)
+    return Store(spark, store.root)
+
+
+def test_after_two_loads_cases_join_without_a_shuffle(twice_loaded, settings, explained):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = cases.located_cases(twice_loaded)
+        assert "Exchange" not in explained(joined)
+        assert joined.count() == twice_loaded.notifications.count() > 0
+
+
+def test_one_year_reads_only_its_own_files(twice_loaded, explained):
+    one_year = twice_loaded.notifications.where("nu_ano = 2021")
+    assert re.search(r"PartitionFilters: .*nu_ano#\d+ = 2021", explained(one_year, "formatted"))
+    files = {file for (file,) in one_year.select(F.input_file_name()).collect()}
+    assert files and all("/nu_ano=2021/" in file for file in files)
+
+
+def test_the_ids_of_a_small_batch_reach_the_scans(spark, twice_loaded, explained):
+    narrowed = narrowing_to(spark.range(7, 8).toDF("id_notificacao"), "id_notificacao")
+    rows = narrowed(twice_loaded.clinical).join(narrowed(twice_loaded.geography), "id_notificacao")
+    plan = explained(rows.hint("merge"), "formatted")
+    assert plan.count("EqualTo(id_notificacao,7)") == 2 and "hashpartitioning" not in plan
+    assert rows.count() == 1

@@ -115,6 +115,9 @@ def test_an_empty_store_is_reported_and_shows_the_study_years(spark, empty_folde
         (loading.notification_load, []),
         (upkeep.validated_insert, []),
         (upkeep.apply_case_changes, []),
+        (upkeep.stored_duplicate_cleanup, []),
+        (upkeep.store_quality_report, []),
+        (seasons.reported_week_analysis, []),
         (seasons.seasonality_report, []),
         (seasons.national_forecast, []),
         (seasons.forecast_backtest, []),

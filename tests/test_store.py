@@ -57,12 +57,35 @@ def test_the_latest_edit_wins_before_and_after_compaction(spark, store, monkeypa
     store.commit(merge={LEFT: notes(spark, "last", 1)})
     assert sorted(store.read(LEFT).collect()) == list(expected.items())
     assert len(folders()) == 2 and base in folders()
+    assert sorted(Store(spark, store.root).read(LEFT).collect()) == list(expected.items())
 
     store.compact(LEFT)
     assert sorted(store.read(LEFT).collect()) == list(expected.items())
     assert len(folders()) == 1
 
 
+def test_small_edits_never_rewrite_a_large_earlier_one(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_EDITS", 3)
+    store.commit(merge={LEFT: notes(spark, "large", 200_000)})
+    large = set(store.read(LEFT).inputFiles())
+    for key in range(7):
+        store.commit(merge={LEFT: notes(spark, "small", key, key + 1)})
+    files = set(store.read(LEFT).inputFiles())
+    assert large < files and len({Path(file).parent for file in files}) <= 3
+    assert dict(store.read(LEFT).groupBy("note").count().collect()) == {"large": 199_993, "small": 7}
+
+
+def test_a_commit_names_only_what_it_adds(spark, store, tmp_path):
+    for key in range(1, 7):
+        store.commit(append={LEFT: notes(spark, "x", key, key + 1)}, state={f"step {key}": key})
+    commits = (tmp_path / "a store" / "_commits").glob("*.json")
+    assert len({commit.stat().st_size for commit in commits}) == 1
+    reopened = Store(spark, store.root, version=2)
+    assert (reopened.read(LEFT).count(), len(reopened.state)) == (2, 2)
+    reopened.catch_up()
+    assert (reopened.read(LEFT).count(), len(reopened.state)) == (6, 6)
+
+
 def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(spark, store):
     store.commit(append={LEFT: notes(spark, "first", 1)})
     stale = Store(spark, store.root)
