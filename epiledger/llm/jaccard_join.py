@@ -1,14 +1,14 @@
 """Joining documents whose sets of word shingles are alike by the Jaccard coefficient.
 
 Copies of a text are first folded into their lowest id, the representative. The forest then groups
-the distinct texts into nodes, and a crowded node is split into tiles, each a pair of bounded blocks.
-A pair of texts belongs to the first tree in which they meet, so it is verified exactly once. Tiles
-are screened on signatures, and only texts that still have a partner are fetched for the exact
+the distinct texts into nodes, and a crowded node is split into tiles, each a pair of bounded
+blocks. A pair of texts belongs to the first tree in which they meet, so it is verified only once.
+Tiles are screened on signatures, and only texts that still have a partner are fetched for the exact
 comparison. Links are counted inside the tile, so the classes never need a row per pair.
 
 Words are parted by ASCII white space and compared as written. A text of fewer words than a shingle,
-a null or empty one too, matches only texts with the same words. Rows that share a ``doc_id`` are one
-document, for which the text with the lowest MD5 stands. Rows without an id take no part.
+a null or empty one too, matches only texts with the same words. Rows that share a ``doc_id`` are
+one document, for which the text with the lowest MD5 stands. Rows without an id take no part.
 """
 
 from collections.abc import Iterator
@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.llm.components import connected_components
-from epiledger.llm.expressions import ids_and_texts, text_key
+from epiledger.llm.expressions import ids_and_texts, indexes, text_key
 from epiledger.llm.minhash_forest import LABEL, Forest, shared_nodes
 from epiledger.llm.words import distinct
-from epiledger.operators.joins import join_lookup
+from epiledger.operators.joins import broadcast_if_small, join_lookup
 from epiledger.sources.scratch import materialize
 
 _ROWS_AT_ONCE = 64
@@ -122,7 +122,8 @@ class _TileWork:
         for rows in _whole_tiles(batches):
             for tile, left, right, jaccard in self._verified(rows):
                 ids = tile["doc_id"].to_numpy()
-                yield pa.record_batch({"doc_id": ids[left], "other_id": ids[right], "jaccard": jaccard})
+                links = {"doc_id": ids[left], "other_id": ids[right], "jaccard": jaccard}
+                yield pa.record_batch(links)
 
     def count_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per linked text of a tile: the documents it links to, and the lowest id it reaches."""
@@ -130,10 +131,10 @@ class _TileWork:
             found = []
             for tile, left, right, _ in self._verified(rows):
                 ids, copies, size = tile["doc_id"].to_numpy(), tile["copies"].to_numpy(), len(tile)
-                links = np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
+                links = np.bincount(np.append(left, right), copies[np.append(right, left)], size)
                 lowest = ids[_lowest_reachable(size, left, right)]
                 found.append(np.array([ids, links.astype(np.int64), lowest])[:, links > 0])
-            yield pa.record_batch(list(np.hstack(found)), names=["doc_id", "links", "lowest"])
+            yield pa.record_batch(list(np.hstack(found)), names=["doc_id", "links", "root"])
 
 
 class SimilarityJoin:
@@ -163,7 +164,8 @@ class SimilarityJoin:
         A large group of near copies has very many; ``classes`` describes it without listing them.
         """
         work, columns = self._work, "doc_id long, other_id long, jaccard double"
-        return self._tiles_with_texts().mapInArrow(lambda rows: work.list_links(rows), columns)
+        tiles = self._with_texts(_all_tiles(self._members))
+        return tiles.mapInArrow(lambda rows: work.list_links(rows), columns)
 
     def classes(self) -> DataFrame:
         """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``representative``.
@@ -171,8 +173,9 @@ class SimilarityJoin:
         ``n_links`` counts the other documents at or above the threshold, copies included. A class
         is everything that links connect, and is named by its lowest id.
         """
-        links = self._linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
-        by_text = self._texts.join(links, "doc_id", "left").join(self._roots, "doc_id", "left")
+        linked = self._linked(_all_tiles(self._members))
+        links = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
+        by_text = self._texts.join(links, "doc_id", "left").join(_roots(linked), "doc_id", "left")
         by_text = by_text.select(
             "text_key",
             F.coalesce("root", "doc_id").alias("class_id"),
@@ -182,42 +185,90 @@ class SimilarityJoin:
         return self._per_document(materialize(by_text))
 
     def first_of_each_class(self) -> DataFrame:
-        """The ``doc_id`` and ``text_key`` of the document that names each class."""
-        return self._texts.join(self._roots, "doc_id", "left_anti").select("doc_id", "text_key")
+        """The ``doc_id`` and ``text_key`` of the document that names each class.
 
-    @cached_property
-    def _linked(self) -> DataFrame:
-        work, columns = self._work, "doc_id long, links long, lowest long"
-        tiles = self._tiles_with_texts()
-        return materialize(tiles.mapInArrow(lambda rows: work.count_links(rows), columns))
+        The classes are those of ``classes``, but they don't need every link. Comparing each block
+        with its neighbours connects most of a crowd of near copies, and only the texts left outside
+        it are compared with all others. So the work grows with the crowd, not with its square.
+        """
+        roots = _roots(self._linked(_neighbouring_tiles(self._members)))
+        crowded = self._members.where(F.col("blocks") > 2)
+        if not crowded.isEmpty():
+            more = self._linked(_outsider_tiles(crowded, roots, self._forest))
+            roots = _roots(more.select("doc_id", "root").union(roots))
+        return self._texts.join(roots, "doc_id", "left_anti").select("doc_id", "text_key")
 
     @cached_property
-    def _roots(self) -> DataFrame:
-        """The representatives that don't name their class, each with the ``root`` that does."""
-        return connected_components(self._linked.select("doc_id", "lowest")).toDF("doc_id", "root")
+    def _members(self) -> DataFrame:
+        """A row for each text and each of its distinct nodes, in the first ``tree`` that has it."""
+        placed = materialize(self._texts.join(shared_nodes(self._texts, self._forest), "doc_id"))
+        tree, node = F.col("tree"), F.col("node")
+        return (
+            placed.select("*", F.posexplode("nodes").alias("tree", "node"))
+            .where((node != 0) & (F.array_position("nodes", node) == tree + 1))
+            .withColumn("blocks", F.col("blocks")[tree])
+        )
+
+    def _with_texts(self, tiles: DataFrame) -> DataFrame:
+        work = self._work
+        screened = _by_tile(tiles).mapInArrow(lambda rows: work.screen(rows), tiles.schema)
+        return _by_tile(screened.join(self._rows, ["doc_id", "text_key"]))
+
+    def _linked(self, tiles: DataFrame) -> DataFrame:
+        work, columns = self._work, "doc_id long, links long, root long"
+        with_texts = self._with_texts(tiles)
+        return materialize(with_texts.mapInArrow(lambda rows: work.count_links(rows), columns))
 
     def _per_document(self, by_text: DataFrame) -> DataFrame:
         documents = self._documents.select("doc_id", "text_key")
         return join_lookup(documents, by_text, "text_key", spread_by="doc_id").drop("text_key")
 
-    def _tiles_with_texts(self) -> DataFrame:
-        work, tiles = self._work, _by_tile(self._tiles())
-        screened = tiles.mapInArrow(lambda rows: work.screen(rows), tiles.schema)
-        return _by_tile(screened.join(self._rows, ["doc_id", "text_key"]))
 
-    def _tiles(self) -> DataFrame:
-        """A row for each text and each tile of each of its distinct nodes."""
-        placed = self._texts.join(shared_nodes(self._texts, self._forest), "doc_id")
-        tree, node, other = F.col("tree"), F.col("node"), F.col("other")
-        placed = placed.select("*", F.posexplode("nodes").alias("tree", "node"))
-        placed = placed.where((node != 0) & (F.array_position("nodes", node) == tree + 1))
-        blocks = F.col("blocks")[tree]
-        own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-        return placed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-            F.xxhash64(node, F.least(own, other), F.greatest(own, other)).alias("tile"),
-            F.signum(own - other).cast("int").alias("side"),
-            *("tree", "doc_id", "text_key", "copies", "signature", "nodes"),
-        )
+def _roots(linked: DataFrame) -> DataFrame:
+    """The representatives that don't name their class, each with the ``root`` that does."""
+    return connected_components(linked.select("doc_id", "root")).toDF("doc_id", "root")
+
+
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+
+
+def _tiles(members: DataFrame, own: Column, others: Column) -> DataFrame:
+    """A row for each member of a node in each tile of its ``own`` block with one of ``others``."""
+    other = F.col("other")
+    return members.withColumn("other", F.explode(others)).select(
+        F.xxhash64("node", F.least(own, other), F.greatest(own, other)).alias("tile"),
+        F.signum(own - other).cast("int").alias("side"),
+        *("tree", "doc_id", "text_key", "copies", "signature", "nodes"),
+    )
+
+
+def _all_tiles(members: DataFrame) -> DataFrame:
+    return _tiles(members, _one_of(F.col("blocks")), indexes(F.col("blocks")))
+
+
+def _neighbouring_tiles(members: DataFrame) -> DataFrame:
+    own, last = _one_of(F.col("blocks")), F.col("blocks") - 1
+    return _tiles(members, own, F.sequence(F.greatest(own - 1, F.lit(0)), F.least(own + 1, last)))
+
+
+def _outsider_tiles(members: DataFrame, roots: DataFrame, forest: Forest) -> DataFrame:
+    """Tiles for all pairs of a node but those within its largest class.
+
+    The texts outside that class fill blocks of their own, numbered before the others.
+    """
+    root, outer, inner = F.col("root"), F.col("outer"), F.col("blocks")
+    members = members.join(broadcast_if_small(roots), "doc_id", "left")
+    members = members.withColumn("root", F.coalesce(root, "doc_id"))
+    loads = members.groupBy("node", "root").agg(F.sum(forest.load("shingles")).alias("load"))
+    splits = loads.groupBy("node").agg(
+        F.max(F.struct("load", "root"))["root"].alias("largest"),
+        forest.blocks(F.sum("load") - F.max("load")).alias("outer"),
+    )
+    members = join_lookup(members, materialize(splits), "node", spread_by="doc_id")
+    is_inside = root == F.col("largest")
+    own = F.when(is_inside, outer + _one_of(inner)).otherwise(_one_of(outer))
+    return _tiles(members, own, indexes(F.when(is_inside, outer).otherwise(outer + inner)))
 
 
 def _representative() -> Column:

@@ -63,6 +63,13 @@ class Forest:
         chances = (math.comb(labels, k) * p**k * (1 - p) ** (labels - k) for k in range(labels + 1))
         return next(k for k, total in enumerate(accumulate(chances)) if total > _SCREENING_LOSS)
 
+    def load(self, shingles: str) -> Column:
+        """How much of a block a text with this many shingles takes up."""
+        return F.greatest(shingles, F.lit(self.block_shingles // self.block_texts))
+
+    def blocks(self, load: Column) -> Column:
+        return F.ceil(load / self.block_shingles).cast("int")
+
     def shingles(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The texts' shingle hashes and each text's bounds. A short text is a single shingle."""
         words, width = Words.of(texts), self.shingle_words
@@ -107,10 +114,9 @@ def _stops(paths: DataFrame, forest: Forest) -> DataFrame:
 
     A node is named by a hash of its members, so it has one name in all trees that have it.
     """
-    load = F.greatest("shingles", F.lit(forest.block_shingles // forest.block_texts))
     leaves = paths.groupBy("tree", "path").agg(
         F.count("*").alias("texts"),
-        F.sum(load).alias("load"),
+        F.sum(forest.load("shingles")).alias("load"),
         F.bit_xor(F.xxhash64("doc_id")).alias("node"),
     )
 
@@ -129,7 +135,7 @@ def _stops(paths: DataFrame, forest: Forest) -> DataFrame:
         )
         stop = F.when(wider.texts <= forest.sparse_node, wider).otherwise(stop)
     stops = leaves.select(F.xxhash64("tree", "path").alias("leaf"), stop.alias("stop"))
-    blocks = F.ceil(F.col("stop.load") / forest.block_shingles).cast("int").alias("blocks")
+    blocks = forest.blocks(F.col("stop.load")).alias("blocks")
     return stops.where(F.col("stop.texts") > 1).select("leaf", "stop.node", blocks)
 
 

@@ -72,6 +72,12 @@ def test_links_and_classes_match_all_pairs(spark, monkeypatch, forest, lookups_a
     assert bag(join.pairs()) == Counter(plain_links(representatives, forest.threshold))
 
 
+def test_a_crowd_split_into_many_blocks_keeps_exactly_one_of_each_class(spark):
+    rows = edited_families()
+    kept = drop_near_duplicates(frame(spark, rows), Forest(block_texts=2))
+    assert {row.doc_id for row in kept.collect()} == {root for _, root, _ in plain_classes(rows)}
+
+
 def test_the_sample_matches_all_pairs(spark, settings, sample_folder, sample_rows):
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         found = bag(queries.near_duplicate_classes(spark, sample_folder))
