@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.evaluation import computed_once
 from epiledger.llm.expressions import ids_and_texts, indexes, let, text_key, text_or_empty
-from epiledger.operators.joins import broadcast_if_small, join_lookup
+from epiledger.operators.joins import broadcast_if_small, is_small, join_lookup
 from epiledger.sources.scratch import materialize
 
+# The rows of the filter that stands in for benchmark seeds too many to broadcast.
+SIEVE_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -78,6 +81,18 @@ def _seeded(rows: DataFrame, positions: Column, overlap: Overlap) -> DataFrame:
     return placed.withColumn("seed", seeds).where(F.col("seed").isNotNull())
 
 
+def _sieved(probes: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Keep every probe that equals one of the seeds, and few others, without a shuffle.
+
+    Each seed sets three bits in one word of a Bloom filter, which is small whatever the benchmark.
+    """
+    word = F.pmod("seed", F.lit(SIEVE_WORDS)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in (40, 46, 52)))
+    sieve = seeds.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    paired = probes.select("*", word).join(F.broadcast(sieve), "word")
+    return paired.where(bits.bitwiseAND(F.col("bits")) == bits).select(*probes.columns)
+
+
 def _surroundings(overlap: Overlap) -> Column:
     """The tokens of every window that can hold the seed at ``at``; null beyond the text's ends."""
     offsets = range(-overlap.reach, overlap.window)
@@ -121,18 +136,14 @@ def _text_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> D
     )
     known_seeds = materialize(item_seeds.select("seed").distinct())
 
-    texts = docs.select(text_key().alias("text_key"), "text")
-    probes = _seeded(_tokenised(texts), everywhere, overlap).select("text_key", "at", "seed")
-    hits = join_lookup(probes, known_seeds, "seed", "inner", spread_by="text_key")
+    texts = ids_and_texts(docs, text_key().alias("text_key"))
+    probes = _seeded(_tokenised(texts), everywhere, overlap).drop("tokens")
+    if not is_small(known_seeds):
+        probes = materialize(_sieved(probes, known_seeds))
+    hits = join_lookup(probes, known_seeds, "seed", "inner", spread_by="doc_id")
     hits = materialize(hits.groupBy("text_key").agg(F.collect_set("at").alias("positions")))
 
-    suspects = join_lookup(
-        docs.select(text_key().alias("text_key"), "text", "doc_id"),
-        hits,
-        "text_key",
-        "inner",
-        spread_by="doc_id",
-    )
+    suspects = join_lookup(texts, hits, "text_key", "inner", spread_by="doc_id")
     suspects = _tokenised(suspects.drop("doc_id").dropDuplicates(["text_key"]))
     around_hits = _seeded(suspects, F.col("positions"), overlap).select(
         "text_key", "at", "seed", _surroundings(overlap).alias("around")

@@ -12,7 +12,6 @@ from epiledger.llm.decontamination import (
     find_overlaps,
     flag_contaminated,
 )
-from epiledger.operators import joins
 from tests.llm.corpus import ODD_ROWS, bag, frame, invented_words, prose
 
 ITEM = ("item_id", "text")
@@ -38,18 +37,18 @@ def plain_overlaps(rows, items):
                 yield doc_id, item_id, min(starts), max(starts) + width, min(changes)
 
 
-@pytest.mark.parametrize("lookups_are_small", [True, False])
-def test_overlaps_match_a_comparison_of_all_windows(spark, monkeypatch, lookups_are_small):
-    monkeypatch.setattr(joins, "is_small", lambda _: lookups_are_small)
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_overlaps_match_a_comparison_of_all_windows(spark, settings, broadcast_limit):
     chance = random.Random(1)
 
     def text(longest):
         return " ".join(chance.choices(["a", "B", "c,"], [9, 3, 1], k=chance.randint(0, longest)))
 
-    rows = [(n, text(40)) for n in range(40)]
+    rows = [(n, text(40)) for n in range(120)]
     items = [(n, text(20)) for n in range(14)] + [(20, None), (None, text(30))]
     rows, items = rows + rows[:4] + [(None, rows[5][1])], items + items[:3]
-    found = bag(find_overlaps(frame(spark, rows), frame(spark, items, ITEM)))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = bag(find_overlaps(frame(spark, rows), frame(spark, items, ITEM)))
     assert len(found) > 40 and found == Counter(plain_overlaps(rows, items))
 
 
@@ -59,15 +58,14 @@ def test_any_two_substitutions_are_caught_and_three_are_not(spark):
     leaks = [" ".join("X" if at in own else w for at, w in enumerate(item)) for own in changes]
     docs = frame(spark, [(n, f"{prose(n + 5, 20)} {leak} z") for n, leak in enumerate(leaks)])
     flagged = flag_contaminated(docs, frame(spark, [(7, " ".join(item))], ITEM))
-    assert bag(flagged) == {
-        (n, True, 1, 7) if len(own) == 2 else (n, False, 0, None): 1 for n, own in enumerate(changes)
-    }
+    verdicts = {2: (True, 1, 7), 3: (False, 0, None)}
+    assert bag(flagged) == Counter((n, *verdicts[len(own)]) for n, own in enumerate(changes))
 
 
 def test_only_leaking_rows_are_dropped_wherever_the_leak_stands(spark):
     item = " ".join(invented_words(2, 30))
-    disguised = item.upper().replace(" ", ",\n")
-    leaks = [(1, f"{prose(1, 30_000)} {disguised}"), (9009, item), (None, item), (2, item), (2, item)]
+    disguised = prose(1, 30_000) + item.upper().replace(" ", ",\n")
+    leaks = [(1, disguised), (9009, item), (None, item), (2, item), (2, item)]
     docs, benchmark = frame(spark, ODD_ROWS + leaks), frame(spark, [(5, item), (3, item)], ITEM)
     assert bag(drop_contaminated(docs, benchmark)) == bag(frame(spark, ODD_ROWS))
     flags = bag(flag_contaminated(docs, benchmark), "contaminated", "n_items", "item_id")
