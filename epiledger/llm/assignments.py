@@ -50,7 +50,7 @@ class Constant:
 
 
 class Assignment(NamedTuple):
-    """``name`` gets ``constant``. An unquoted value after a colon is ``doubtful``: prose has those."""
+    """``name`` gets ``constant``. An unquoted value after a colon is ``doubtful``, as in prose."""
 
     name: str
     constant: Constant

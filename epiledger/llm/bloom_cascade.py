@@ -8,8 +8,6 @@ built by aggregation and probed by a column expression, so nothing is joined.
 
 import math
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +27,7 @@ class CascadeTooLarge(ValueError):
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """``words`` are its bits, 64 at a time. ``level`` makes its hashes differ from other levels'."""
+    """``words`` are its bits, 64 at a time. Each ``level`` has hash functions of its own."""
 
     level: int
     hashes: int
@@ -49,8 +47,8 @@ class BloomFilter:
             return F.getbit(word, (position % 64).cast("int")) == 1
 
         first, *others = self.positions(key)
-        rest = [F.forall(F.array(*others), is_set)] if others else []
-        return reduce(and_, rest, is_set(first))
+        # Half of all keys fail on the first bit, which spares their other hashes.
+        return is_set(first) & F.forall(F.array(*others).cast("array<long>"), is_set)
 
 
 @dataclass(frozen=True)
@@ -69,7 +67,9 @@ class BloomCascade:
         return verdict.otherwise(len(self.levels) % 2 == 1)
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES) -> BloomCascade:
+def build_cascade(
+    listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES
+) -> BloomCascade:
     """The cascade that tells the ``listed`` keys from all other keys of the ``universe``.
 
     Both frames have a column ``key``, in which nulls are ignored and keys may repeat. The universe
@@ -85,7 +85,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_B
     levels = [_encode(listed, count, 0, error_rate, max_bytes)]
 
     passing = universe.where(levels[0].might_contain(F.col("key")))
-    sides = listed.withColumn("listed", F.lit(True)).union(passing.withColumn("listed", F.lit(False)))
+    sides = listed.withColumn("listed", F.lit(True)).union(passing.select("key", F.lit(False)))
     undecided = materialize(sides.groupBy("key").agg(F.max("listed").alias("listed")))
     for number in range(1, _MOST_LEVELS):
         encoded = F.col("listed") == (number % 2 == 0)

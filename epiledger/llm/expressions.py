@@ -9,7 +9,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_or_empty() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The ``text``, empty if null, with the replacement character for bytes that aren't UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def text_key() -> Column:

@@ -162,8 +162,8 @@ class _Passes:
         if not (batches := list(batches)):
             return
         cells, order = pa.Table.from_batches(batches).sort_by("cell"), len(self.spaces)
-        counts = cells["tokens"].to_numpy()
-        even = Mixture(int(counts.sum()), round(cells["types"].to_numpy().sum()), even_weights(order))
+        counts, types = cells["tokens"].to_numpy(), round(cells["types"].to_numpy().sum())
+        even = Mixture(int(counts.sum()), types, even_weights(order))
         means = np.array([cells[name].to_numpy() for name in self.sums]) / counts
         buckets = cells["cell"].to_numpy() // _OCTAVES**order
         weights = fit_weights(buckets, counts, even.components(means))
@@ -214,7 +214,7 @@ def score_texts(
     """
     if not 1 <= order <= HIGHEST_ORDER:
         raise ValueError(f"The order must lie between 1 and {HIGHEST_ORDER}.")
-    shards = Shards(ids_and_texts(docs, F.coalesce(training, F.lit(False)).alias("training")), layout)
+    shards = Shards(ids_and_texts(docs, training.eqNullSafe(True).alias("training")), layout)
     passes = _Passes(
         {n: KeySpace(shards.count, 64 if n == 1 else NGRAM_BITS) for n in range(1, order + 1)}
     )

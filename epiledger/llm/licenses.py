@@ -4,8 +4,8 @@ Texts and templates are normalised alike: ASCII letters and digits in lower case
 and British spellings of "licence" equal the American ones. A licence may be any stretch of a
 document. Stretches are sought only where bigrams of some template lie close together, and two size
 bounds spare most comparisons: a coefficient of ``t`` with a template of ``n`` bigrams needs at
-least ``n * t / (2 - t)`` shared ones, in a stretch of at most ``n * (2 - t) / t``. Wording that most
-licences share, such as "released under the", doesn't make a match on its own.
+least ``n * t / (2 - t)`` shared ones, in a stretch of at most ``n * (2 - t) / t``. Wording that
+most licences share, such as "released under the", doesn't make a match on its own.
 """
 
 from collections.abc import Iterator, Sequence
@@ -37,7 +37,7 @@ _MATCH = pa.struct(
 
 
 class _Match(NamedTuple):
-    """A template's fit to the bigrams ``first`` to ``last``; ``evidence`` is shared less unshared."""
+    """A fit to the bigrams ``first`` to ``last``; ``evidence`` is shared less unshared."""
 
     evidence: int
     dice: float
@@ -113,7 +113,7 @@ class TemplateIndex:
                 if match.dice >= self._threshold and through > before:
                     yield match
 
-    def _best_from(self, template: int, wanted: set[int], bigrams: np.ndarray, first: int) -> _Match:
+    def _best_from(self, template: int, wanted: set, bigrams: np.ndarray, first: int) -> _Match:
         """The stretch from ``first`` that fits the template best; the shortest of equals."""
         size = int(self._sizes[template])
         most = size / self._ratio

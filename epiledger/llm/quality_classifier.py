@@ -39,7 +39,7 @@ class Subwords:
 
         at = found.window_starts(2)
         first, second = found.hashes[at], found.hashes[at + 1]
-        # A word said twice shares one bucket with all such pairs, so stutter in unseen words counts.
+        # All pairs of a word with itself share one bucket, so stutter counts in unseen words too.
         pairs = words.chain(first, second) * (first != second)
         yield (pairs >> unused_bits).view(np.int64), np.searchsorted(at, found.bounds)
         yield from self._char_ngrams(texts)
@@ -83,7 +83,7 @@ class Training:
 
 @dataclass(frozen=True)
 class Classifier:
-    """``embeddings`` (buckets by dimensions) and a softmax layer, learned from ``examples`` texts."""
+    """A row of ``embeddings`` per bucket and a softmax layer, learned from ``examples`` texts."""
 
     subwords: Subwords
     embeddings: np.ndarray
@@ -92,7 +92,7 @@ class Classifier:
     examples: int
 
     def probability(self, spark: SparkSession, text: Column, label: int) -> Column:
-        """The probability of ``label``. A null or empty text has no features and gets the bias's."""
+        """The probability of ``label``. For a null or empty text the bias alone decides it."""
         # The layer is linear, so it is applied to the buckets once instead of to every mean. That
         # table's size depends on the settings alone.
         table = spark.sparkContext.broadcast(np.ascontiguousarray(self.output @ self.embeddings.T))

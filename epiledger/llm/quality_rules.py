@@ -138,5 +138,6 @@ def judge_quality(
 
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < FEWEST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * words)
-    judged = voted.withColumns({"p_good": model.posterior(F.col("votes")), "base_failed": base_failed})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= threshold)), model
+    p_good = model.posterior(F.col("votes"))
+    kept = ~base_failed & (p_good >= threshold)
+    return voted.withColumns({"p_good": p_good, "base_failed": base_failed, "kept": kept}), model

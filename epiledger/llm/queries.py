@@ -58,16 +58,19 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", _label_held_out().alias("held_out"), "score", "predicted")
 
 
-def piece_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+def piece_layout(
+    docs: DataFrame, keep_ids: bool = False, tokenizer_folder: str | None = None
+) -> DataFrame:
     """Where each piece of the documents lies in the packed sequences, with a checksum of its ids.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.cut_into_pieces(docs, tokenizer_file, END_ID).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
     )
-    return packing.place_pieces(pieces, packing.group_count(docs))
+    carried = pieces if keep_ids else pieces.drop("ids")
+    return packing.place_pieces(carried, packing.group_count(docs))
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +87,8 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log probability under a trigram model of nine tenths of the documents."""
     scored = language_model.score_texts(read_table(spark, sf_dir), fold("doc_id", 10) != 0)
-    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+    renamed = scored.withColumnRenamed("training", "held_out")
+    return renamed.withColumn("held_out", ~F.col("held_out"))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

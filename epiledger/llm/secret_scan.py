@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.llm.assignments import Assignment, read_assignments
-from epiledger.llm.expressions import ids_and_texts
+from epiledger.llm.expressions import ids_and_texts, text_or_empty
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "literal")
@@ -31,7 +31,9 @@ SENSITIVE_WORDS = {
     **dict.fromkeys(["key", "salt", "signature"], 0.5),
 }
 # Words that make the "key" after them a secret one.
-KEY_KINDS = frozenset("access account api app client encryption license master private signing".split())
+KEY_KINDS = frozenset(
+    "access account api app client encryption license master private signing".split()
+)
 # Last words of names that describe a secret instead of holding it.
 DESCRIBING_WORDS = frozenset(
     "count dir endpoint env expiry field file header hint id label length limit name path policy "
@@ -122,13 +124,14 @@ def find_spans(text: str, threshold: float = THRESHOLD) -> list[Span]:
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
-def _masked(text: str, threshold: float, mask: str) -> str:
+def _masked(text: str, threshold: float, mask: str) -> str | None:
+    """The text with its secrets masked, or None if it has none."""
     parts, done = [], 0
     for start, end in sorted((span.value_start, span.end) for span in find_spans(text, threshold)):
         if start > done or not parts:
             parts += [text[done:start], mask]
         done = max(done, end)
-    return "".join([*parts, text[done:]])
+    return "".join([*parts, text[done:]]) if parts else None
 
 
 def secret_spans(text: Column, threshold: float = THRESHOLD) -> Column:
@@ -149,16 +152,22 @@ def scan_secrets(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return ids_and_texts(docs).select("doc_id", spans.alias("spans"))
 
 
-def redact(docs: DataFrame, threshold: float = THRESHOLD, mask: str = MASK) -> DataFrame:
+def redact(
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    mask: str = MASK,
+    length_column: str | None = None,
+) -> DataFrame:
     """All rows and columns, with each secret in ``text`` replaced by the mask.
 
-    Names stay, and secrets that touch or overlap share one mask. Null texts and texts without a
-    finding are unchanged.
+    Names stay, and secrets that touch or overlap share one mask. ``length_column`` gets the new
+    length of a masked text. Rows with a null text or without a finding are unchanged.
     """
 
     @F.arrow_udf("string")
     def mask_secrets(texts: pa.Array) -> pa.Array:
-        originals = (each.as_py() for each in texts)
-        return pa.array((text and _masked(text, threshold, mask) for text in originals), pa.string())
+        return pa.array((_masked(each.as_py(), threshold, mask) for each in texts), pa.string())
 
-    return docs.withColumn("text", mask_secrets(F.col("text").cast("string")))
+    masked = mask_secrets(text_or_empty())
+    changes = {"text": masked} | ({length_column: F.length(masked)} if length_column else {})
+    return docs.withColumns({name: F.coalesce(new, name) for name, new in changes.items()})

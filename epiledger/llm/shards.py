@@ -62,7 +62,7 @@ class Tally(NamedTuple):
         return cls(found, np.bincount(index, weights).astype(np.int64))
 
 
-# Separate counts are told apart by a number, their topic. Totals are in the order of a tally's keys.
+# Separate counts are told apart by a number, their topic. Totals follow a tally's keys.
 Tallies = Mapping[int, Tally]
 Totals = Mapping[int, np.ndarray]
 
@@ -168,7 +168,8 @@ class _Route:
 class Shards:
     """Rows with ``doc_id`` and ``text``, dealt by their hash so that copies of a text spread.
 
-    The texts are shuffled once; all passes within one query read that same shuffle.
+    The texts are shuffled once; all passes within one query read that same shuffle. Only rows that
+    are equal in both id and text must share a shard.
     """
 
     def __init__(self, rows: DataFrame, layout: Layout = Layout()):
@@ -177,7 +178,8 @@ class Shards:
         self._hops = max(1, math.ceil(math.log(wanted, layout.fan_out)))
         self._base = math.ceil(wanted ** (1 / self._hops))
         self.count = self._base**self._hops
-        self._tasks = min(self.count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._tasks = min(self.count, partitions)
         shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
         self._groups = self._dealt(rows.withColumn("shard", shard), "shard").groupBy("shard")
 
@@ -224,7 +226,10 @@ class Shards:
         return self._dealt(replies, "asker")
 
     def map(
-        self, result: Callable[[pa.Table, pa.Table], pa.Table], schema: pa.Schema, answers: DataFrame
+        self,
+        result: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: pa.Schema,
+        answers: DataFrame,
     ) -> DataFrame:
         """Apply ``result`` to each shard's rows and to its rows of ``answers``."""
         paired = self._groups.cogroup(answers.groupBy("asker"))

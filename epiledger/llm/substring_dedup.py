@@ -73,7 +73,7 @@ class _Search:
         return starts, keys, ranges(np.zeros_like(runs), runs) % self.block == 0
 
     def _extensions(self, words: Words, totals: Totals) -> tuple[np.ndarray, dict]:
-        """The windows that hold a run equal to a block elsewhere: first words, and keys by topic."""
+        """The windows that hold a run equal to a block elsewhere: starts, and keys by topic."""
         is_hit = np.zeros(len(words.hashes), bool)
         probes, keys, is_block = self._probes(words)
         if len(probes):

@@ -103,7 +103,7 @@ class Encoder:
 
 
 def _keeps_words_apart(settings: dict) -> bool:
-    splitting = settings["pre_tokenizer"] or {}
+    splitting, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (
         settings["normalizer"] is None
         and settings["model"]["type"] == "BPE"
@@ -112,6 +112,6 @@ def _keeps_words_apart(settings: dict) -> bool:
         and not splitting["add_prefix_space"]
         and not settings["model"].get("continuing_subword_prefix")
         and not settings["model"].get("end_of_word_suffix")
-        and not any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and all(token["content"].split() == [token["content"]] for token in added)
     )

@@ -64,13 +64,12 @@ ODD_ROWS = [
 ]
 
 
-def frame(spark, rows, names=("doc_id", "text"), clashing=True):
+def frame(spark, rows, names=("doc_id", "text")):
     """A table of (id, text) rows, with the ``CLASHING`` columns beside them."""
     ids, texts = zip(*rows) if rows else ((), ())
     columns = {names[0]: pa.array(ids, pa.int64()), names[1]: pa.array(texts, pa.string())}
-    if clashing:
-        columns |= dict.fromkeys(CLASHING, pa.array((["x", None] * len(rows))[: len(rows)], "string"))
-    return spark.createDataFrame(pa.table(columns))
+    filler = pa.array([None if place % 2 else "x" for place in range(len(rows))], pa.string())
+    return spark.createDataFrame(pa.table(columns | dict.fromkeys(CLASHING, filler)))
 
 
 def bag(result, *columns):

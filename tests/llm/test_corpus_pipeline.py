@@ -20,7 +20,7 @@ PLANTED = [
 
 
 def write_folder(folder, rows, labelled=True):
-    ids, texts = (pa.array([row[n] for row in rows], kind) for n, kind in enumerate(["int64", "utf8"]))
+    ids, texts = map(list, zip(*rows))
     quality = pa.array([int(row not in JUNK) if labelled else None for row in rows], pa.int32())
     pq.write_table(pa.table({"doc_id": ids, "text": texts}), folder / "documents.parquet")
     pq.write_table(pa.table({"doc_id": ids, "quality": quality}), folder / "labels.parquet")
@@ -56,6 +56,13 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, folder, stage):
     assert stage(spark, frame(spark, []), folder).collect() == []
 
 
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, folder):
+    docs = spark.sql("VALUES (1L, string(X'61FF62')), (2L, 'a\ufffdb') AS docs(doc_id, text)")
+    redacted = corpus_pipeline.redact_secrets(spark, docs, folder)
+    packed = corpus_pipeline.pack_sequences(spark, redacted, folder)
+    assert list(bag(packed, "ids_crc32").values()) == [2]
+
+
 def test_without_labels_no_document_is_rejected(spark, tmp_path):
     unlabelled = write_folder(tmp_path, JUNK, labelled=False)
     kept = corpus_pipeline.keep_good_quality(spark, frame(spark, JUNK), unlabelled)

@@ -34,7 +34,7 @@ def scan(text, index=INDEX):
 
 
 def test_every_template_is_recognised_inside_prose():
-    texts = [f"{prose(n, 20)} {template.text} {prose(n, 20)}" for n, template in enumerate(TEMPLATES)]
+    texts = [f"{prose(n, 20)} {each.text} {prose(n, 20)}" for n, each in enumerate(TEMPLATES)]
     for template, text, found in zip(TEMPLATES, texts, INDEX.scan(pa.array(texts))):
         ((name, score, start, end),) = found
         assert (name, score) == (template.license, 1)

@@ -75,10 +75,11 @@ def test_each_piece_goes_to_the_tightest_window(lengths):
         room[number] = tightest - length
 
 
-def test_the_sample_is_packed_whole_with_little_padding(spark, sample_folder, sample_rows, tokenizer):
+def test_the_sample_is_packed_whole_and_tightly(spark, sample_folder, sample_rows, tokenizer):
     pieces = queries.packed_pieces(spark, sample_folder).toPandas()
     columns = pieces[["doc_id", "start", "length", "doc_tokens", "ids_crc32"]]
-    expected = ((*rest, zlib.crc32(ids)) for *rest, ids in plain_pieces(tokenizer, sample_rows, 2048))
+    plain = plain_pieces(tokenizer, sample_rows, 2048)
+    expected = ((*rest, zlib.crc32(ids)) for *rest, ids in plain)
     assert sorted(columns.itertuples(index=False, name=None)) == sorted(expected)
     assert_gapless(pieces, 2048)
     assert pieces.length.sum() / (2048 * pieces.sequence_id.nunique()) > 0.99
@@ -88,7 +89,8 @@ def test_odd_rows_round_trip_through_padded_sequences(spark, tokenizer_file, tok
     placed = packing.pack(frame(spark, ODD_ROWS), tokenizer_file, 1, window=100)
     pieces = placed.toPandas()
     assert_gapless(pieces, 100)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(placed, 7, 100).collect()}
+    assembled = packing.assemble_sequences(placed, 7, 100)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
     read_back = Counter(
         (*row[:4], bytes(sequences[row.sequence_id].ids[4 * row.offset :][: 4 * row.length]))
         for row in placed.collect()

@@ -8,7 +8,7 @@ from epiledger.llm import queries
 from epiledger.llm.quality_rules import BAD, fit_label_model, judge_quality
 from tests.llm.corpus import ODD_ROWS, bag, frame, junk, prose, words_of
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def plain_counts(doc_id, text):

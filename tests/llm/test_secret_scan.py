@@ -19,7 +19,11 @@ def literals(text):
 
 def plain_findings(doc_id, text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
-    kinds = {"assign": (assign, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+    kinds = {
+        "assign": (assign, 2, 8),
+        "access": ("AKIA[A-Z0-9]+", 0, 16),
+        "hex": ("[0-9a-f]+", 0, 32),
+    }
     found = [
         (match.start(), place, kind, match.end())
         for place, (kind, (pattern, group, least)) in enumerate(kinds.items())

@@ -24,10 +24,8 @@ def plain_removal(rows, window):
 
 def assert_matches_plain_removal(spark, rows, window, layout):
     found = remove_repeats(frame(spark, rows), window, layout).collect()
-    spelt = (
-        (*row[:3], frozenset(at for span in row.repeats for at in range(*span)), (*words_of(row.text),))
-        for row in found
-    )
+    gone = (frozenset(at for span in row.repeats for at in range(*span)) for row in found)
+    spelt = ((*row[:3], own, tuple(words_of(row.text))) for row, own in zip(found, gone))
     assert Counter(spelt) == Counter(plain_removal(rows, window))
     assert all(a.end < b.start for row in found for a, b in zip(row.repeats, row.repeats[1:]))
 
@@ -54,7 +52,8 @@ def test_a_repeat_of_exactly_a_window_is_found_at_every_alignment(spark):
 def test_the_remaining_text_keeps_its_spacing(spark):
     docs = frame(spark, [(1, " Día\tuno\nx y z\n\nfin "), (2, "x  y\nz")])
     found = remove_repeats(docs, window=3).orderBy("doc_id").collect()
-    assert [(row.repeats, row.text) for row in found] == [([(2, 5)], " Día\tuno\nfin "), ([(0, 3)], "")]
+    assert [row.repeats for row in found] == [[(2, 5)], [(0, 3)]]
+    assert [row.text for row in found] == [" Día\tuno\nfin ", ""]
     assert remove_repeats(frame(spark, [])).collect() == []
 
 

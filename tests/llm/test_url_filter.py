@@ -56,7 +56,7 @@ def test_many_rules_match_a_search_through_all_of_them(spark, capsys):
 
     rules = [(*place(), chance.choice(["allow", "block"])) for _ in range(150)]
     places = [place() for _ in range(1_500)]
-    pages = frame(spark, [(n, f"http://{host}{path}") for n, (host, path) in enumerate(places)], PAGE)
+    pages = frame(spark, [(n, "http://" + "".join(each)) for n, each in enumerate(places)], PAGE)
     ignored = [(None, "/", "block"), ("", "/", "block"), ("a", "/", None), ("a", None, "maybe")]
     found = judge_urls(pages, rule_table(spark, rules + ignored))
     assert bag(found) == Counter((n, *each, *plain(*each)) for n, each in enumerate(places))
