@@ -6,10 +6,10 @@ Null texts count as empty, no text is too long, and no documents give an empty r
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epiledger.llm import decontamination, jaccard_join, quality_classifier, queries, secret_scan
-from epiledger.sources.scratch import materialize
+from epiledger.sources.outputs import write_table
+from epiledger.sources.scratch import scratch_scope, work_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,15 +37,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the secrets in every row's text, and keep ``n_chars`` in step. Null texts stay null."""
-    redacted = secret_scan.redact(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    return secret_scan.redact(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row's tokens its place in a sequence of 2,048."""
-    return queries.piece_layout(docs)
+    """Cut each row's token ids into pieces, and place those in sequences of 2,048.
+
+    Every row is a document of its own, whatever its id. ``packing.assemble_sequences`` turns the
+    result into padded sequences.
+    """
+    return queries.piece_layout(docs, keep_ids=True)
 
 
 STAGES = [
@@ -58,8 +59,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each reads the Parquet table of the one before."""
+    """Apply the stages to the folder's documents; each reads what the one before has written."""
     docs = queries.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = work_path(spark, name)
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), path)
     return docs
