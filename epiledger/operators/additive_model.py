@@ -85,7 +85,8 @@ def _noise(residuals: np.ndarray, level: np.ndarray) -> np.ndarray:
     sizes, past = np.abs(residuals), level[: len(residuals)]
     if not sizes.any():
         return np.zeros(len(level))
-    slope = np.clip(_straight_line(past, sizes)[1], 0, _MOST_PROPORTIONAL * sizes.mean() / past.mean())
+    steepest = _MOST_PROPORTIONAL * sizes.mean() / past.mean()
+    slope = np.clip(_straight_line(past, sizes)[1], 0, steepest)
     shape = sizes.mean() + slope * (level - past.mean())
     standard = sizes / shape[: len(sizes)]
     tail = np.quantile(standard, COVERAGE, method="higher") / _Z

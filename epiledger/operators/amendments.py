@@ -56,7 +56,8 @@ def _with_reason(feed: DataFrame, tables: CaseTables, table: Table) -> DataFrame
 def _amended(table: Table) -> Column:
     values = {name: F.col(name) for name in AMENDED_FIELDS[table]}
     values["idade_anos"] = insert_age(F.col("nu_idade_n"))
-    return F.struct(*(values.get(name, F.col("stored")[name]).alias(name) for name in table.columns))
+    stored = F.col("stored")
+    return F.struct(*(values.get(name, stored[name]).alias(name) for name in table.columns))
 
 
 def screen_amendments(feed: DataFrame, tables: CaseTables, table: Table) -> tuple[DataFrame, int]:
@@ -68,8 +69,9 @@ def screen_amendments(feed: DataFrame, tables: CaseTables, table: Table) -> tupl
     """
     checked = _with_reason(feed.dropDuplicates(["change_id"]), tables, table)
     stored = _stored_rows(feed, tables, table)
+    matched = join_lookup(checked, stored, CASE, spread_by="change_id", sizes_from=feed)
     is_idle, reason = F.col("stored").isNull(), F.col("reason")
-    decided = join_lookup(checked, stored, CASE, spread_by="change_id", sizes_from=feed).withColumns(
+    decided = matched.withColumns(
         {
             "status": F.when(is_idle, IDLE).when(reason.isNotNull(), REFUSED).otherwise(APPLIED),
             "reason": F.when(~is_idle, reason),

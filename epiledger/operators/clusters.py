@@ -100,7 +100,8 @@ def fitted_size(clusterings: Sequence[Clustering]) -> Column:
     """For rows of ``Profiles.members``, the size of their cluster as the fit counted it."""
     size = F.lit(None)
     for found in clusterings:
-        size = F.when(F.col("k") == found.k, F.get(F.lit(list(found.sizes)), "cluster")).otherwise(size)
+        own = F.get(F.lit(list(found.sizes)), "cluster")
+        size = F.when(F.col("k") == found.k, own).otherwise(size)
     return size.cast("bigint").alias("cluster_size")
 
 

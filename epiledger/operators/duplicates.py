@@ -131,8 +131,8 @@ def repeated_groups(
     Where a group may outgrow a row, use ``repeated_members``. ``keep`` stores the steps that are
     read twice; for a view, pass one that returns its frame.
     """
-    size, first, last = (F.col(name).cast("double") for name in ("qtd_registros", "first_id", "last_id"))
-    id_range = F.floor((F.col(member) - first) / (last - first + 1) * F.ceil(size / IDS_PER_RANGE))
+    first, ranges = F.col("first_id").cast("double"), F.ceil(F.col("qtd_registros") / IDS_PER_RANGE)
+    id_range = F.floor((F.col(member) - first) / (F.col("last_id") - first + 1) * ranges)
     in_order = F.sort_array(F.collect_list(F.struct("id_range", "ids")))
     return (
         _in_repeated_groups(rows.select(*key, member), key, member, keep)

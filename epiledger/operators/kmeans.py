@@ -2,8 +2,8 @@
 
 Choosing k takes ninety fits, and running them one after another means thousands of Spark jobs.
 Here one pass over all points serves every start: first to draw its next centre by greedy k-means++
-(Arthur and Vassilvitskii, 2007), then to move its centres by a Lloyd iteration. Tasks hold blocks of
-points and return only sums per cluster.
+(Arthur and Vassilvitskii, 2007), then to move its centres by a Lloyd iteration. Tasks hold blocks
+of points and return only sums per cluster.
 
 Points are rows of a bigint ``id`` and a ``point`` array. The many short passes run on cached numpy
 blocks, as planning a query for each would take longer than the pass itself.
@@ -145,7 +145,7 @@ def _one_pass(blocks: RDD, summaries: dict[Key, Callable[[_Block], tuple]]) -> d
     by_block = blocks.map(lambda block: {key: of(block) for key, of in summaries.items()})
 
     def merge(left: dict, right: dict) -> dict:
-        return {key: left[key].merge(right[key]) for key in left} if left and right else left or right
+        return left | {key: left[key].merge(own) if left else own for key, own in right.items()}
 
     if blocks.getNumPartitions() > _MERGED_AT_ONCE:
         return by_block.treeAggregate({}, merge, merge)

@@ -102,7 +102,9 @@ def backtest_country(
     return _write_backtest(period.national_series(tables), folder, schedule, flexibility)
 
 
-def _write_backtest(history: DataFrame, folder: str, schedule: Schedule, flexibility: float) -> Report:
+def _write_backtest(
+    history: DataFrame, folder: str, schedule: Schedule, flexibility: float
+) -> Report:
     predicted = backtest.model_predictions(history, [], schedule, flexibility)
     written = write_table(predicted, f"{folder}/predictions")
     errors = write_table(backtest.errors_by_horizon(written), f"{folder}/errors")

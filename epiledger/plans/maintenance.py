@@ -212,9 +212,11 @@ def delete_duplicates(store: Store) -> DataFrame:
     }
     first_audit_id, before = new_cases.next_audit_id(store), store.notifications.count()
     if count:
+        entries = audit.delete_entries(deleted, first_audit_id)
+        edits = losers.select(case, F.lit(True).alias(DELETED))
         store.commit(
-            append={AUDIT: audit.delete_entries(deleted, first_audit_id), DELETED_DUPLICATES: losers},
-            merge=dict.fromkeys([*deleted, TRACEABILITY], losers.select(case, F.lit(True).alias(DELETED))),
+            append={AUDIT: entries, DELETED_DUPLICATES: losers},
+            merge=dict.fromkeys([*deleted, TRACEABILITY], edits),
             state={
                 new_cases.NEXT_CASE_ID: new_cases.next_case_id(store),
                 new_cases.NEXT_AUDIT_ID: first_audit_id + count * len(deleted),

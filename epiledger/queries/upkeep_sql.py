@@ -63,7 +63,8 @@ FROM (
     SELECT *, CASE WHEN kept_id IS NULL THEN 'untouched'
         WHEN kept_id = id_notificacao THEN 'kept' ELSE 'deleted' END AS outcome
     FROM notifications LEFT JOIN (
-        SELECT id_notificacao, {each("(@ IS NOT NULL)::INTEGER", _CASE_FIELDS, " + ")} AS completeness,
+        SELECT id_notificacao,
+            {each("(@ IS NOT NULL)::INTEGER", _CASE_FIELDS, " + ")} AS completeness,
             first_value(id_notificacao) OVER (
                 PARTITION BY {_KEY} ORDER BY completeness DESC, id_notificacao) AS kept_id
         FROM ({WHOLE_CASES}) QUALIFY count(*) OVER (PARTITION BY {_KEY}) > 1

@@ -52,7 +52,7 @@ def _change(
     edits: Sequence[str] = (),
     kept: tuple[int, int] = (0, 0),
 ) -> dict:
-    """A commit's record of one table: its new folders, after the ``kept`` first of rows and edits."""
+    """A commit's record of a table: new folders, which follow the ``kept`` ones of each kind."""
     return {
         "columns": " ".join(table.ddl.split()),
         "key_size": table.key_size,
@@ -91,8 +91,8 @@ class Store(CaseTables):
 
     def catch_up(self, version: int | None = None) -> None:
         """Move on to a later version: the latest, unless another is asked for."""
-        commits = []
-        for number in range(self._latest_version() if version is None else version, self.version, -1):
+        commits, target = [], self._latest_version() if version is None else version
+        for number in range(target, self.version, -1):
             commits.append((number, json.loads(self._files.read_text(self._commit_path(number)))))
             if not commits[-1][1].get("partial"):
                 break
@@ -134,9 +134,10 @@ class Store(CaseTables):
         row per key, which is inserted or overwrites the stored one, or deletes it if its optional
         ``is_deleted`` column says so. It writes only edits, however large the table is.
         """
+        ways = ((self._append, append), (self._merge, merge), (self._replace, replace))
         steps = [
             (table.name, partial(write, table, frame))
-            for write, frames in ((self._append, append), (self._merge, merge), (self._replace, replace))
+            for write, frames in ways
             for table, frame in (frames or {}).items()
         ]
         if len(dict(steps)) < len(steps):
@@ -196,7 +197,8 @@ class Store(CaseTables):
     def _merge(self, table: Table, edits: DataFrame) -> dict:
         folders, pending = self._folders(table)
         kept = self._edits_to_keep(pending)
-        written = self.write_folder(_edit_layout(table), self._latest_edits(table, pending[kept:], edits))
+        combined = self._latest_edits(table, pending[kept:], edits)
+        written = self.write_folder(_edit_layout(table), combined)
         return _change(table, self._buckets_of(table), edits=[written], kept=(len(folders), kept))
 
     def _edits_to_keep(self, pending: list[str]) -> int:
@@ -218,7 +220,7 @@ class Store(CaseTables):
         return entry.get("rows", []), entry.get("edits", [])
 
     def _buckets_of(self, table: Table) -> int | None:
-        """All folders of a table have the same buckets, so the first decides for those that follow."""
+        """All folders of a table have the same buckets, so the first one decides."""
         if self._folders(table)[0]:
             return self._tables[table.name].get("buckets")
         return self.buckets if table.bucketed else None

@@ -54,7 +54,7 @@ def test_only_frames_of_known_small_size_are_broadcast(spark, settings):
 
 def test_a_group_with_a_third_of_the_rows_lists_all_its_ids_in_order(spark, settings, monkeypatch):
     monkeypatch.setattr(duplicates, "IDS_PER_RANGE", 1_000)
-    rows = spark.range(60_000).selectExpr("xxhash64(id) AS member", "if(id % 3 = 0, NULL, id) AS part")
+    rows = spark.range(60_000).selectExpr("xxhash64(id) member", "if(id % 3 = 0, NULL, id) part")
     with settings(SHUFFLES_AS_PLANNED):
         found = duplicates.repeated_groups(rows, ["part"], "member", "members").collect()
     members = sorted(row.member for row in rows.where("part IS NULL").collect())

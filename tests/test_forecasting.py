@@ -220,7 +220,8 @@ def test_the_interval_holds_on_weeks_that_the_model_has_not_seen(spark, size):
 def test_the_interval_is_wider_at_the_peak_when_the_noise_is():
     level = 200 + 180 * np.sin(2 * np.pi * np.arange(364) * 7 / 365.25)
     counts = level * np.random.default_rng(2).lognormal(0, 0.2, 364)
-    margin = additive_model.fit_and_predict(7.0 * np.arange(364), counts[:312], 0.05)["margin"][312:]
+    fitted = additive_model.fit_and_predict(7.0 * np.arange(364), counts[:312], 0.05)
+    margin = fitted["margin"][312:]
     assert margin[level[312:].argmax()] > 2 * margin[level[312:].argmin()]
 
 

@@ -69,8 +69,9 @@ def test_a_deleted_case_can_be_submitted_again_under_a_new_id(spark, tmp_path, c
 
 def test_amendments_apply_in_order_and_only_once(spark, tmp_path):
     store = Store(spark, str(tmp_path))
+    cases = [{"id_notificacao": number, "id_paciente": 5, "nu_ano": 2020} for number in (1, 2)]
     stored = {
-        schema.NOTIFICATIONS: [{"id_notificacao": n, "id_paciente": 5, "nu_ano": 2020} for n in (1, 2)],
+        schema.NOTIFICATIONS: cases,
         schema.PATIENTS: [{"id_paciente": 5, "id_cbo": "007", "cs_sexo": "I", "cs_raca": 9}],
     }
     store.commit(append={table: frame(spark, table, rows) for table, rows in stored.items()})
@@ -99,13 +100,13 @@ def test_amendments_apply_in_order_and_only_once(spark, tmp_path):
     assert maintenance.amend(feeds, store).isEmpty()
 
     assert store.patients.collect() == [(5, "007", "F", "4031", 31, None, None, None)]
-    assert dict(store.notifications.select("id_notificacao", "nu_ano").collect()) == {1: 2021, 2: 2020}
+    assert [row.nu_ano for row in sorted(store.notifications.collect())] == [2021, 2020]
     first, second, third = store.read(schema.AUDIT).orderBy("id_auditoria").collect()
     assert [entry.columns_changed for entry in (first, second, third)] == [1, 4, 1]
     assert second.dados_antigos == first.dados_novos and third.id_auditoria == 3
 
 
-def test_deleting_duplicates_leaves_a_clean_store_and_can_be_undone(awkward, awkward_store, tmp_path):
+def test_deleting_duplicates_cleans_the_store_and_can_be_undone(awkward, awkward_store, tmp_path):
     members = maintenance.delete_duplicates(awkward_store)
     deleted = members.where("id_notificacao != kept_id").count()
     assert deleted == awkward_store.read(maintenance.DELETED_DUPLICATES).count() > 100
@@ -113,7 +114,8 @@ def test_deleting_duplicates_leaves_a_clean_store_and_can_be_undone(awkward, awk
     remaining = whole_cases(awkward_store)
     assert duplicates.repeated_members(remaining, schema.CASE_KEY, "id_notificacao").isEmpty()
     version = awkward_store.version
-    assert maintenance.delete_duplicates(awkward_store).isEmpty() and awkward_store.version == version
+    assert maintenance.delete_duplicates(awkward_store).isEmpty()
+    assert awkward_store.version == version
 
     long_ago = datetime(2000, 1, 1, tzinfo=UTC)
     restored = verification.restore(awkward_store, long_ago, str(tmp_path / "restored"))
@@ -124,7 +126,7 @@ def test_deleting_duplicates_leaves_a_clean_store_and_can_be_undone(awkward, awk
     assert awkward_store.patients.count() == awkward.patients.count()
 
 
-def test_an_instant_before_all_changes_gives_back_the_first_tables(awkward, awkward_store, tmp_path):
+def test_restoring_undoes_all_changes_or_none(awkward, awkward_store, tmp_path):
     maintenance.apply_changes(awkward.read(schema.CASE_CHANGES), awkward_store)
     for year, expected in ((2000, awkward), (2026, awkward_store)):
         instant = datetime(year, 1, 1, tzinfo=UTC)

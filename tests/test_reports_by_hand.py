@@ -23,7 +23,9 @@ CASES = [
     (30, None, None, None, 1, None, "M", 5, None),
 ]
 
-RECORD_FIELDS = ("dt_sin_pri", "sg_uf_not", "classi_fin", "cs_raca", "nu_idade_n", "cs_sexo", "cs_gestant")
+RECORD_FIELDS = (
+    "dt_sin_pri", "sg_uf_not", "classi_fin", "cs_raca", "nu_idade_n", "cs_sexo", "cs_gestant",
+)
 RECORDS = [
     ("2020-01-05", "1", "1", "1", "4010", "F", "1"),
     ("2020-01-05", "1", "1", "NA", "4010", "F", "1"),
@@ -51,7 +53,12 @@ EXPECTED = {
     ),
     surveillance.state_year_heatmap: (
         "string int bigint bigint int",
-        [("AA", 2020, 0, 3, 1), ("AA", 2021, 3, 3, 1), ("BB", 2020, 1, 1, 2), ("BB", 2021, 0, 1, 2)],
+        [
+            ("AA", 2020, 0, 3, 1),
+            ("AA", 2021, 3, 3, 1),
+            ("BB", 2020, 1, 1, 2),
+            ("BB", 2021, 0, 1, 2),
+        ],
     ),
     surveillance.weekly_cases_reported: (
         "int int string bigint bigint",
@@ -78,7 +85,10 @@ EXPECTED = {
     upkeep.kpi_snapshot_refresh: ("bigint bigint bigint double double", [(13, 5, 2, 20.0, 20.0)]),
     upkeep.foreign_key_orphans: (
         "string string string bigint",
-        [("case_geography", "id_municipio_resi", "30", 1), ("notifications", "id_paciente", "7", 1)],
+        [
+            ("case_geography", "id_municipio_resi", "30", 1),
+            ("notifications", "id_paciente", "7", 1),
+        ],
     ),
     upkeep.store_quality_report: (
         "int" + " bigint" * 9,
@@ -152,10 +162,11 @@ def folder(tmp_path_factory):
         dict(zip(CASE_FIELDS, values), id_notificacao=number, id_paciente=100 + number)
         for number, values in enumerate(CASES, start=1)
     ]
+    records = [dict(zip(RECORD_FIELDS, values), row_idx=at) for at, values in enumerate(RECORDS)]
     bare = {"id_notificacao": 13, "id_paciente": 7, "nu_ano": 2021}
     tables = dict.fromkeys(schema.AUDITED_TABLES, cases) | {
         schema.NOTIFICATIONS: [*cases, bare],
-        schema.RAW_EXPORT: [dict(zip(RECORD_FIELDS, row), row_idx=n) for n, row in enumerate(RECORDS)],
+        schema.RAW_EXPORT: records,
         schema.STATES: [{"id_uf": 1, "sg_uf": "AA"}, {"id_uf": 2, "sg_uf": "BB"}],
         schema.MUNICIPALITIES: [
             {"id_municipio": 10, "id_uf": 1, "nm_municipio": "Alto"},

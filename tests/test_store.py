@@ -72,7 +72,8 @@ def test_small_edits_never_rewrite_a_large_earlier_one(spark, store, monkeypatch
         store.commit(merge={LEFT: notes(spark, "small", key, key + 1)})
     files = set(store.read(LEFT).inputFiles())
     assert large < files and len({Path(file).parent for file in files}) <= 3
-    assert dict(store.read(LEFT).groupBy("note").count().collect()) == {"large": 199_993, "small": 7}
+    counts = store.read(LEFT).groupBy("note").count()
+    assert dict(counts.collect()) == {"large": 199_993, "small": 7}
 
 
 def test_a_commit_names_only_what_it_adds(spark, store, tmp_path):
