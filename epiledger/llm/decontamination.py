@@ -87,7 +87,7 @@ def _sieved(probes: DataFrame, seeds: DataFrame) -> DataFrame:
     Each seed sets three bits in one word of a Bloom filter, which is small whatever the benchmark.
     """
     word = F.pmod("seed", F.lit(SIEVE_WORDS)).alias("word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in (40, 46, 52)))
+    bits = F.expr(" | ".join(f"(1L << int((seed >> {skip}) & 63))" for skip in (40, 46, 52)))
     sieve = seeds.groupBy(word).agg(F.bit_or(bits).alias("bits"))
     paired = probes.select("*", word).join(F.broadcast(sieve), "word")
     return paired.where(bits.bitwiseAND(F.col("bits")) == bits).select(*probes.columns)
