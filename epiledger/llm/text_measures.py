@@ -1,44 +1,76 @@
 """Counts that describe the form of a whole text, from built-in functions and without a shuffle."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.llm.expressions import WORD, ids_and_texts, indexes, let
+from epiledger.llm.expressions import WORD, ids_and_texts, let
 
 REPEAT_WINDOW = 8
 
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOL = r"[#*$%&|<>]"
 # A word as prose writes it: letters, at most the first a capital, in ordinary punctuation.
-_PLAIN_WORD = r"""^["'(“«¿¡]?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+["')”»]?[.,;:!?]?["')”»]?$"""
+_PLAIN_WORD = r"""["'(“«¿¡]?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+["')”»]?[.,;:!?]?["')”»]?"""
 _SENTENCE_END = rf"""(?:[\p{{L}}\p{{N}}"')”»][.?!]|[。？！])["')”»]?[{_SPACE}]*$"""
 _LINE_END_CHARS = 8
+# Enough for the place of any word in an array, which holds at most 2 GB.
+_PLACE_BITS = 28
+
+
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array whose key a neighbour has too."""
+
+    def has_twin(entry: Column, place: Column) -> Column:
+        before, after = key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1))
+        return key(entry).eqNullSafe(before) | key(entry).eqNullSafe(after)
+
+    return F.filter(ordered, has_twin)
+
+
+def _run_hashes(words: Column, width: int) -> Column:
+    """The hash of each run of ``width`` words, made from the hashes of two shorter runs."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    step = width // 2
+
+    def paired(shorter: Column) -> Column:
+        count = F.greatest(F.size(shorter) - step, F.lit(0))
+        halves = F.slice(shorter, 1, count), F.slice(shorter, step + 1, count)
+        return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
+
+    return let(_run_hashes(words, width - step), paired)
+
+
+def _places_of_equal(hashes: Column) -> Column:
+    """The place of every hash that occurs twice, and perhaps of a few others."""
+    tagged = F.transform(hashes, lambda own, at: F.shiftleft(own, _PLACE_BITS) + at)
+    high_bits = partial(F.shiftright, numBits=_PLACE_BITS)
+    twins = let(F.sort_array(tagged), lambda ordered: _twins(ordered, high_bits))
+    places = F.transform(twins, lambda entry: F.pmod(entry, 1 << _PLACE_BITS).cast("int"))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), places).otherwise(F.array())
 
 
 def repeated_words(words: Column, width: int = REPEAT_WINDOW) -> Column:
     """How many words lie in a run of ``width`` that the text has twice or more.
 
-    ``words`` is read once per run, so it must be a lambda's variable, as from ``let``.
+    Only runs with equal hashes are spelt out and compared. ``words`` is read once for each of
+    those, so it must be a lambda's variable, as from ``let``.
     """
-    starts = indexes(F.size(words) - width + 1)
-
-    def count_covered(runs: Column) -> Column:
-        placed = F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("at")))
-        covered = let(let(F.sort_array(placed), repeated_starts), covered_by)
-        return F.when(F.size(F.array_distinct(runs)) == F.size(runs), 0).otherwise(covered)
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return entry.run.eqNullSafe(before.run) | entry.run.eqNullSafe(after.run)
 
-        return F.sort_array(F.filter(ordered, has_twin).getField("at"))
+    def spelt(at: Column) -> Column:
+        run = F.concat_ws(" ", F.slice(words, at + 1, width))
+        return F.struct(run.alias("run"), at.alias("at"))
 
     def covered_by(at: Column) -> Column:
         newly = F.transform(at, lambda start, i: F.least(start - F.get(at, i - 1), F.lit(width)))
         return F.aggregate(newly, F.lit(0), lambda total, more: total + more)
 
-    return let(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, width))), count_covered)
+    suspects = F.transform(let(_run_hashes(words, width), _places_of_equal), spelt)
+    repeated = let(F.sort_array(suspects), lambda ordered: _twins(ordered, lambda own: own.run))
+    return let(F.sort_array(repeated.getField("at")), covered_by)
 
 
 def _count(values: Column, condition) -> Column:
@@ -46,11 +78,13 @@ def _count(values: Column, condition) -> Column:
 
 
 def _word_measures(words: Column) -> Column:
+    spaced = F.concat_ws(" ", F.lit(""), words, F.lit(""))
+    unusual = F.regexp_count(spaced, F.lit(f" (?!{_PLAIN_WORD} )[^ ]"))
     return F.struct(
         F.size(words).alias("n_words"),
         F.length(F.concat_ws("", words)).alias("word_chars"),
         repeated_words(words).alias("n_repeat_words"),
-        _count(words, lambda word: word.rlike(_PLAIN_WORD)).alias("n_plain_words"),
+        (F.size(words) - unusual).alias("n_plain_words"),
         _count(words, lambda word, i: word == F.get(words, i - 1)).alias("n_stuttered_words"),
     )
 
