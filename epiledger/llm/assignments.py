@@ -2,7 +2,7 @@
 
 One lexer serves shell and ``.env`` files, INI, YAML, JSON, TOML, XML, query strings and the string
 assignments of most programming languages. It starts at each assignment operator, so code may stand
-anywhere in prose. Constants are propagated in reading order through plain references,
+anywhere in prose. Constants are propagated in reading order through plain variables,
 concatenation, and ``$name``, ``${name}`` or ``{name}`` inside strings.
 """
 
@@ -29,7 +29,7 @@ _TERM = re.compile(
     re.VERBOSE,
 )
 _JOINER = re.compile(r"[ \t]*(?:\+|\|\||\.\.?(?=[ \t]*[\"'$]))")
-_REFERENCE = re.compile(r"\$?\{([A-Za-z_][\w.]*)\}|\$([A-Za-z_]\w*)")
+_VARIABLE = re.compile(r"\$?\{([A-Za-z_][\w.]*)\}|\$([A-Za-z_]\w*)")
 _RECEIVER = re.compile(r"^(?:self|this)\.")
 
 
@@ -111,10 +111,10 @@ def _evaluate(text: str, term: re.Match, known: dict[str, Constant]) -> Constant
 def _expand(text: str, start: int, end: int, known: dict[str, Constant]) -> Constant:
     """The literal ``text[start:end]`` with the constants that it names filled in."""
     parts = []
-    for reference in _REFERENCE.finditer(text, start, end):
-        if source := known.get(reference[1] or reference[2]):
-            parts += [_literal(text, start, reference.start()), source]
-            start = reference.end()
+    for variable in _VARIABLE.finditer(text, start, end):
+        if source := known.get(variable[1] or variable[2]):
+            parts += [_literal(text, start, variable.start()), source]
+            start = variable.end()
     return Constant.joined([*parts, _literal(text, start, end)])
 
 

@@ -57,6 +57,11 @@ def test_the_remaining_text_keeps_its_spacing(spark):
     assert remove_repeats(frame(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("longest", [0, 10, 20, 50])
+def test_a_corpus_without_any_block_window_or_repeat(spark, longest):
+    assert_matches_plain_removal(spark, [(1, None), (2, prose(2, longest))], 35, Layout())
+
+
 def test_the_sample_matches_sql(spark, sample_folder):
     found = queries.repeated_passage_removal(spark, sample_folder)
     assert_matches_sql(found, queries_sql.REPEATED_PASSAGE_REMOVAL, sample_folder)
