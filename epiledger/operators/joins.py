@@ -38,7 +38,8 @@ def is_small(frame: DataFrame) -> bool:
     threshold = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     if threshold < 0:
         return False
-    ((plan,),) = spark.sql("EXPLAIN COST SELECT * FROM {frame}", frame=frame).collect()
+    # The statement's temporary view is of a copy, since dropping a view also uncaches its frame.
+    ((plan,),) = spark.sql("EXPLAIN COST SELECT * FROM {copy}", copy=frame.where("true")).collect()
     size = re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)
     return size is not None and _bytes(size[1]) <= max(threshold, CODE_BOOK_BYTES)
 
