@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiledger.llm.batches import bound_batches
 from epiledger.llm.components import connected_components
 from epiledger.llm.expressions import ids_and_texts, indexes, text_key
 from epiledger.llm.minhash_forest import LABEL, Forest, shared_nodes
@@ -141,6 +142,7 @@ class SimilarityJoin:
     """The self-join of ``docs``. Making it sketches every text; the methods finish the join."""
 
     def __init__(self, docs: DataFrame, forest: Forest = Forest()):
+        bound_batches(docs.sparkSession)
         self._forest, self._work = forest, _TileWork(forest)
         self._rows = ids_and_texts(docs, text_key().alias("text_key")).dropna(subset="doc_id")
         sketch = F.struct("text_key", forest.sketch(F.col("text")).alias("sketch")).alias("own")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiledger.llm.batches import bound_batches
 from epiledger.llm.expressions import ids_and_texts
 from epiledger.llm.license_templates import TEMPLATES, Template
 from epiledger.llm.words import LETTERS_AND_DIGITS, Words, rolling_hashes, slices
@@ -179,6 +180,7 @@ def scan_licenses(
     The best match has the highest coefficient and, among equals, comes first in the text. A text
     that is null, empty or unlicensed has a null licence and no matches. Ids may be null or repeat.
     """
+    bound_batches(docs.sparkSession)
     matches = license_matches(F.col("text"), templates, threshold)
     found = ids_and_texts(docs).select("doc_id", matches.alias("matches"))
     rated = found.withColumn("dice", F.array_max("matches.dice"))

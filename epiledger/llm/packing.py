@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from epiledger.llm.batches import bound_batches
 from epiledger.llm.expressions import ids_and_texts
 from epiledger.llm.token_ids import ID, Encoder, spans_of
 from epiledger.llm.words import ranges
@@ -77,6 +78,7 @@ def cut_into_pieces(
     row is a document of its own, also if its id is null or repeated. Only the submitting machine
     needs the tokenizer's file.
     """
+    bound_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     definition = docs.sparkSession.sparkContext.broadcast(definition)
 

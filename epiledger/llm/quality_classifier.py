@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.llm import words
+from epiledger.llm.batches import bound_batches
 from epiledger.llm.expressions import ids_and_texts, text_or_empty
 
 GOOD = 1
@@ -93,6 +94,7 @@ class Classifier:
 
     def probability(self, spark: SparkSession, text: Column, label: int) -> Column:
         """The probability of ``label``. For a null or empty text the bias alone decides it."""
+        bound_batches(spark)
         # The layer is linear, so it is applied to the buckets once instead of to every mean. That
         # table's size depends on the settings alone.
         table = spark.sparkContext.broadcast(np.ascontiguousarray(self.output @ self.embeddings.T))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.llm.assignments import Assignment, read_assignments
+from epiledger.llm.batches import bound_batches
 from epiledger.llm.expressions import ids_and_texts, text_or_empty
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -148,6 +149,7 @@ def secret_spans(text: Column, threshold: float = THRESHOLD) -> Column:
 
 def scan_secrets(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per input row, also where ids are null or repeated: ``doc_id`` and its ``spans``."""
+    bound_batches(docs.sparkSession)
     spans = secret_spans(F.col("text"), threshold)
     return ids_and_texts(docs).select("doc_id", spans.alias("spans"))
 
@@ -168,6 +170,7 @@ def redact(
     def mask_secrets(texts: pa.Array) -> pa.Array:
         return pa.array((_masked(each.as_py(), threshold, mask) for each in texts), pa.string())
 
+    bound_batches(docs.sparkSession)
     masked = mask_secrets(text_or_empty())
     changes = {"text": masked} | ({length_column: F.length(masked)} if length_column else {})
     return docs.withColumns({name: F.coalesce(new, name) for name, new in changes.items()})

@@ -13,8 +13,9 @@ from epiledger.llm.words import bounds_of, slices
 
 ID = np.dtype("<u4")
 
-# Equal words are encoded once within this much text.
-_SHARED_BYTES = 32 << 20
+# A task remembers the ids of the first words that it meets, which include the frequent ones.
+_REMEMBERED_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 64
 
 
@@ -28,7 +29,7 @@ class Encoder:
     """Gives exactly the tokenizer's ids, without added special tokens.
 
     A byte-level BPE never merges across the white space that precedes a word. Texts are therefore
-    cut there and each distinct word is encoded once, which is several times faster than encoding
+    cut there and only words not met before are encoded, which is several times faster than encoding
     the texts. Other tokenizers get the whole texts.
     """
 
@@ -38,6 +39,7 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._by_word = _keeps_words_apart(settings)
+        self._words = self._ids = pa.array([], pa.large_binary())
 
         # In a byte-level vocabulary each character stands for one byte.
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
@@ -55,19 +57,25 @@ class Encoder:
         if not self._by_word:
             yield from map(self._encode_whole, slices(texts))
             return
-        for portion in slices(texts, _SHARED_BYTES):
-            cut = [self._cut_into_words(part) for part in slices(portion)]
-            coded = pa.chunked_array([words for words, _ in cut]).dictionary_encode()
-            if not len(coded):
-                yield self._encode_whole(portion)
-                continue
-            coded = coded.combine_chunks()
-            ids_by_word, done = self._encode_words(coded.dictionary), 0
-            for words, first_words in cut:
-                ids = ids_by_word.take(coded.indices[done : done + len(words)])
-                done += len(words)
-                bounds = bounds_of(pc.binary_length(ids).to_numpy())[first_words] // ID.itemsize
-                yield np.frombuffer(ids.buffers()[2], ID, bounds[-1]), bounds
+        for part in slices(texts, _SLICE_BYTES):
+            words, first_words = self._cut_into_words(part)
+            coded = words.dictionary_encode()
+            ids = self._look_up(coded.dictionary).take(coded.indices)
+            bounds = bounds_of(pc.binary_length(ids).to_numpy())[first_words] // ID.itemsize
+            yield np.frombuffer(ids.buffers()[2] or b"", ID, bounds[-1]), bounds
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words as bytes. New words are remembered while there is room."""
+        # Searching the remembered words among these, the fewer, keeps the hash table small.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        if ids.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(entries)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """One text a call, which keeps the tokenizer on the task's own thread."""
