@@ -25,7 +25,7 @@ from epiledger.llm.components import connected_components
 from epiledger.llm.expressions import ids_and_texts, indexes, text_key
 from epiledger.llm.minhash_forest import LABEL, Forest, shared_nodes
 from epiledger.llm.words import distinct
-from epiledger.operators.joins import broadcast_if_small, join_lookup
+from epiledger.operators.joins import broadcast_if_small, join_lookup, narrowing_to
 from epiledger.sources.scratch import materialize
 
 _ROWS_AT_ONCE = 64
@@ -214,7 +214,9 @@ class SimilarityJoin:
     def _with_texts(self, tiles: DataFrame) -> DataFrame:
         work = self._work
         screened = _by_tile(tiles).mapInArrow(lambda rows: work.screen(rows), tiles.schema)
-        return _by_tile(screened.join(self._rows, ["doc_id", "text_key"]))
+        screened = materialize(screened)
+        wanted = narrowing_to(materialize(screened.select("doc_id")), "doc_id")
+        return _by_tile(screened.join(wanted(self._rows), ["doc_id", "text_key"]))
 
     def _linked(self, tiles: DataFrame) -> DataFrame:
         work, columns = self._work, "doc_id long, links long, root long"

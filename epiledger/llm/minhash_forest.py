@@ -3,7 +3,7 @@
 A text's signature spells one path of MinHash labels in each tree. A tree is a prefix trie, kept as
 a table of its paths sorted under their common root. Each text starts at its leaf and shortens the
 prefix that others must match, label by label: always until the forest reaches the target recall for
-pairs at the threshold, and further for as long as its node stays sparse. So crowded regions are
+pairs at the threshold, and one more if its node then is still sparse. So crowded regions are
 searched no wider than the recall demands, and elsewhere more recall comes almost free.
 """
 
@@ -23,7 +23,9 @@ from epiledger.sources.scratch import materialize
 LABEL = np.dtype("<u2")
 
 # The chance that a pair at the threshold agrees on too few labels to be compared.
-_SCREENING_LOSS = 1e-6
+_SCREENING_LOSS = 1e-8
+# In a large corpus unrelated texts would share fewer labels than this by chance.
+_SHORTEST_USEFUL_PREFIX = 3
 
 
 @dataclass(frozen=True)
@@ -37,9 +39,9 @@ class Forest:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    recall: float = 0.9999
-    trees: int = 24
-    depth: int = 6
+    recall: float = 1 - 1e-7
+    trees: int = 32
+    depth: int = 5
     sparse_node: int = 8
     block_texts: int = 512
     block_shingles: int = 1 << 20
@@ -53,7 +55,8 @@ class Forest:
         """The lengths at which a search may stop, from the longest that reaches the recall."""
         for longest in range(self.depth, 0, -1):
             if self.recall_at(longest) >= self.recall:
-                return range(longest, max(longest - 3, 0), -1)
+                shortest = max(longest - 1, min(longest, _SHORTEST_USEFUL_PREFIX))
+                return range(longest, shortest - 1, -1)
         raise ValueError(f"{self.trees} trees can't reach a recall of {self.recall}.")
 
     @property
