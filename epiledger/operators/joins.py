@@ -60,14 +60,28 @@ def join_lookup(
 ) -> DataFrame:
     """Left or inner join of ``rows`` with a ``lookup`` that has one row per ``key``.
 
-    A small lookup is broadcast. A large one is joined by shuffle, with each frequent key split in
-    proportion to its size and only that key's lookup row copied. ``spread_by`` is a column that
-    differs among the rows of a key; the salt is its hash, so a retried task routes rows the same
-    way. ``sizes_from`` is a frame with both columns that is cheaper to scan than ``rows``.
+    A small lookup is broadcast, and a large one goes to ``join_salted``.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    return join_salted(rows, lookup, key, how, spread_by=spread_by, sizes_from=sizes_from)
 
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    spread_by: str,
+    sizes_from: DataFrame | None = None,
+) -> DataFrame:
+    """The same join by shuffle, with each frequent key split in proportion to its size.
+
+    Only such a key's lookup row is copied. ``spread_by`` is a column that differs among the rows of
+    a key; the salt is its hash, so a retried task routes rows the same way. ``sizes_from`` is a
+    frame with both columns that is cheaper to scan than ``rows``.
+    """
     digest = F.xxhash64(key).alias("_digest")
     census = rows if sizes_from is None else sizes_from
     frequent = F.broadcast(_frequent_keys(census, key, spread_by))
