@@ -23,7 +23,7 @@ from epiledger.llm.words import ranges
 WINDOW = 2048
 
 # Groups are packed independently. At this size that costs under 0.1% of the windows.
-DOCUMENTS_PER_GROUP = 50_000
+DOCUMENTS_PER_GROUP = 10_000
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 

@@ -63,6 +63,8 @@ class Encoder:
             ids = self._look_up(coded.dictionary).take(coded.indices)
             bounds = bounds_of(pc.binary_length(ids).to_numpy())[first_words] // ID.itemsize
             yield np.frombuffer(ids.buffers()[2] or b"", ID, bounds[-1]), bounds
+            # Arrow would otherwise keep every outgrown copy of the remembered words.
+            pa.default_memory_pool().release_unused()
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words as bytes. New words are remembered while there is room."""
