@@ -12,7 +12,7 @@ blocks, as planning a query for each would take longer than the pass itself.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -38,8 +38,8 @@ _MERGED_AT_ONCE = 256
 class Search:
     """How hard to look.
 
-    A start ends when an iteration lowers its inertia by less than the share ``tolerance``. The
-    best start of each k then goes on until its centres stand still.
+    A start ends when an iteration lowers its inertia by less than the share ``tolerance``, but
+    the best start of each k goes on until its centres stand still.
     """
 
     starts: int = 10
@@ -122,6 +122,10 @@ class _Tally(NamedTuple):
             max(self.farthest, other.farthest),
         )
 
+    def ranked(self, centres: np.ndarray) -> Clustering:
+        order = np.lexsort([self.first_ids, -self.sizes])
+        return Clustering(centres[order], self.inertia, tuple(self.sizes[order].tolist()))
+
     def next_centres(self) -> np.ndarray:
         """The clusters' means. A cluster that emptied starts again at the farthest point."""
         means = np.tile(self.farthest[1:], (len(self.sizes), 1))
@@ -179,23 +183,29 @@ def _first_lowest(inertias: Sequence[float]) -> int:
     return int(np.argmax(np.asarray(inertias) <= min(inertias) * (1 + 1e-9)))
 
 
-def _iterate(
-    blocks: RDD, moving: Centres, tolerance: float, iterations: int
-) -> dict[tuple[int, int], Clustering]:
-    """Lloyd iterations on all starts together, each until it has settled."""
+def _leaders(results: dict[tuple[int, int], Clustering]) -> list[tuple[int, int]]:
+    """The best start so far of each k."""
+    by_k = (list(starts) for _, starts in groupby(sorted(results), lambda key: key[0]))
+    return [starts[_first_lowest([results[key].inertia for key in starts])] for starts in by_k]
+
+
+def _iterate(blocks: RDD, moving: Centres, search: Search) -> list[Clustering]:
+    """Lloyd iterations on all starts together, each until it ends; returns the best of each k."""
     results = {}
-    while moving and (iterations := iterations - 1) >= 0:
+    for _ in range(search.max_iterations):
+        if not moving:
+            break
+        before = {key: result.inertia for key, result in results.items()}
         summaries = {key: partial(_Tally.of, centres=centres) for key, centres in moving.items()}
-        current, moving = moving, {}
-        for key, tally in _one_pass(blocks, summaries).items():
-            before = results[key].inertia if key in results else np.inf
-            if tally.sizes.all():
-                order = np.lexsort([tally.first_ids, -tally.sizes])
-                sizes = tuple(tally.sizes[order].tolist())
-                results[key] = Clustering(current[key][order], tally.inertia, sizes)
-            if not tally.sizes.all() or tally.inertia < before * (1 - tolerance):
-                moving[key] = tally.next_centres()
-    return results
+        tallies = _one_pass(blocks, summaries)
+        results |= {key: own.ranked(moving[key]) for key, own in tallies.items() if own.sizes.all()}
+        tolerances = dict.fromkeys(tallies, search.tolerance) | dict.fromkeys(_leaders(results), 0)
+        moving = {
+            key: own.next_centres()
+            for key, own in tallies.items()
+            if not own.sizes.all() or own.inertia < before.get(key, np.inf) * (1 - tolerances[key])
+        }
+    return [results[key] for key in _leaders(results)]
 
 
 def fit(points: DataFrame, ks: Sequence[int], search: Search = Search()) -> list[Clustering]:
@@ -206,14 +216,7 @@ def fit(points: DataFrame, ks: Sequence[int], search: Search = Search()) -> list
     """
     blocks = _blocks(points)
     try:
-        initial = _initial_centres(blocks, ks, search)
-        ended = _iterate(blocks, initial, search.tolerance, search.max_iterations)
-        best = {}
-        for k in sorted({k for k, _ in ended}):
-            starts = sorted(key for key in ended if key[0] == k)
-            winner = starts[_first_lowest([ended[key].inertia for key in starts])]
-            best[winner] = ended[winner].centres
-        return list(_iterate(blocks, best, 1e-12, search.max_iterations).values())
+        return _iterate(blocks, _initial_centres(blocks, ks, search), search)
     finally:
         blocks.unpersist()
 
