@@ -67,6 +67,32 @@ def test_a_deleted_case_can_be_submitted_again_under_a_new_id(spark, tmp_path, c
     assert integrity.primary_keys(store).where("NOT is_sound").collect() == []
 
 
+def test_a_later_batch_touches_only_the_bucket_of_its_case(spark, awkward_store, tmp_path):
+    def spoil_other_buckets(table, key):
+        """Make the files unreadable, so that any scan, shuffle or rewrite of them fails."""
+        (bucket,) = spark.sql(f"SELECT pmod(hash({key}L), 4)").first()
+        files = list((tmp_path / "store" / table.name).rglob("*.parquet"))
+        others = [file for file in files if f"_{bucket:05d}." not in file.name]
+        assert 0 < len(others) < len(files)
+        for file in others:
+            file.write_bytes(bytes(file.stat().st_size))
+
+    awkward_store.compact(*schema.AUDITED_TABLES, buckets=4)
+    maintenance.index_case_keys(awkward_store)
+    maintenance.insert_submissions(frame(spark, schema.SUBMISSIONS, []), awkward_store)
+    known = awkward_store.read(maintenance.CASE_KEYS).where("id_agravo = 'D1'").first().asDict()
+    case = whole_cases(awkward_store).first().id_notificacao
+    spoil_other_buckets(maintenance.CASE_KEYS, known["key_digest"])
+    for table in schema.AUDITED_TABLES:
+        spoil_other_buckets(table, case)
+
+    offered = frame(spark, schema.SUBMISSIONS, [known | {"submission_id": 1}])
+    assert maintenance.insert_submissions(offered, awkward_store).first().status == "duplicate"
+    change = {"change_id": 1, "change_kind": "places", "id_notificacao": case}
+    screened = maintenance.apply_changes(frame(spark, schema.CASE_CHANGES, [change]), awkward_store)
+    assert screened.first().verdict == "applied"
+
+
 def test_amendments_apply_in_order_and_only_once(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     cases = [{"id_notificacao": number, "id_paciente": 5, "nu_ano": 2020} for number in (1, 2)]
