@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiledger.llm.words import Words, bounds_of, mix, ranges, rolling_hashes, slices
-from epiledger.operators.joins import join_lookup
+from epiledger.operators.joins import join_salted
 from epiledger.sources.scratch import materialize
 
 LABEL = np.dtype("<u2")
@@ -150,7 +150,7 @@ def shared_nodes(sketches: DataFrame, forest: Forest) -> DataFrame:
     paths = _paths(sketches, forest)
     leaves = paths.select("doc_id", "tree", F.xxhash64("tree", "path").alias("leaf"))
     stops = materialize(_stops(paths, forest))
-    placed = join_lookup(leaves, stops, "leaf", "inner", spread_by="doc_id")
+    placed = join_salted(leaves, stops, "leaf", "inner", spread_by="doc_id")
     entries = F.collect_list(F.struct("tree", F.struct("node", "blocks")))
     by_tree = placed.groupBy("doc_id").agg(F.map_from_entries(entries).alias("stops"))
     trees, stop = F.lit(list(range(forest.trees))), F.col("stops")
