@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from epiledger.llm.batches import bound_batches
 from epiledger.llm.expressions import ids_and_texts
+from epiledger.llm.row_keys import LOT_BYTES, with_row_keys
 from epiledger.llm.token_ids import ID, Encoder, spans_of
 from epiledger.llm.words import ranges
 
@@ -25,7 +26,7 @@ WINDOW = 2048
 # Groups are packed independently. At this size that costs under 0.1% of the windows.
 DOCUMENTS_PER_GROUP = 10_000
 
-_PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary, row_key long"
 
 
 class OpenWindows:
@@ -69,12 +70,17 @@ class OpenWindows:
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_file: str, end_id: int, window: int = WINDOW
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    window: int = WINDOW,
+    lot_bytes: int = LOT_BYTES,
 ) -> DataFrame:
     """Tokenise every row, append ``end_id`` and cut the ids into full windows and a remainder.
 
-    Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens``
-    and ``ids`` (unsigned 32-bit, little-endian). A null or empty text is the end id alone. Every
+    Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens``,
+    ``ids`` (unsigned 32-bit, little-endian) and a ``row_key`` to spread the pieces by, which about
+    ``lot_bytes`` of repeated rows share at most. A null or empty text is the end id alone. Every
     row is a document of its own, also if its id is null or repeated. Only the submitting machine
     needs the tokenizer's file.
     """
@@ -87,15 +93,17 @@ def cut_into_pieces(
         for batch in batches:
             encoder, done = encoder or Encoder(definition.value), 0
             for ids, bounds in encoder.encode(batch["text"]):
-                doc_ids = batch["doc_id"][done : done + len(bounds) - 1]
-                done += len(doc_ids)
+                rows = batch.slice(done, len(bounds) - 1)
+                done += len(rows)
                 ended = np.insert(ids, bounds[1:], end_id)
-                yield _pieces(doc_ids, ended, bounds + np.arange(len(bounds)), window)
+                yield _pieces(rows, ended, bounds + np.arange(len(bounds)), window)
 
-    return ids_and_texts(docs).mapInArrow(cut, _PIECE)
+    return with_row_keys(ids_and_texts(docs), lot_bytes).rows.mapInArrow(cut, _PIECE)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, window: int) -> pa.RecordBatch:
+def _pieces(
+    rows: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, window: int
+) -> pa.RecordBatch:
     doc_tokens = np.diff(bounds)
     counts = -(-doc_tokens // window)
     doc = np.repeat(np.arange(len(counts)), counts)
@@ -103,11 +111,12 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, window: int)
     piece_bounds = np.append(bounds[doc] + start, bounds[-1])
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(doc),
+            "doc_id": rows["doc_id"].take(doc),
             "start": start,
             "length": np.diff(piece_bounds),
             "doc_tokens": doc_tokens[doc],
             "ids": spans_of(ids, piece_bounds * ID.itemsize).cast(pa.binary()),
+            "row_key": rows["row_key"].take(doc),
         }
     )
 
@@ -117,16 +126,19 @@ def group_count(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP)
     return max(1, math.ceil(docs.count() / documents_per_group))
 
 
-def place_pieces(pieces: DataFrame, groups: int, window: int = WINDOW) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, groups: int, window: int = WINDOW, spread_by: str = "doc_id"
+) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; other columns are carried along.
 
+    The column ``spread_by`` tells the documents apart when their pieces are dealt into groups.
     Pieces of equal length are placed in the order of ``doc_id`` and ``start``, so the result
     doesn't depend on partitioning or retries. Sequence ids are unique but not consecutive.
     """
     pieces = pieces.drop("sequence_id", "offset")
     placed = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     # Until a piece is placed, sequence_id holds its group.
-    group = F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(groups)).cast("int")
+    group = F.pmod(F.xxhash64(spread_by, "start", "doc_tokens"), F.lit(groups)).cast("int")
     tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def best_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +166,7 @@ def place_pieces(pieces: DataFrame, groups: int, window: int = WINDOW) -> DataFr
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = WINDOW) -> DataFrame:
     """Every piece of every document with its ids and its place. No documents give no pieces."""
     pieces = cut_into_pieces(docs, tokenizer_file, end_id, window)
-    return place_pieces(pieces, group_count(docs), window)
+    return place_pieces(pieces, group_count(docs), window, "row_key").drop("row_key")
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:

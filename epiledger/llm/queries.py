@@ -66,11 +66,13 @@ def piece_layout(
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    checksum = F.crc32("ids").alias("ids_crc32")
     pieces = packing.cut_into_pieces(docs, tokenizer_file, END_ID).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
+        "doc_id", "start", "length", checksum, "doc_tokens", "ids", "row_key"
     )
     carried = pieces if keep_ids else pieces.drop("ids")
-    return packing.place_pieces(carried, packing.group_count(docs))
+    placed = packing.place_pieces(carried, packing.group_count(docs), spread_by="row_key")
+    return placed.drop("row_key")
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from epiledger.llm.row_keys import with_row_keys
 from epiledger.llm.words import bounds_of, distinct
 
-# What a row weighs besides its text, so that empty texts fill shards too.
-_ROW_BYTES = 64
+_LOTS_PER_SHARD = 4
 
 _HEADER = "<BIQ"
 _REQUEST = pa.schema(
@@ -166,22 +166,21 @@ class _Route:
 
 
 class Shards:
-    """Rows with ``doc_id`` and ``text``, dealt by their hash so that copies of a text spread.
+    """Rows with ``doc_id`` and ``text``, dealt so that copies and repeated rows spread.
 
-    The texts are shuffled once; all passes within one query read that same shuffle. Only rows that
-    are equal in both id and text must share a shard.
+    The texts are shuffled once; all passes within one query read that same shuffle.
     """
 
     def __init__(self, rows: DataFrame, layout: Layout = Layout()):
-        size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-        wanted = math.ceil(size / layout.shard_bytes)
+        rows, size = with_row_keys(rows, math.ceil(layout.shard_bytes / _LOTS_PER_SHARD))
+        wanted = max(1, math.ceil(size / layout.shard_bytes))
         self._hops = max(1, math.ceil(math.log(wanted, layout.fan_out)))
         self._base = math.ceil(wanted ** (1 / self._hops))
         self.count = self._base**self._hops
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._tasks = min(self.count, partitions)
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
-        self._groups = self._dealt(rows.withColumn("shard", shard), "shard").groupBy("shard")
+        rows = rows.withColumn("shard", F.pmod("row_key", F.lit(self.count)).cast("int"))
+        self._groups = self._dealt(rows.drop("row_key"), "shard").groupBy("shard")
 
     def _dealt(self, rows: DataFrame, group: str) -> DataFrame:
         return rows.repartitionById(self._tasks, group)

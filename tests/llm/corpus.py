@@ -12,7 +12,7 @@ SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo zu än é ñi".split()
 CLASHING = (
     "score", "predicted", "key", "label", "text_key", "row", "shard", "tokens", "seed", "at",
     "count", "spans", "matches", "training", "ids", "start", "offset", "kept", "n_words", "tile",
-    "host", "path", "verdict", "a.b",
+    "host", "path", "verdict", "a.b", "row_key", "lot", "copies",
 )
 
 

@@ -120,3 +120,9 @@ def test_without_training_rows_scores_are_zero(spark):
     (row,) = score_texts(frame(spark, [(1, prose(1))]), F.lit(False)).collect()
     assert (row.n_known, row.train_tokens, row.base_score, row.score) == (0, 0, 0, 0)
     assert score_texts(frame(spark, []), F.lit(True)).collect() == []
+
+
+def test_a_row_repeated_across_shards_counts_each_time(spark):
+    rows = [(1, prose(1, 20))] * 200 + [(None, prose(1, 30))] * 100 + [(2, prose(2))]
+    found = score_texts(frame(spark, rows), F.col("doc_id") > 0, layout=Layout(8_000))
+    assert_base_figures(found.collect(), rows, lambda doc_id: doc_id is not None)

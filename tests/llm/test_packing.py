@@ -111,3 +111,11 @@ def test_ties_are_placed_alike_under_any_partitioning(spark, tokenizer_file):
 
 def test_no_documents_give_no_pieces(spark, tokenizer_file):
     assert packing.pack(frame(spark, []), tokenizer_file, 1).collect() == []
+
+
+def test_a_repeated_row_is_packed_in_many_groups(spark, tokenizer_file):
+    docs = frame(spark, [(None, "the same words")] * 600)
+    pieces = packing.cut_into_pieces(docs, tokenizer_file, 1, 16, lot_bytes=500)
+    placed = packing.place_pieces(pieces, 6, 16, spread_by="row_key").toPandas()
+    assert len(placed) == 600 and (placed.sequence_id % 6).value_counts().max() < 200
+    assert_gapless(placed, 16)

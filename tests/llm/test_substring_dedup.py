@@ -65,3 +65,8 @@ def test_a_corpus_without_any_block_window_or_repeat(spark, longest):
 def test_the_sample_matches_sql(spark, sample_folder):
     found = queries.repeated_passage_removal(spark, sample_folder)
     assert_matches_sql(found, queries_sql.REPEATED_PASSAGE_REMOVAL, sample_folder)
+
+
+def test_a_row_repeated_across_shards_is_emptied_each_time(spark):
+    rows = [(None, prose(1, 40))] * 200 + [(2, prose(2, 900))] * 2 + [(3, prose(3))]
+    assert_matches_plain_removal(spark, rows, 35, Layout(8_000))
