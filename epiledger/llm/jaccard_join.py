@@ -28,21 +28,24 @@ from epiledger.llm.words import distinct
 from epiledger.operators.joins import broadcast_if_small, join_lookup, narrowing_to
 from epiledger.sources.scratch import materialize
 
+# Rows that agree on these are folded before any join on them, so that a row which is there very
+# often reaches its task once from each scan and not once for each repeat.
+_DOCUMENT = ["doc_id", "text_key"]
+
 _ROWS_AT_ONCE = 64
 _SHINGLES_AT_ONCE = 2048
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup rows sorted by tile and id so that no tile is split and no row is there twice."""
+    """Regroup rows sorted by tile so that no tile is split."""
     pending = None
     for batch in batches:
         rows = pa.Table.from_batches([*(pending.to_batches() if pending else []), batch])
-        tiles, ids = rows["tile"].to_numpy(), rows["doc_id"].to_numpy()
-        is_new = np.append(True, (tiles[1:] != tiles[:-1]) | (ids[1:] != ids[:-1]))
+        tiles = rows["tile"].to_numpy()
         is_open = tiles == tiles[-1]
-        pending = rows.filter(is_new & is_open)
+        pending = rows.filter(is_open)
         if not is_open.all():
-            yield rows.filter(is_new & ~is_open)
+            yield rows.filter(~is_open)
     if pending:
         yield pending
 
@@ -216,7 +219,7 @@ class SimilarityJoin:
         screened = _by_tile(tiles).mapInArrow(lambda rows: work.screen(rows), tiles.schema)
         screened = materialize(screened)
         wanted = narrowing_to(materialize(screened.select("doc_id")), "doc_id")
-        return _by_tile(screened.join(wanted(self._rows), ["doc_id", "text_key"]))
+        return _by_tile(screened.join(wanted(self._rows).dropDuplicates(_DOCUMENT), _DOCUMENT))
 
     def _linked(self, tiles: DataFrame) -> DataFrame:
         work, columns = self._work, "doc_id long, links long, root long"
@@ -286,10 +289,13 @@ def _by_tile(rows: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """One row, that of the lowest id, from each class, and all rows without an id."""
+    """One row, that of the lowest id, from each class, and all rows without an id.
+
+    Of rows with the same id and text, any one stays with all its other columns.
+    """
     kept = SimilarityJoin(docs, forest).first_of_each_class()
     keyed = docs.select(
         F.col("doc_id").cast("long"), text_key().alias("text_key"), F.struct("*").alias("row")
     )
-    rows = keyed.join(kept, kept.columns, "left_semi").dropDuplicates(kept.columns)
+    rows = keyed.dropDuplicates(_DOCUMENT).join(kept, _DOCUMENT, "left_semi")
     return rows.select("row.*").union(docs.where(F.col("doc_id").isNull()))

@@ -92,6 +92,19 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     assert kept.columns == docs.columns and bag(kept) <= bag(docs)
 
 
+def test_a_repeated_row_is_folded_before_it_is_joined(spark, settings, capsys):
+    rows = [(1, prose(1))] * 600 + [(2, prose(1) + " Bade."), (3, prose(3))]
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        docs = frame(spark, rows)
+        kept, pairs = drop_near_duplicates(docs), SimilarityJoin(docs).pairs()
+        for result in (kept, pairs):
+            result.explain()
+            _, below_join = capsys.readouterr().out.split("SortMergeJoin", 1)
+            assert "partial_first" in below_join
+        assert bag(kept, "doc_id") == {(1,): 1, (3,): 1}
+        assert bag(pairs, "doc_id", "other_id") == {(1, 2): 1}
+
+
 def test_no_documents_give_no_classes(spark):
     assert SimilarityJoin(frame(spark, [])).classes().collect() == []
 
