@@ -137,13 +137,16 @@ def fit(
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """Labelled texts in hash order, chosen on their sizes so that no text is shuffled."""
+    """Labelled texts in hash order, chosen on their sizes so that no text is shuffled.
+
+    Both sides are folded before they are joined, or an id repeated in both would multiply.
+    """
     keyed = ids_and_texts(docs).withColumn("key", F.xxhash64("doc_id", "text"))
     offered = (
         keyed.select("doc_id", "key", F.octet_length("text").alias("size"))
-        .join(labels.select("doc_id", F.col("label").cast("int")), "doc_id")
-        .select("key", "label", "size")
         .distinct()
+        .join(labels.select("doc_id", F.col("label").cast("int")).distinct(), "doc_id")
+        .select("key", "label", "size")
         .orderBy("key", "label")
         .limit(training.max_rows)
     )

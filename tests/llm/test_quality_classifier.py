@@ -75,6 +75,12 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark, truth):
     assert 0 < fit(docs, truth, training=Training(max_bytes=5_000)).examples < 10
 
 
+def test_an_id_repeated_in_both_tables_is_one_example_and_is_never_paired(spark):
+    repeats = spark.range(1_000_000)
+    docs = repeats.selectExpr("id * 0 AS doc_id", "'bade figo' AS text")
+    assert fit(docs, repeats.selectExpr("id * 0 AS doc_id", "1 AS label")).examples == 1
+
+
 def test_without_labels_all_classes_are_equally_likely(spark, model):
     blank = fit(frame(spark, []), labels(spark, []))
     assert bag(score_documents(frame(spark, LABELLED[:3]), blank), "score") == {(0.5,): 3}
