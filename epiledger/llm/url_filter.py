@@ -2,18 +2,24 @@
 
 A URL has a few keys under which a rule could name it: the ends of its host, each with the starts of
 its path. The keys of all pages are the universe over which the cascades are exact, so judging is a
-scan with built-in expressions and no shuffle, however many pages share a host.
+scan with built-in expressions and no shuffle, however many pages share a host. Cascades are part of
+the query plan, so a very long list is applied in several passes of bounded size.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.llm.bloom_cascade import MAX_BYTES, build_cascade
+from epiledger.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# The cascade for this many rules stays well within ``MAX_BYTES``.
+RULES_PER_PASS = 2_000_000
+
 # Words of host names that mark adult, gambling, drug-selling, advertising and spam sites.
 BLOCKED_HOST_WORDS = (
     "ads adserver adult bets betting camgirls casino casinos cialis escort escorts gambling hentai "
@@ -50,6 +56,7 @@ def judge_urls(
     rules: DataFrame,
     blocked_words: Sequence[str] = BLOCKED_HOST_WORDS,
     max_bytes: int = MAX_BYTES,
+    rules_per_pass: int = RULES_PER_PASS,
 ) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, the deciding ``rule`` and the ``verdict``.
 
@@ -60,8 +67,8 @@ def judge_urls(
     the ``blocked_words``, and else allowed.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Repeated rows
-    and null ids are judged like others. Lists whose cascade would exceed ``max_bytes`` are refused
-    with ``CascadeTooLarge``.
+    and null ids are judged like others. The list may have any length: the result is the same for
+    every ``rules_per_pass``. ``CascadeTooLarge`` is raised if one pass exceeds ``max_bytes``.
     """
     url = F.col("url").cast("string")
     parts = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
@@ -72,24 +79,43 @@ def judge_urls(
         .withColumn("key", F.struct("host", "path"))
     )
 
-    def listed_among(keys: Column, listed: DataFrame) -> Column:
-        cascade = build_cascade(listed, parts.select(F.explode(keys).alias("key")), max_bytes)
-        return F.filter(keys, lambda key: cascade.contains(key))
-
-    fitting = listed_among(_rule_keys(rules)(host, path), rules)
-    blocking = build_cascade(rules.where(F.col("verdict") == BLOCK), rules, max_bytes)
     word_list = F.explode(F.lit(list(blocked_words)).cast("array<string>")).alias("key")
     word_list = pages.sparkSession.range(0, 1, 1, 1).select(word_list)
-    suspect = F.size(listed_among(F.split(host, "[^a-z]+"), word_list)) > 0
-
-    winner = F.col("winner")
-    blocked = F.when(winner.isNull(), suspect).otherwise(blocking.contains(winner))
-    return parts.withColumn("winner", _longest(fitting)).select(
+    suspect = F.size(_listed_among(parts, F.split(host, "[^a-z]+"), word_list, max_bytes)) > 0
+    no_rule = F.lit(None).cast("struct<host: string, path: string>")
+    judged = parts.withColumns({"winner": no_rule, "blocked": suspect})
+
+    passes = math.ceil(rules.count() / rules_per_pass)
+    for number in range(passes):
+        share = rules.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number)
+        judged = _overruled(materialize(judged) if number else judged, share, max_bytes)
+    return judged.select(
         "page_id",
         "host",
         "path",
-        F.concat(winner.host, winner.path).alias("rule"),
-        F.when(blocked, BLOCK).otherwise(ALLOW).alias("verdict"),
+        F.concat("winner.host", "winner.path").alias("rule"),
+        F.when(F.col("blocked"), BLOCK).otherwise(ALLOW).alias("verdict"),
+    )
+
+
+def _listed_among(pages: DataFrame, keys: Column, listed: DataFrame, max_bytes: int) -> Column:
+    """Those of a page's ``keys`` that are listed."""
+    cascade = build_cascade(listed, pages.select(F.explode(keys).alias("key")), max_bytes)
+    return F.filter(keys, lambda key: cascade.contains(key))
+
+
+def _overruled(judged: DataFrame, rules: DataFrame, max_bytes: int) -> DataFrame:
+    """Replace ``winner`` and ``blocked`` where one of the rules fits and outranks the winner."""
+    keys = _rule_keys(rules)(F.col("host"), F.col("path"))
+    fitting = _listed_among(judged, keys, rules, max_bytes)
+    blocking = build_cascade(rules.where(F.col("verdict") == BLOCK), rules, max_bytes)
+    earlier, winner = F.col("earlier"), F.col("winner")
+    stands = F.when(winner.eqNullSafe(earlier), F.col("blocked"))
+    return (
+        judged.withColumnRenamed("winner", "earlier")
+        .withColumn("winner", _longest(F.concat(fitting, F.array(earlier))))
+        .withColumn("blocked", stands.otherwise(blocking.contains(winner)))
+        .drop("earlier")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from epiledger.llm import queries, queries_sql
 from epiledger.llm.bloom_cascade import CascadeTooLarge, build_cascade
-from epiledger.llm.url_filter import judge_urls, rule_table
+from epiledger.llm.url_filter import RULES_PER_PASS, judge_urls, rule_table
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import bag, frame
 
@@ -39,7 +39,8 @@ def test_odd_urls_by_hand(spark):
     assert bag(found) == Counter((page_id, *VERDICTS[url]) for page_id, url in rows)
 
 
-def test_many_rules_match_a_search_through_all_of_them(spark, capsys):
+@pytest.mark.parametrize("rules_per_pass", [RULES_PER_PASS, 60])
+def test_many_rules_match_a_search_through_all_of_them(spark, capsys, rules_per_pass):
     chance = random.Random(1)
 
     def place():
@@ -58,7 +59,7 @@ def test_many_rules_match_a_search_through_all_of_them(spark, capsys):
     places = [place() for _ in range(1_500)]
     pages = frame(spark, [(n, "http://" + "".join(each)) for n, each in enumerate(places)], PAGE)
     ignored = [(None, "/", "block"), ("", "/", "block"), ("a", "/", None), ("a", None, "maybe")]
-    found = judge_urls(pages, rule_table(spark, rules + ignored))
+    found = judge_urls(pages, rule_table(spark, rules + ignored), rules_per_pass=rules_per_pass)
     assert bag(found) == Counter((n, *each, *plain(*each)) for n, each in enumerate(places))
     found.explain()
     plan = capsys.readouterr().out
