@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.cleaning import as_number, null_if_missing
 from epiledger.functions.evaluation import compiled_apart
+from epiledger.functions.packing import pack, unpack
 from epiledger.functions.rates import percentage
-from epiledger.operators.cases import whole_cases
-from epiledger.operators.joins import join_lookup
+from epiledger.operators.joins import join_lookup, join_salted
 from epiledger.operators.records import READERS, present, typed, unpacked_fields
 from epiledger.operators.repair import death_before_onset
+from epiledger.operators.sieve import Sieve
 from epiledger.schema import AUDITED_TABLES, CASE_KEY, FORM, FORM_KEY, SUBMISSIONS
 from epiledger.sources.scratch import materialize
 from epiledger.sources.tables import CaseTables
@@ -76,17 +77,29 @@ def best_records(raw: DataFrame, *carry: Column | str) -> DataFrame:
     )
 
 
+def _mark_rivals(raw: DataFrame) -> DataFrame:
+    """Add ``may_repeat``, false only for a record alone in its group. Only hashes are shuffled."""
+    digest = F.xxhash64(group_key())
+    repeated = raw.groupBy(digest).count().where(F.col("count") > 1).drop("count")
+    return Sieve(repeated).mark(raw, digest, "may_repeat")
+
+
+def possible_duplicates(raw: DataFrame) -> DataFrame:
+    """All records that share their key with another, and a few that don't."""
+    return _mark_rivals(raw).where("may_repeat").drop("may_repeat")
+
+
 def removed_records(repaired: DataFrame, best: DataFrame) -> DataFrame:
     """The records that lost to a better one, with the group's key and the record kept instead."""
     winners = best.where(F.col("group_size") > 1).select(
         "group_key", F.col("row_idx").alias("kept_row_idx")
     )
-    records = repaired.select("row_idx", group_key(), *FORM.columns)
+    records = repaired.select("row_idx", group_key(), pack(*FORM.columns).alias("fields"))
     spelt = (F.coalesce(F.col("group_key")[name], F.lit(MISSING_MARK)) for name in FORM_KEY)
     return (
-        join_lookup(records, materialize(winners), "group_key", "inner", spread_by="row_idx")
+        join_salted(records, materialize(winners), "group_key", "inner", spread_by="row_idx")
         .where(F.col("row_idx") != F.col("kept_row_idx"))
-        .withColumn("fields", F.transform(F.array(*FORM.columns), null_if_missing))
+        .withColumn("fields", F.transform(unpack("fields"), null_if_missing))
         .select(
             F.concat_ws("|", *spelt).alias("chave_grupo"),
             "row_idx",

@@ -14,6 +14,7 @@ from epiledger.operators.rules import screen_records
 from epiledger.operators.states import count_state_years
 from epiledger.plans.load import loadable_records
 from epiledger.schema import FORM, MUNICIPALITIES, RAW_EXPORT, STATES, Table
+from epiledger.session import small_tasks
 from epiledger.sources import csv_export
 from epiledger.sources.outputs import Report, write_csv, write_split, write_table
 from epiledger.sources.scratch import materialize, scratch_scope
@@ -45,9 +46,13 @@ def deduplicate(raw: DataFrame, path: str) -> DataFrame:
 
 def report_removed_duplicates(raw: DataFrame, path: str) -> DataFrame:
     """Write the records that deduplication removes as CSV, group key first, and return them."""
-    removed = materialize(duplicates.removed_records(repair(raw), duplicates.best_records(raw)))
+    before = raw.count()
+    with small_tasks(raw.sparkSession, before):
+        rivals = materialize(duplicates.possible_duplicates(raw))
+        best = duplicates.best_records(rivals)
+        removed = materialize(duplicates.removed_records(repair(rivals), best))
     write_csv(removed, path)
-    before, dropped = raw.count(), removed.count()
+    dropped = removed.count()
     log.info("Records: %d before, %d removed, %d after", before, dropped, before - dropped)
     return removed
 

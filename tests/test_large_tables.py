@@ -5,8 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from epiledger.functions.packing import pack, unpack
+from epiledger.operators import duplicates
 from epiledger.operators.sieve import Sieve
+from epiledger.plans import exports
+from epiledger.schema import RAW_EXPORT
 from epiledger.sources import csv_quotes
+from epiledger.sources.tables import conform
 
 
 @pytest.fixture
@@ -58,3 +63,26 @@ def test_a_sieve_loses_no_listed_row_however_full(spark, monkeypatch, words, mos
     passed = Sieve(spark.range(1_000).select(digest)).keep(spark.range(20_000), digest).collect()
     assert sorted(row.id for row in passed)[:1_000] == list(range(1_000))
     assert len(passed) <= most_passing
+
+
+@pytest.fixture
+def two_repeats(spark):
+    rows = spark.range(2_002).selectExpr("id AS row_idx", "id % 2000 AS id_municip")
+    return conform(rows, RAW_EXPORT)
+
+
+def test_the_report_joins_only_records_that_may_repeat(two_repeats, watch, tmp_path):
+    joined = watch(duplicates, "removed_records", lambda rows: rows.count())
+    removed = exports.report_removed_duplicates(two_repeats, str(tmp_path / "report"))
+    assert sorted(removed.select("row_idx", "kept_row_idx").collect()) == [(2000, 0), (2001, 1)]
+    assert 4 <= sum(joined) < 100
+
+
+def test_packed_texts_come_back_byte_for_byte(spark):
+    values = [None, b"", b"a", b"\x1e", b"\x1f", b"\x1e\x1e", b"\xc3", b"\xa9", b"\xc3\xa9", b"\n"]
+    pairs = [(first, second) for first in values for second in values]
+    rows = spark.createDataFrame(pairs, "a binary, b binary")
+    packed = rows.withColumn("packed", pack(F.col("a").cast("string"), F.col("b").cast("string")))
+    restored = packed.select("a", "b", unpack("packed").cast("array<binary>")).collect()
+    assert all([first, second] == both for first, second, both in restored)
+    assert packed.select("packed").distinct().count() == len(pairs)
