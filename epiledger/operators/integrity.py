@@ -72,6 +72,11 @@ def row_counts(tables: CaseTables) -> DataFrame:
     return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
 
 
+def most_rows(tables: CaseTables) -> int:
+    """The number of rows in the largest table."""
+    return max(table.row_count for table in row_counts(tables).collect())
+
+
 def health_summary(tables: CaseTables) -> DataFrame:
     """One row: table sizes, cases that join, filled ages and remaining duplicate groups."""
     sizes = {f"{table.title}_rows": tables.read(table) for table in tables.layout}

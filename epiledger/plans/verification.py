@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epiledger.functions.weeks import STUDY_YEARS
 from epiledger.operators import audit, defects, integrity
 from epiledger.schema import AUDIT, AUDITED_TABLES, CLINICAL, GEOGRAPHY, NOTIFICATIONS, Table
+from epiledger.session import small_tasks
 from epiledger.sources.outputs import Report, write_report, write_table
 from epiledger.sources.tables import CaseTables, conform
 
@@ -28,7 +29,8 @@ def check_load(tables: CaseTables, folder: str) -> Report:
 def check_keys(tables: CaseTables, folder: str) -> Report:
     """Write the foreign key ``orphans`` and the state of each table's ``primary_keys``."""
     checks = {"orphans": integrity.orphans(tables), "primary_keys": integrity.primary_keys(tables)}
-    return write_report(checks, folder)
+    with small_tasks(tables.spark, integrity.most_rows(tables)):
+        return write_report(checks, folder)
 
 
 def write_insert_audit(tables: CaseTables, path: str) -> DataFrame:

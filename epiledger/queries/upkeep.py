@@ -7,7 +7,8 @@ from epiledger.operators import changes, duplicates, integrity, rules
 from epiledger.operators.cases import whole_cases
 from epiledger.plans import kpi, maintenance, reports, stores, verification
 from epiledger.schema import AUDIT, CASE_CHANGES, CASE_KEY, SUBMISSIONS
-from epiledger.sources.scratch import work_path
+from epiledger.session import small_tasks
+from epiledger.sources.scratch import materialize, work_path
 from epiledger.sources.store import Store
 from epiledger.sources.tables import TableFolder
 
@@ -28,7 +29,9 @@ def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each table's primary key is filled and unique."""
-    return integrity.primary_keys(TableFolder(spark, folder))
+    tables = TableFolder(spark, folder)
+    with small_tasks(spark, integrity.most_rows(tables)):
+        return materialize(integrity.primary_keys(tables))
 
 
 def stored_clinical_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from epiledger.functions.packing import pack, unpack
 from epiledger.operators import duplicates
 from epiledger.operators.sieve import Sieve
-from epiledger.plans import exports
+from epiledger.plans import exports, verification
 from epiledger.schema import RAW_EXPORT
 from epiledger.sources import csv_quotes
 from epiledger.sources.tables import conform
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @pytest.fixture
 def explained(capsys):
@@ -86,3 +88,15 @@ def test_packed_texts_come_back_byte_for_byte(spark):
     restored = packed.select("a", "b", unpack("packed").cast("array<binary>")).collect()
     assert all([first, second] == both for first, second, both in restored)
     assert packed.select("packed").distinct().count() == len(pairs)
+
+
+def test_key_checks_take_more_tasks_for_more_rows(spark, awkward, watch, monkeypatch, tmp_path):
+    monkeypatch.setattr("epiledger.session.ROWS_PER_TASK", 20)
+    names = (PARTITIONS, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = [spark.conf.get(name, None) for name in names]
+    during = watch(verification, "write_report", lambda _: list(map(spark.conf.get, names)))
+    verification.check_keys(awkward, str(tmp_path / "keys"))
+    ((tasks, task_bytes),) = during
+    assert int(tasks) >= awkward.notifications.count() / 20 > int(before[0])
+    assert int(task_bytes) == 8 << 20
+    assert [spark.conf.get(name, None) for name in names] == before
