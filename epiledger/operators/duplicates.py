@@ -11,7 +11,7 @@ from epiledger.functions.evaluation import compiled_apart
 from epiledger.functions.packing import pack, unpack
 from epiledger.functions.rates import percentage
 from epiledger.operators.joins import join_lookup, join_salted
-from epiledger.operators.records import READERS, present, typed, unpacked_fields
+from epiledger.operators.records import READERS, present, typed, unpacked_fields, with_fields
 from epiledger.operators.repair import death_before_onset
 from epiledger.operators.sieve import Sieve
 from epiledger.schema import AUDITED_TABLES, CASE_KEY, FORM, FORM_KEY, SUBMISSIONS
@@ -66,17 +66,28 @@ def best_records(raw: DataFrame, *carry: Column | str) -> DataFrame:
     Choosing it is a minimum, so each task reduces its share of a group to one row before the
     shuffle and a huge group costs nothing extra. It works on a stream as well.
     """
-    records = raw.select(group_key(), F.struct(*_preference(), *carry).alias("record"))
-    # The leading hash lets the sort behind this aggregate compare numbers instead of six texts.
-    return (
-        records.groupBy(F.xxhash64("group_key"), "group_key")
+    key = pack(*map(present, FORM_KEY)).alias("key")
+    records = raw.select(key, F.struct(*_preference(), *carry).alias("record"))
+    parts = (F.get("key", place).alias(name) for place, name in enumerate(FORM_KEY))
+    # The leading hash lets the sort behind this aggregate compare numbers instead of texts.
+    return _with_completeness(
+        records.groupBy(F.hash("key"), "key")
         .agg(F.min("record").alias("record"), F.count("*").alias("group_size"))
-        .select("group_key", "group_size", "record.*")
-        .withColumn("completeness", len(FORM.columns) - F.col("gaps"))
-        .drop("gaps", "typed_on")
+        .withColumn("key", unpack("key"))
+        .select(F.struct(*parts).alias("group_key"), "group_size", "record.*")
     )
 
 
+def _with_completeness(best: DataFrame) -> DataFrame:
+    completeness = len(FORM.columns) - F.col("gaps")
+    return best.withColumn("completeness", completeness).drop("gaps", "typed_on")
+
+
+def best_whole_records(raw: DataFrame) -> DataFrame:
+    """``best_records`` with all 37 fields, which are sorted and shuffled as one text."""
+    return with_fields(best_records(raw, pack(*FORM.columns).alias("packed")), "packed")
+
+
 def _mark_rivals(raw: DataFrame) -> DataFrame:
     """Add ``may_repeat``, false only for a record alone in its group. Only hashes are shuffled."""
     digest = F.xxhash64(group_key())

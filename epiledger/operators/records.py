@@ -9,6 +9,7 @@ from epiledger.functions import labels
 from epiledger.functions.ages import insert_age, load_age
 from epiledger.functions.cleaning import as_date, as_integer, as_text, null_if_missing
 from epiledger.functions.evaluation import compiled_apart
+from epiledger.functions.packing import unpack
 from epiledger.operators.joins import join_lookup
 from epiledger.schema import FORM
 
@@ -46,6 +47,12 @@ def unpacked_fields(array: str) -> list[Column]:
     return [F.expr(f"get({array}, {place}) AS {name}") for place, name in enumerate(FORM.columns)]
 
 
+def with_fields(rows: DataFrame, packed: str) -> DataFrame:
+    """Replace a column into which the 37 fields were packed by those fields."""
+    listed = rows.withColumn(packed, unpack(packed))
+    return listed.select("*", *unpacked_fields(packed)).drop(packed)
+
+
 def with_types(raw: DataFrame, *derived: str) -> DataFrame:
     """Read all 37 fields as their types and add the ``derived`` ones; other columns stay."""
     names = [*FORM.columns, *derived]

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from epiledger.functions.evaluation import computed_once
 from epiledger.functions.weeks import STUDY_YEARS, monday_of, within_years
 from epiledger.operators.cases import RESIDENCE, with_residence
-from epiledger.operators.duplicates import best_records, group_key
+from epiledger.operators.duplicates import best_whole_records, group_key
 from epiledger.operators.records import typed, with_types
 from epiledger.operators.rules import screen_records
 from epiledger.schema import FORM, FORM_AS_TEXT, FORM_KEY, Table
@@ -59,7 +59,7 @@ def deduplicate(records: DataFrame, store: Store, every: str | None = None) -> S
         key = {f"key_{name}": F.coalesce(f"group_key.{name}", F.lit("")) for name in FORM_KEY}
         current.commit(merge={BEST_RECORDS: batch.withColumns(key)}, state=state)
 
-    best = best_records(records, *FORM.columns)
+    best = best_whole_records(records)
     return sink.start(best, store, "deduplicate", write, "update", every)
 
 

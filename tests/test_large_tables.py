@@ -11,7 +11,10 @@ from epiledger.operators.sieve import Sieve
 from epiledger.plans import exports, verification
 from epiledger.schema import RAW_EXPORT
 from epiledger.sources import csv_quotes
+from epiledger.sources.store import Store
 from epiledger.sources.tables import conform
+from epiledger.streaming import records
+from epiledger.streaming.sink import read_arrivals
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -100,3 +103,12 @@ def test_key_checks_take_more_tasks_for_more_rows(spark, awkward, watch, monkeyp
     assert int(tasks) >= awkward.notifications.count() / 20 > int(before[0])
     assert int(task_bytes) == 8 << 20
     assert [spark.conf.get(name, None) for name in names] == before
+
+
+def test_a_stream_sorts_and_keeps_each_record_as_one_text(spark, two_repeats, tmp_path):
+    inbox, store = str(tmp_path / "inbox"), Store(spark, str(tmp_path / "store"))
+    two_repeats.write.parquet(inbox)
+    records.deduplicate(read_arrivals(spark, inbox, RAW_EXPORT), store).awaitTermination()
+    state = spark.read.format("statestore").load(f"{store.root}/_checkpoints/0/deduplicate")
+    assert state.schema.simpleString().count(":string") == 2
+    assert Store(spark, store.root).read(records.BEST_RECORDS).count() == 2_000
