@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiledger.functions.packing import pack, unpack
-from epiledger.operators import duplicates
+from epiledger.operators import decisions, duplicates
 from epiledger.operators.sieve import Sieve
-from epiledger.plans import exports, verification
+from epiledger.plans import exports, load, verification
 from epiledger.schema import RAW_EXPORT
 from epiledger.sources import csv_quotes
 from epiledger.sources.store import Store
@@ -112,3 +112,32 @@ def test_a_stream_sorts_and_keeps_each_record_as_one_text(spark, two_repeats, tm
     state = spark.read.format("statestore").load(f"{store.root}/_checkpoints/0/deduplicate")
     assert state.schema.simpleString().count(":string") == 2
     assert Store(spark, store.root).read(records.BEST_RECORDS).count() == 2_000
+
+
+@pytest.mark.parametrize("runs", [0, 100], ids=["shuffled", "broadcast"])
+def test_decisions_reach_records_at_any_position(spark, monkeypatch, runs):
+    monkeypatch.setattr(decisions, "MAX_BROADCAST_RUNS", runs)
+    positions = [-(2**63), *range(-130, 130), *range(4_090, 4_100), 2**40, 2**63 - 1]
+    outcomes = [*[load.APPENDED] * 2, load.QUARANTINED, load.ALREADY_STORED, load.REMOVED_DUPLICATE]
+    ids = iter(range(7, 1_000))
+    expected = [
+        (position, outcome, next(ids) if outcome == load.APPENDED else None)
+        for position, outcome in zip(positions, outcomes * len(positions))
+    ]
+    fates = spark.createDataFrame(expected, "row_idx bigint, outcome string, new_id bigint")
+    decided = fates.where(F.col("outcome") != load.REMOVED_DUPLICATE)
+    attached = decisions.attach(conform(fates, RAW_EXPORT), decided)
+    assert sorted(attached.select(*fates.columns).collect()) == expected
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_load_stages_records_where_they_are_read(
+    awkward, awkward_store, watch, explained, settings, strict
+):
+    staged = watch(load, "write_table", lambda rows: (explained(rows), explained(rows, "codegen")))
+    options = load.Options(strict_repair=strict)
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        load.load_export(awkward.raw_export, awkward_store, "export", options)
+    ((plan, code),) = staged
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
