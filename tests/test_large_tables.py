@@ -141,3 +141,16 @@ def test_a_load_stages_records_where_they_are_read(
     ((plan, code),) = staged
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
+def test_loaded_cases_are_read_back_in_small_buckets_without_a_shuffle(
+    spark, two_repeats, monkeypatch, settings, explained, tmp_path
+):
+    monkeypatch.setattr("epiledger.session.ROWS_PER_TASK", 125)
+    store = Store(spark, str(tmp_path))
+    load.load_export(two_repeats, store, "export")
+    assert store.buckets >= 16
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        forms = load.loaded_forms(store)
+        assert "Exchange" not in explained(forms)
+        assert forms.where("id_paciente = row_idx + 1").count() == 2_000
