@@ -2,18 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.session import run_together
+from epiledger.session import run_together, settings_by_default
 
 Report = dict[str, DataFrame]
 
+# With only one open file, as by default, a task sorts all its rows by folder before it writes any.
+# The setting mustn't end while another write that was planned under it starts, hence the lock.
+_FILE_PER_FOLDER = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_writing_folders = Lock()
+
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the frame as Parquet and return it as read back from there."""
-    frame.write.parquet(path, partitionBy=list(partition_by) or None)
+    if partition_by:
+        with _writing_folders, settings_by_default(frame.sparkSession, _FILE_PER_FOLDER):
+            frame.write.partitionBy(*partition_by).parquet(path)
+    else:
+        frame.write.parquet(path)
     written = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return written.select(*frame.columns) if partition_by else written
 

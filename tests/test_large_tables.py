@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from epiledger.functions.packing import pack, unpack
@@ -154,3 +155,11 @@ def test_loaded_cases_are_read_back_in_small_buckets_without_a_shuffle(
         forms = load.loaded_forms(store)
         assert "Exchange" not in explained(forms)
         assert forms.where("id_paciente = row_idx + 1").count() == 2_000
+
+
+def test_a_split_keeps_a_file_open_per_destination(spark, two_repeats, watch, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    open_files = watch(DataFrameWriter, "partitionBy", lambda _: int(spark.conf.get(setting)))
+    assert exports.validate(two_repeats, str(tmp_path / "split"))["accepted"].count() == 2_002
+    assert min(open_files) > 2
+    assert spark.conf.get(setting, None) is None
