@@ -10,13 +10,14 @@ from epiledger.functions.cleaning import as_number, null_if_missing
 from epiledger.functions.evaluation import compiled_apart
 from epiledger.functions.packing import pack, unpack
 from epiledger.functions.rates import percentage
+from epiledger.operators.cases import located_cases
 from epiledger.operators.joins import join_lookup, join_salted
 from epiledger.operators.records import READERS, present, typed, unpacked_fields, with_fields
 from epiledger.operators.repair import death_before_onset
 from epiledger.operators.sieve import Sieve
-from epiledger.schema import AUDITED_TABLES, CASE_KEY, FORM, FORM_KEY, SUBMISSIONS
+from epiledger.schema import AUDITED_TABLES, CASE_KEY, FORM, FORM_KEY, PATIENTS, SUBMISSIONS, Table
 from epiledger.sources.scratch import materialize
-from epiledger.sources.tables import CaseTables
+from epiledger.sources.tables import CaseTables, FrameTables
 
 MISSING_MARK = "∅"
 IDS_PER_RANGE = 100_000
@@ -180,12 +181,27 @@ def repeated_members(rows: DataFrame, key: Sequence[str], member: str, *carry: s
 def with_survivors(tables: CaseTables) -> DataFrame:
     """Each stored case that repeats another, with its ``completeness`` and the ``kept_id``.
 
-    A group keeps the case with most filled fields, and of those the lowest id.
+    A group keeps the case with most filled fields, and of those the lowest id. Each table's fields
+    are counted ahead of the joins, so that only ids and keys are shuffled.
     """
     ids = ("id_notificacao", "id_paciente")
-    fields = [name for table in AUDITED_TABLES for name in table.columns if name not in ids]
-    filled = sum(F.col(name).isNotNull().cast("int") for name in fields)
-    cases = whole_cases(tables).withColumn("completeness", filled)
+
+    def counted(table: Table) -> DataFrame:
+        fields = (F.col(name) for name in table.columns if name not in ids)
+        filled = sum(field.isNotNull().cast("int") for field in fields).alias(table.name)
+        needed = (name for name in table.columns if name in (*ids, *CASE_KEY))
+        return tables.read(table).select(*needed, filled)
+
+    # The planner takes a few columns of a large table for small, and would broadcast them.
+    narrow = FrameTables({table: counted(table).hint("merge") for table in AUDITED_TABLES})
+    cases = join_salted(
+        located_cases(narrow),
+        counted(PATIENTS),
+        "id_paciente",
+        "inner",
+        spread_by="id_notificacao",
+        sizes_from=tables.notifications,
+    ).withColumn("completeness", sum(F.col(table.name) for table in AUDITED_TABLES))
     members = materialize(repeated_members(cases, CASE_KEY, "id_notificacao", "completeness"))
     best = F.min(F.struct((-F.col("completeness")).alias("gaps"), "id_notificacao"))
     survivors = members.groupBy("first_id").agg(best["id_notificacao"].alias("kept_id"))

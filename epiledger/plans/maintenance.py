@@ -13,6 +13,7 @@ from epiledger.operators import amendments, audit, changes, duplicates
 from epiledger.operators.cases import whole_cases
 from epiledger.operators.joins import narrowing_to
 from epiledger.operators.numbering import number_rows
+from epiledger.operators.sieve import Sieve
 from epiledger.operators.submissions import DUPLICATE, INSERTED, screen_submissions
 from epiledger.plans import new_cases
 from epiledger.schema import (
@@ -27,7 +28,7 @@ from epiledger.schema import (
     TRACEABILITY,
     Table,
 )
-from epiledger.session import run_together
+from epiledger.session import run_together, small_tasks
 from epiledger.sources.store import DELETED, Store
 
 log = logging.getLogger(__name__)
@@ -202,16 +203,19 @@ def delete_duplicates(store: Store) -> DataFrame:
     Deletions cascade and are audited, all in one commit; patients stay. Returns the groups' members
     with their ``completeness`` and ``kept_id``.
     """
-    case = changes.CASE
+    case, before = changes.CASE, store.notifications.count()
     is_deleted = F.col(case) != F.col("kept_id")
-    members, count = number_rows(duplicates.with_survivors(store), [case], "step", where=is_deleted)
-    losers = members.where(is_deleted)
-    deleted = {
-        table: store.read(table).join(losers.select(case, "step"), case)
-        for table in (NOTIFICATIONS, CLINICAL, GEOGRAPHY)
-    }
-    first_audit_id, before = new_cases.next_audit_id(store), store.notifications.count()
+    with small_tasks(store.spark, before):
+        repeated = duplicates.with_survivors(store)
+        members, count = number_rows(repeated, [case], "step", where=is_deleted)
     if count:
+        losers, digest = members.where(is_deleted), F.xxhash64(case)
+        sieve, steps = Sieve(losers.select(digest)), losers.select(case, "step").hint("merge")
+        deleted = {
+            table: sieve.keep(store.read(table), digest).join(steps, case)
+            for table in (NOTIFICATIONS, CLINICAL, GEOGRAPHY)
+        }
+        first_audit_id = new_cases.next_audit_id(store)
         entries = audit.delete_entries(deleted, first_audit_id)
         edits = losers.select(case, F.lit(True).alias(DELETED))
         store.commit(

@@ -163,3 +163,11 @@ def test_a_split_keeps_a_file_open_per_destination(spark, two_repeats, watch, tm
     assert exports.validate(two_repeats, str(tmp_path / "split"))["accepted"].count() == 2_002
     assert min(open_files) > 2
     assert spark.conf.get(setting, None) is None
+
+
+def test_stored_cases_are_compared_by_ids_keys_and_counts_alone(awkward, watch, explained):
+    plans = watch(duplicates, "materialize", lambda rows: explained(rows, "formatted"))
+    duplicates.with_survivors(awkward)
+    moved = "".join(re.findall(r"Exchange\nInput.*", "".join(plans)))
+    assert "dt_sin_pri" in moved
+    assert not re.search("dt_encerramento|id_cnes_not|cs_raca|id_pais_resi", moved)
