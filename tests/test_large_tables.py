@@ -171,3 +171,12 @@ def test_stored_cases_are_compared_by_ids_keys_and_counts_alone(awkward, watch,
     moved = "".join(re.findall(r"Exchange\nInput.*", "".join(plans)))
     assert "dt_sin_pri" in moved
     assert not re.search("dt_encerramento|id_cnes_not|cs_raca|id_pais_resi", moved)
+
+
+def test_a_merge_matches_stored_cases_before_it_numbers(awkward, awkward_store, watch, explained):
+    numbered = watch(load, "number_rows", explained)
+    options = load.Options(skip_stored=True)
+    progress = load.load_export(awkward.raw_export, awkward_store, "export", options)
+    assert numbered and not any("Join" in plan for plan in numbered)
+    matched = awkward_store.read(load.OUTCOMES).where("stored_id IS NOT NULL")
+    assert matched.count() == progress.outcomes[load.ALREADY_STORED]
