@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from epiledger.schema import Table
+from epiledger.sources.outputs import parquet_writer
 
 
 @contextmanager
@@ -29,7 +30,7 @@ def _quoted(text: str) -> str:
 def write_bucketed(frame: DataFrame, table: Table, path: str, buckets: int) -> None:
     """Write one sorted file per bucket and, if the table is partitioned, per partition."""
     key = table.columns[0]
-    writer = frame.repartition(buckets, key).write.format("parquet").option("path", path)
+    writer = parquet_writer(frame.repartition(buckets, key)).option("path", path)
     if table.partitioned_by:
         writer = writer.partitionBy(table.partitioned_by)
     with _catalog_name(frame.sparkSession) as name:

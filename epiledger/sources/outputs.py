@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from epiledger.session import run_together, settings_by_default
@@ -17,13 +17,21 @@ _FILE_PER_FOLDER = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 _writing_folders = Lock()
 
 
+def parquet_writer(frame: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that compresses with Zstandard, unless the session has chosen a codec."""
+    writer = frame.write.format("parquet")
+    if frame.sparkSession.conf.get("spark.sql.parquet.compression.codec", None):
+        return writer
+    return writer.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1)
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the frame as Parquet and return it as read back from there."""
     if partition_by:
         with _writing_folders, settings_by_default(frame.sparkSession, _FILE_PER_FOLDER):
-            frame.write.partitionBy(*partition_by).parquet(path)
+            parquet_writer(frame).partitionBy(*partition_by).save(path)
     else:
-        frame.write.parquet(path)
+        parquet_writer(frame).save(path)
     written = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return written.select(*frame.columns) if partition_by else written
 

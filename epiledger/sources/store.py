@@ -20,6 +20,7 @@ from epiledger.schema import STORE_TABLES, Table
 from epiledger.session import run_together
 from epiledger.sources.buckets import read_bucketed, write_bucketed
 from epiledger.sources.files import FileSystem
+from epiledger.sources.outputs import parquet_writer
 from epiledger.sources.tables import CaseTables, TableFolder, conform, empty_table
 
 DELETED = "is_deleted"
@@ -178,8 +179,11 @@ class Store(CaseTables):
         rows, path = conform(frame, table), f"{self.root}/{folder}"
         if buckets:
             write_bucketed(rows, table, path, buckets)
-        else:
+        elif DELETED in table.columns:
+            # Edits are combined by their size on disk, where a tight codec makes large ones tiny.
             rows.write.parquet(path)
+        else:
+            parquet_writer(rows).save(path)
         return folder
 
     def _run(self, steps: Mapping[str, partial]) -> dict[str, dict]:

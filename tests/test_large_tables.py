@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from epiledger.functions.packing import pack, unpack
 from epiledger.operators import decisions, duplicates
 from epiledger.operators.sieve import Sieve
 from epiledger.plans import exports, load, verification
-from epiledger.schema import RAW_EXPORT
+from epiledger.schema import AUDIT, PATIENTS, RAW_EXPORT
+from epiledger.session import settings_by_default
 from epiledger.sources import csv_quotes
 from epiledger.sources.store import Store
 from epiledger.sources.tables import conform
@@ -18,6 +20,7 @@ from epiledger.streaming import records
 from epiledger.streaming.sink import read_arrivals
 
 PARTITIONS = "spark.sql.shuffle.partitions"
+CODEC = "spark.sql.parquet.compression.codec"
 
 
 @pytest.fixture
@@ -180,3 +183,12 @@ def test_a_merge_matches_stored_cases_before_it_numbers(awkward, awkward_store,
     assert numbered and not any("Join" in plan for plan in numbered)
     matched = awkward_store.read(load.OUTCOMES).where("stored_id IS NOT NULL")
     assert matched.count() == progress.outcomes[load.ALREADY_STORED]
+
+
+@pytest.mark.parametrize("chosen, used", [({}, "ZSTD"), ({CODEC: "gzip"}, "GZIP")])
+def test_the_store_is_compressed_tightly_by_default(spark, tmp_path, chosen, used):
+    rows = spark.range(5).toDF("id_paciente")
+    with settings_by_default(spark, chosen):
+        Store(spark, str(tmp_path)).commit(append={AUDIT: rows, PATIENTS: rows})
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {used}
