@@ -101,6 +101,16 @@ def possible_duplicates(raw: DataFrame) -> DataFrame:
     return _mark_rivals(raw).where("may_repeat").drop("may_repeat")
 
 
+def kept_records(raw: DataFrame) -> DataFrame:
+    """``best_whole_records`` without the key; records that are known to be alone skip the sort."""
+    marked = _mark_rivals(raw)
+    alone = marked.where("NOT may_repeat").select(
+        F.lit(1).cast("bigint").alias("group_size"), *_preference(), *FORM.columns
+    )
+    winners = best_whole_records(marked.where("may_repeat")).drop("group_key")
+    return _with_completeness(alone).unionByName(winners)
+
+
 def removed_records(repaired: DataFrame, best: DataFrame) -> DataFrame:
     """The records that lost to a better one, with the group's key and the record kept instead."""
     winners = best.where(F.col("group_size") > 1).select(

@@ -41,7 +41,8 @@ def validate(raw: DataFrame, folder: str) -> Report:
 
 def deduplicate(raw: DataFrame, path: str) -> DataFrame:
     """Write the best record of each notification, as it came, and return the written table."""
-    return write_table(duplicates.best_records(raw, *FORM.columns).drop("group_key"), path)
+    with small_tasks(raw.sparkSession, raw.count()):
+        return write_table(duplicates.kept_records(raw), path)
 
 
 def report_removed_duplicates(raw: DataFrame, path: str) -> DataFrame:

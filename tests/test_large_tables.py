@@ -192,3 +192,12 @@ def test_the_store_is_compressed_tightly_by_default(spark, tmp_path, chosen, use
         Store(spark, str(tmp_path)).commit(append={AUDIT: rows, PATIENTS: rows})
     files = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {used}
+
+
+def test_only_records_that_may_repeat_are_sorted(two_repeats, watch, tmp_path):
+    compared = watch(duplicates, "best_records", lambda rows: rows.count())
+    kept = exports.deduplicate(two_repeats, str(tmp_path / "kept"))
+    assert sorted(kept.select("row_idx", "id_municip", "group_size").collect()) == [
+        (place, str(place), 2 if place < 2 else 1) for place in range(2_000)
+    ]
+    assert 4 <= sum(compared) < 100
